@@ -278,3 +278,29 @@ def run_active_records(spark: SparkSession, tables_dir: str, out_dir: str) -> in
 def scanned_cells(spark: SparkSession, tables_dir: str, start=None, stop=None) -> DataFrame:
     """The cells a snapshot job scans: family ri, status and rawXml, key bounds."""
     return key_range(scan_cells(cells(spark, tables_dir, PARTY), "ri", ["status", PAYLOAD]), start, stop)
+
+
+def individual_shared_key_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records grouped into components linked by shared source keys or SSNs.
+
+    A source key links only when both its system and id are non-empty.
+    """
+    from goldrec.operators.clusters import connected_components, with_sizes
+    from goldrec.plans.work import checkpoint_dir
+
+    checkpoint_dir(spark)
+    recs = records(spark, tables_dir).select(
+        "row_key", "payload", ind.key_blocks(F.col("payload")).alias("keys")
+    )
+    recs = ind.with_fields(recs, ["ssn"]).checkpoint()
+    key_links = recs.select("row_key", F.explode("keys").alias("k")).where(
+        (F.col("k.admin_system") != "") & (F.col("k.admin_party_id") != "")
+    ).select(
+        F.col("row_key").alias("node"),
+        F.concat(F.lit("key\u0001"), F.col("k.admin_system"), F.lit("\u0001"), F.col("k.admin_party_id")).alias("grp"),
+    )
+    ssn_links = recs.where(F.col("ssn") != "").select(
+        F.col("row_key").alias("node"), F.concat(F.lit("ssn\u0001"), F.col("ssn")).alias("grp")
+    )
+    comps = connected_components(recs.select(F.col("row_key").alias("node")), key_links.unionByName(ssn_links))
+    return with_sizes(comps).select(F.col("node").alias("row_key"), "cluster_id", "cluster_size")

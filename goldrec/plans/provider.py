@@ -260,3 +260,19 @@ def run_file_lines(spark: SparkSession, lines: DataFrame, out_dir: str, column:
     bad, qobs = counted(flagged.where(~F.col("well_formed")).select("payload"), "quarantine")
     write_parquet(bad, f"{out_dir}/quarantine")
     return {"written": obs.get["rows"], "quarantined": qobs.get["rows"]}
+
+
+def provider_shared_id_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records grouped into components linked by a shared NPI or SSN."""
+    from goldrec.operators.clusters import connected_components, with_sizes
+    from goldrec.plans.work import checkpoint_dir
+
+    checkpoint_dir(spark)
+    ids = provider_identity(spark, tables_dir).select("row_key", "npi_id", "ssn").checkpoint()
+    links = ids.where(F.col("npi_id") != "").select(
+        F.col("row_key").alias("node"), F.concat(F.lit("npi\u0001"), F.col("npi_id")).alias("grp")
+    ).unionByName(ids.where(F.col("ssn") != "").select(
+        F.col("row_key").alias("node"), F.concat(F.lit("ssn\u0001"), F.col("ssn")).alias("grp")
+    ))
+    comps = connected_components(ids.select(F.col("row_key").alias("node")), links)
+    return with_sizes(comps).select(F.col("node").alias("row_key"), "cluster_id", "cluster_size")

@@ -1,0 +1,37 @@
+"""Working folders for jobs that write before they answer.
+
+Jobs that must write (external tables, incremental copies, streams, round
+trips) and jobs that cut lineage with ``checkpoint()`` use the folder the
+cluster names in ``spark.checkpoint.dir``, which on a cluster is shared
+storage every executor can reach.  Only when the session names none does
+this module set one: a fresh temporary folder in local mode, else a folder
+under the SQL warehouse, which a cluster also keeps on shared storage.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set first if the session has none."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="goldrec-")
+    else:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_goldrec_checkpoints"
+    sc.setCheckpointDir(base)
+    return (sc.getCheckpointDir() or base).rstrip("/")
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, under the checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
