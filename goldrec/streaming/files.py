@@ -51,13 +51,12 @@ def start_provider_lines_stream(lines: DataFrame, out: str, checkpoint: str,
     """Turn provider XML lines into six-field lines, quarantining bad ones."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = line_payloads(batch).persist()
+        flagged = line_payloads(batch)
         good = flagged.where("well_formed").select(F.when(F.col("well_formed"), F.col("payload")).alias("payload"))
         out_lines = prov.with_fields(good, prov.file_line_exprs()).select(to_line(list(prov.IDENTITY)).alias("line"))
         out_lines.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
         bad = flagged.where(~F.col("well_formed")).select("payload")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        flagged.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()

@@ -51,7 +51,6 @@ def newest_per_key(cells: DataFrame, payload_qualifier: str, family: str = "ri",
 
 def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str], out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         decoded = batch.select(
             "row_key",
             decode_utf8(F.col("status_bytes")).alias("status"),
@@ -61,14 +60,17 @@ def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str],
             "row_key", "status", "payload",
             (F.col("payload").isNotNull() & (F.col("payload") != "") & well_formed(F.col("payload"))).alias("_ok"),
         )
-        good = checked.where("_ok").select("row_key", "status", F.when(F.col("_ok"), F.col("payload")).alias("payload"))
-        rows = extract(good).select("row_key", "status", *fields, F.lit(False).alias("deleted"))
-        gone = checked.where(~F.col("_ok")).select(
-            "row_key", F.lit(None).cast("string").alias("status"),
-            *[F.lit(None).cast("string").alias(f) for f in fields], F.lit(True).alias("deleted"),
+        # One pass: unusable payloads reach XPath as NULL and leave a tombstone.
+        guarded = checked.select("row_key", "status", "_ok", F.when(F.col("_ok"), F.col("payload")).alias("payload"))
+        extracted = extract(guarded)
+        ok = F.col("_ok")
+        rows = extracted.select(
+            "row_key",
+            F.when(ok, F.col("status")).alias("status"),
+            *[F.when(ok, F.col(f)).alias(f) for f in fields],
+            (~ok).alias("deleted"),
         )
-        rows.unionByName(gone).write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
-        batch.unpersist()
+        rows.write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
 
     return write
 
