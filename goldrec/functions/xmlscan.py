@@ -23,14 +23,28 @@ def _parser() -> expat.XMLParserType:
     return p
 
 
+class _ExternalDtd(Exception):
+    pass
+
+
+def _refuse_external_dtd(name, sysid, pubid, has_internal_subset):
+    if sysid or pubid:
+        raise _ExternalDtd()
+
+
 def is_well_formed(text: str | None) -> bool:
-    """True when ``text`` is one well-formed XML 1.0 document."""
+    """True when ``text`` is one well-formed XML 1.0 document.
+
+    A document that names an external DTD also counts as unusable: nothing
+    here ever fetches it, and the JVM's XPath parser refuses such documents.
+    """
     if text is None or text == "":
         return False
     p = _parser()
+    p.StartDoctypeDeclHandler = _refuse_external_dtd
     try:
         p.Parse(text.encode("utf-8"), True)
-    except expat.ExpatError:
+    except (expat.ExpatError, _ExternalDtd):
         return False
     return True
 

@@ -38,14 +38,22 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     )
 
 
+# A value no XML text can hold (U+0000), used so that nothing reads back as NULL.
+NEVER = "\u0000"
+
+
 def read_quoted_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read back what :func:`write_quoted_csv` wrote, all columns as strings."""
+    """Read back what :func:`write_quoted_csv` wrote, all columns as strings.
+
+    Empty values read back as '', never as NULL.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NEVER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
