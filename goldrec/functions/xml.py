@@ -2,7 +2,9 @@
 
 Field extraction runs in the JVM through Spark's ``xpath_*`` functions.
 Element names are matched by local name, so a prefix such as ``msg:`` never
-changes a result.  Several fields are pulled from one document with a single
+changes a result: :func:`prepared` strips element prefixes from a checked
+payload once, with one regular-expression pass, and every XPath then uses
+plain names.  Several fields are pulled from one document with a single
 ``xpath_string`` call whose expression is an XPath ``concat`` of the fields
 separated by U+0001, a character XML 1.0 cannot carry, so each document is
 parsed once per call instead of once per field.
@@ -40,29 +42,66 @@ SEP = "\u0001"
 _NAME = re.compile(r"[A-Za-z_][\w.\-]*")
 
 
+# Element prefixes, outside CDATA sections and comments.  In a well-formed
+# document a literal '<' only opens a tag, a comment, a CDATA section, a
+# processing instruction or a DOCTYPE, so only tag names are touched; a name
+# loses everything up to its last ':'.
+_PREFIX = r"(<!\[CDATA\[[\s\S]*?\]\]>|<!--[\s\S]*?-->)|(</?)[^\s/>\"'=<!?]+:(?=[^\s/>:])"
+
+
+def strip_prefixes(payload: Column) -> Column:
+    """Drop namespace prefixes from element names: ``<d:a>`` becomes ``<a>``."""
+    return F.regexp_replace(payload, _PREFIX, "$1$2")
+
+
+def prepared(payload: Column, ok: Column) -> Column:
+    """The payload ready for XPath: NULL unless ``ok``, prefixes stripped.
+
+    ``xpath_*`` aborts the job on an ill-formed document, and Catalyst may
+    move a filter on an extracted field below the filter on ``ok``; a NULL
+    payload is never parsed, so the guard holds whatever the plan order.
+    """
+    return strip_prefixes(F.when(ok, payload))
+
+
 def step(name: str) -> str:
-    """One XPath step that matches an element by local name."""
+    """One XPath step that matches an element by (prefix-free) name."""
     if not _NAME.fullmatch(name):
         raise ValueError(f"not an element name: {name!r}")
-    return f"*[local-name()='{name}']"
+    return name
 
 
 def xp(path: str) -> str:
-    """Translate a path of element names into a prefix-blind XPath.
-
-    ``//a/b//c`` keeps its axes: ``//`` is any depth and ``/`` a direct child.
-    A path may start with ``.`` (relative) or ``/`` or ``//`` (absolute).
+    """Translate a path of element names into XPath with the same node set.
+
+    ``//`` is any depth and ``/`` a direct child.  A chain such as
+    ``//A//B/C//D`` is written ``//D[ancestor::C[parent::B[ancestor::A]]]``:
+    the same elements in document order, but found with one walk down the
+    document and short walks up from each candidate, where the literal chain
+    walks the whole subtree again at every ``//`` step.  A path starting with
+    ``/`` and made of child steps only (the usual fragment path) is kept as
+    written; so is a leading ``.``.
     """
-    out = []
     rest = path
+    lead = ""
     if rest.startswith("."):
-        out.append(".")
-        rest = rest[1:]
-    for sep, name in re.findall(r"(//|/)([^/]+)", rest):
-        out.append(sep + step(name))
-    if not out or (out == ["."] and rest):
+        lead, rest = ".", rest[1:]
+    steps = re.findall(r"(//|/)([^/]+)", rest)
+    if not steps or "".join(a + b for a, b in steps) != rest:
         raise ValueError(f"bad path: {path!r}")
-    return "".join(out)
+    for _, name in steps:
+        step(name)
+    deep = [i for i, (axis, _) in enumerate(steps) if axis == "//"]
+    if lead or not deep or deep[-1] == 0:
+        return lead + "".join(a + b for a, b in steps)
+    j = deep[-1]
+    # Innermost predicate first: step 0, then each later step wraps it.
+    cond = "[not(parent::*)]" if steps[0][0] == "/" else ""
+    for i in range(j):
+        axis = "ancestor" if steps[i + 1][0] == "//" else "parent"
+        cond = f"[{axis}::{steps[i][1]}{cond}]"
+    tail = "".join(a + b for a, b in steps[j + 1:])
+    return f"//{steps[j][1]}{cond}{tail}"
 
 
 def literal(text: str) -> str:
@@ -105,15 +144,17 @@ def tagged(parent: str, field: str, tag: str, value: str) -> str:
 
 
 # The JDK's XPath compiler refuses an expression with more than 100
-# operators.  Counting path separators, predicates, comparisons, calls and
-# wildcards, plus two for the separator, bounds the compiler's own count from
-# above, so every combined call stays under the limit.
-OP_BUDGET = 95
+# operators.  Measured on plain-name paths, a filtered group ``(...)[k]``
+# costs about seven, a call or predicate about one, and long paths a little
+# more; this estimate bounds the compiler's count from above, so every
+# combined call stays under the limit.
+OP_BUDGET = 97
 
 
 def _ops(expr: str) -> int:
     """Upper bound of the XPath operators ``expr`` adds to a combined call."""
-    return sum(expr.count(c) for c in "/[=(*") + 2
+    return (3 + expr.count("(") + 5 * expr.count(")[") + 2 * expr.count("[")
+            + expr.count("/") // 3 + expr.count("="))
 
 
 def _chunks(names: list[str], exprs: Mapping[str, str]) -> list[list[str]]:

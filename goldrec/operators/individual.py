@@ -1,6 +1,7 @@
 """Extraction rules for individual (person) records.
 
-Every rule reads a well-formed payload column.  Elements match by local
+Every rule reads a payload column prepared by
+:func:`goldrec.functions.xml.prepared` (checked, element prefixes removed).  Elements match by local
 name, case-sensitively; a value is all text inside an element, untrimmed.
 Scalars come from one ``xpath_string`` call; repeated blocks are cut into
 fragments (see :mod:`goldrec.functions.xml`) and read one by one inside a

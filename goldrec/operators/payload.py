@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import decode_utf8, utf8_valid
-from goldrec.functions.xml import well_formed
+from goldrec.functions.xml import prepared, well_formed
 from goldrec.operators.cells import drop_deleted
 from goldrec.sources.cells import key_range, scan_cells, time_range
 
@@ -70,13 +70,11 @@ def record_payloads(
 def usable(payloads: DataFrame) -> DataFrame:
     """Records whose newest payload is a well-formed document.
 
-    The payload is also nulled unless the check passed.  ``xpath_*`` aborts
-    the job on an ill-formed document, and Catalyst may move a filter on an
-    extracted field below this one; with the guard, such a filter sees NULL
-    (which XPath never parses) instead of a bad document.
+    The payload comes out ready for XPath (:func:`prepared`): guarded by the
+    check and with element prefixes removed.
     """
     ok = F.col("reason").isNull()
-    cols = [F.when(ok, F.col("payload")).alias("payload") if c == "payload" else F.col(c) for c in payloads.columns]
+    cols = [prepared(F.col("payload"), ok).alias("payload") if c == "payload" else F.col(c) for c in payloads.columns]
     return payloads.where(ok).select(*cols)
 
 

@@ -4,6 +4,7 @@
 ``PROV//professional``.  Elements match by local name, case-sensitively, so
 ``OtherID`` (under a role) and ``otherID`` (under ``hCPIDObj``) stay apart.
 Roles are ``PRO//hCPRole`` elements in document order, empty ones included.
+Payload columns must be prepared by :func:`goldrec.functions.xml.prepared`.
 """
 
 from __future__ import annotations

@@ -177,7 +177,7 @@ def individual_changes_between(spark: SparkSession, tables_dir: str, t1: int = 1
 
 def changes_between(cells_df: DataFrame, t1: int, t2: int) -> DataFrame:
     from goldrec.functions.text import decode_utf8
-    from goldrec.functions.xml import well_formed
+    from goldrec.functions.xml import prepared, well_formed
 
     is_p = F.col("qualifier") == F.lit(PAYLOAD)
 
@@ -201,7 +201,7 @@ def changes_between(cells_df: DataFrame, t1: int, t2: int) -> DataFrame:
         "row_key", "side", "payload",
         (F.col("payload").isNotNull() & (F.col("payload") != "") & well_formed(F.col("payload"))).alias("_ok"),
     )
-    ok = checked.where("_ok").select("row_key", "side", F.when(F.col("_ok"), F.col("payload")).alias("payload"))
+    ok = checked.where("_ok").select("row_key", "side", prepared(F.col("payload"), F.col("_ok")).alias("payload"))
     fields = ind.with_fields(ok, ind.CORE)
     packed = fields.select("row_key", "side", F.struct(*ind.CORE).alias("v"))
     per_key = packed.groupBy("row_key").agg(

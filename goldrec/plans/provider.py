@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import strip_edges, to_line
-from goldrec.functions.xml import well_formed
+from goldrec.functions.xml import prepared, well_formed
 from goldrec.operators import provider as prov
 from goldrec.operators.payload import quarantine, record_payloads, usable
 from goldrec.plans.tables import PROVIDER, cells, table
@@ -202,7 +202,7 @@ def provider_line_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_records(lines: DataFrame, column: str = "line") -> DataFrame:
     """Six typed fields per well-formed line (ill-formed lines are dropped)."""
     flagged = line_payloads(lines, column)
-    good = flagged.where("well_formed").select(F.when(F.col("well_formed"), F.col("payload")).alias("payload"))
+    good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
     fields = prov.with_fields(good, prov.file_line_exprs())
     return fields.select(*prov.IDENTITY)
 
@@ -253,7 +253,7 @@ def run_file_lines(spark: SparkSession, lines: DataFrame, out_dir: str, column:
     """Write six-field lines to ``<out_dir>/lines`` and ill-formed lines to
     ``<out_dir>/quarantine``; fails if either exists."""
     flagged = line_payloads(lines, column).checkpoint()
-    good = flagged.where("well_formed").select(F.when(F.col("well_formed"), F.col("payload")).alias("payload"))
+    good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
     out = prov.with_fields(good, prov.file_line_exprs()).select(to_line(list(prov.IDENTITY)).alias("line"))
     out, obs = counted(out, "lines")
     write_lines(out, f"{out_dir}/lines")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goldrec.functions.text import to_line
+from goldrec.functions.xml import prepared
 from goldrec.operators import provider as prov
 from goldrec.plans.provider import line_payloads
 from goldrec.sources.delimited import columns, well_formed_rows
@@ -52,7 +53,7 @@ def start_provider_lines_stream(lines: DataFrame, out: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         flagged = line_payloads(batch)
-        good = flagged.where("well_formed").select(F.when(F.col("well_formed"), F.col("payload")).alias("payload"))
+        good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
         out_lines = prov.with_fields(good, prov.file_line_exprs()).select(to_line(list(prov.IDENTITY)).alias("line"))
         out_lines.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
         bad = flagged.where(~F.col("well_formed")).select("payload")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goldrec.functions.text import decode_utf8
-from goldrec.functions.xml import well_formed
+from goldrec.functions.xml import prepared, well_formed
 from goldrec.sources.cells import CELL_COLUMNS
 
 CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY"
@@ -61,7 +61,7 @@ def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str],
             (F.col("payload").isNotNull() & (F.col("payload") != "") & well_formed(F.col("payload"))).alias("_ok"),
         )
         # One pass: unusable payloads reach XPath as NULL and leave a tombstone.
-        guarded = checked.select("row_key", "status", "_ok", F.when(F.col("_ok"), F.col("payload")).alias("payload"))
+        guarded = checked.select("row_key", "status", "_ok", prepared(F.col("payload"), F.col("_ok")).alias("payload"))
         extracted = extract(guarded)
         ok = F.col("_ok")
         rows = extracted.select(

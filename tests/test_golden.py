@@ -5,6 +5,7 @@ All values below are made up for the tests.
 
 from pyspark.sql import functions as F
 
+from goldrec.functions.xml import prepared
 from goldrec.functions.xmlscan import cut_elements, is_well_formed
 from goldrec.operators import individual as ind
 from goldrec.operators import provider as prov
@@ -84,7 +85,9 @@ V2 = "<ProvMasterMsg/>"
 
 
 def docs(spark, *texts):
-    return spark.createDataFrame([(f"k{i}", t) for i, t in enumerate(texts, 1)], "row_key string, payload string")
+    """Usable payloads as the jobs hand them to the extractors."""
+    raw = spark.createDataFrame([(f"k{i}", t) for i, t in enumerate(texts, 1)], "row_key string, payload string")
+    return raw.select("row_key", prepared(F.col("payload"), F.lit(True)).alias("payload"))
 
 
 def test_cells_latest_and_ranges(spark):
