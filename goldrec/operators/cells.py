@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import decode_utf8, utf8_valid
+from goldrec.sinks.work import checkpoint_dir
 from goldrec.sources.cells import CELL_COLUMNS, scan_cells
 
 
@@ -84,37 +85,80 @@ def version_profile(cells: DataFrame, family: str = "ri") -> DataFrame:
     )
 
 
+def ordered_versions(df: DataFrame, keys: list[str], order: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Rank rows by ``order`` within each ``keys`` group, with the previous value.
+
+    Adds ``version`` (1-based, ascending ``order``), ``previous`` (``value`` of
+    the row before, NULL for the first) and ``versions`` (rows in the group).
+    ``order`` must be unique within a group.
+
+    A window partitioned by ``keys`` would put a whole group in one task, and
+    one record may hold a third of all rows.  Instead the rows are range
+    partitioned on ``keys + [order]``, which cuts a hot group into contiguous
+    slices; ranks are taken inside each slice (bounded by the partition size),
+    and a summary with one row per slice (count, last value) supplies each
+    slice's offset and the value just before it.  The summary is small: its
+    rows number the groups plus the partitions.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = (
+        df.repartitionByRange(n, *keys, order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = Window.partitionBy("_pid", *keys).orderBy(order)
+    ranked = part.select(
+        "*",
+        F.row_number().over(local).alias("_local"),
+        F.lag(value).over(local).alias("_lag"),
+    )
+    slices = part.groupBy("_pid", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by(F.col(value), F.col(order)).alias("_last")
+    )
+    across = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = slices.select(
+        "_pid", *keys,
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(across).alias("_before"),
+        F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("versions"),
+    )
+    joined = ranked.join(offsets, ["_pid", *keys])
+    return joined.select(
+        *[c for c in df.columns],
+        (F.col("_local") + F.col("_offset")).cast("int").alias("version"),
+        F.when(F.col("_local") == 1, F.col("_before")).otherwise(F.col("_lag")).alias("previous"),
+        "versions",
+    )
+
+
 def status_history(cells: DataFrame, family: str = "ri", qualifier: str = "status") -> DataFrame:
     """Each status version of each record in ts order, with the one before it.
 
-    Stored copies count once.  The window partitions by ``row_key``; the
-    ``dropDuplicates`` before it shuffles on the same coordinates, and the
-    partial dedup already shrinks a hot record to one row per version.
+    Stored copies count once (a dedup combined map-side); ranking splits hot
+    records across tasks (:func:`ordered_versions`).
     """
-    cells = scan_cells(cells, family, [qualifier]).select("row_key", "ts", "value")
-    one = cells.dropDuplicates(["row_key", "ts"])
-    w = Window.partitionBy("row_key").orderBy("ts")
-    return one.select(
+    scoped = scan_cells(cells, family, [qualifier]).select("row_key", "ts", "value")
+    one = scoped.dropDuplicates(["row_key", "ts"])
+    ranked = ordered_versions(one, ["row_key"], "ts", "value")
+    return ranked.select(
         "row_key",
         "ts",
-        F.row_number().over(w).alias("version"),
+        "version",
         decode_utf8(F.col("value")).alias("status"),
-        decode_utf8(F.lag("value").over(w)).alias("previous_status"),
+        decode_utf8(F.col("previous")).alias("previous_status"),
     )
 
 
 def compact(cells: DataFrame, max_versions: int = 3) -> DataFrame:
     """Drop stored copies and keep the newest ``max_versions`` per cell.
 
-    A cell is a (row_key, family, qualifier) coordinate.  ``ts`` is unique
-    within a coordinate, so ranking by ``ts`` alone is exact.  The window
-    runs after a dedup that shuffles on the same keys, so the ranking adds
-    no second exchange.
+    A cell is a (row_key, family, qualifier) coordinate; ``ts`` is unique
+    within one, so ranking by ``ts`` is exact.  Copies go in a dedup combined
+    map-side; ranking splits hot coordinates across tasks.
     """
-    one = cells.dropDuplicates(["row_key", "family", "qualifier", "ts"])
-    w = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.col("ts").desc())
-    return (
-        one.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= max_versions)
-        .select(*CELL_COLUMNS)
-    )
+    coord = ["row_key", "family", "qualifier"]
+    one = cells.dropDuplicates([*coord, "ts"])
+    ranked = ordered_versions(one, coord, "ts", "ts")
+    return ranked.where(F.col("versions") - F.col("version") < max_versions).select(*CELL_COLUMNS)

@@ -286,7 +286,7 @@ def individual_shared_key_clusters(spark: SparkSession, tables_dir: str) -> Data
     A source key links only when both its system and id are non-empty.
     """
     from goldrec.operators.clusters import connected_components, with_sizes
-    from goldrec.plans.work import checkpoint_dir
+    from goldrec.sinks.work import checkpoint_dir
 
     checkpoint_dir(spark)
     recs = records(spark, tables_dir).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldrec.plans.tables import table
-from goldrec.plans.work import checkpoint_dir, new_path
+from goldrec.sinks.work import checkpoint_dir, new_path
 from goldrec.sinks.files import counted, register_external, write_parquet
 
 SOURCE = "opportunity"

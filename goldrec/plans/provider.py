@@ -265,7 +265,7 @@ def run_file_lines(spark: SparkSession, lines: DataFrame, out_dir: str, column:
 def provider_shared_id_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records grouped into components linked by a shared NPI or SSN."""
     from goldrec.operators.clusters import connected_components, with_sizes
-    from goldrec.plans.work import checkpoint_dir
+    from goldrec.sinks.work import checkpoint_dir
 
     checkpoint_dir(spark)
     ids = provider_identity(spark, tables_dir).select("row_key", "npi_id", "ssn").checkpoint()

@@ -215,3 +215,18 @@ def test_one_python_pass_per_record(spark, small_dir, capsys):
     assert plan.count("ArrowEvalPython") == 1
     assert "PushedFilters: [IsNotNull(family), EqualTo(family,ri), In(qualifier, [rawXml,status])]" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_ranking_splits_a_hot_record(spark):
+    from goldrec.operators.cells import status_history
+
+    # One made-up record with 2000 status versions next to small ones.
+    rows = [("hot", "ri", "status", t, f"s{t % 7}".encode()) for t in range(2000)]
+    rows += [(f"k{i}", "ri", "status", t, b"Active") for i in range(50) for t in range(3)]
+    rows += [("hot", "ri", "status", 5, b"s5")]  # a stored copy
+    cells = spark.createDataFrame(rows, CELL_DDL)
+    got = {(r.row_key, r.ts): (r.version, r.status, r.previous_status) for r in status_history(cells).collect()}
+    assert len(got) == 2000 + 150
+    for t in range(2000):
+        assert got[("hot", t)] == (t + 1, f"s{t % 7}", None if t == 0 else f"s{(t - 1) % 7}")
+    assert got[("k3", 2)] == (3, "Active", "Active")
