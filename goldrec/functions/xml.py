@@ -223,16 +223,16 @@ _GROUPED = ArrayType(
 
 @lru_cache(maxsize=None)
 def _elements_udf(path: str):
-    @pandas_udf(ArrayType(StringType()))
     def cut(payload: pd.Series) -> pd.Series:
         return payload.map(lambda t: cut_elements(t, path))
 
-    return cut
+    # Nondeterministic only to stop Catalyst copying the call (for example
+    # into a filter it infers from an explode); the result is deterministic.
+    return pandas_udf(cut, ArrayType(StringType())).asNondeterministic()
 
 
 @lru_cache(maxsize=None)
 def _grouped_udf(path: str, group: int):
-    @pandas_udf(_GROUPED)
     def cut(payload: pd.Series) -> pd.Series:
         def one(t):
             items = cut_elements(t, path, group)
@@ -242,7 +242,7 @@ def _grouped_udf(path: str, group: int):
 
         return payload.map(one)
 
-    return cut
+    return pandas_udf(cut, _GROUPED).asNondeterministic()
 
 
 def elements(payload: Column, path: str) -> Column:

@@ -224,8 +224,15 @@ def changes_between(cells_df: DataFrame, t1: int, t2: int) -> DataFrame:
     )
 
 
-def individual_snapshot_csv(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the core snapshot as quoted CSV under ``out_dir`` and read it back."""
+def individual_snapshot_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the core snapshot as quoted CSV and read it back.
+
+    Writes to ``out_dir`` (failing if it exists), or to a new folder under the
+    session's checkpoint folder.
+    """
+    from goldrec.sinks.work import new_path
+
+    out_dir = out_dir or new_path(spark, "individual_snapshot_csv")
     df = core_records(spark, tables_dir).drop("status")
     write_quoted_csv(df, out_dir)
     return read_quoted_csv(spark, out_dir, ["row_key", *ind.CORE])

@@ -101,6 +101,8 @@ def run_increment(spark: SparkSession, source: DataFrame, out_dir: str, max_rows
     number of rows copied.
     """
     state = f"{out_dir}/state"
+    # An empty append creates the state folder on the first run.
+    spark.createDataFrame([], "value string").write.mode("append").text(f"{state}/marks")
     mark = high_water(spark, state)
     todo = source if mark is None else source.where(F.col(key) > F.lit(mark))
     if max_rows is not None:
