@@ -261,3 +261,15 @@ def grouped_elements(payload: Column, path: str, group: int) -> Column:
 def relative(path: str) -> str:
     """XPath for a path below the root element of a fragment: ``/a/b`` -> ``/*/a/b``."""
     return "/*" + xp(path) if path else "/*"
+
+
+def parse_xml(payload: Column, schema: str) -> Column:
+    """Parse a payload into a struct with Spark's ``from_xml``, for callers
+    that declare the document layout.
+
+    Namespace prefixes are ignored and text is kept untrimmed.  This route
+    parses once for any number of fields but needs the layout (fixed depth)
+    and cannot see the order of differently named siblings, so the rules in
+    :mod:`goldrec.operators` use XPath instead.
+    """
+    return F.from_xml(payload, schema, {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"})

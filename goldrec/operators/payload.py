@@ -78,6 +78,26 @@ def usable(payloads: DataFrame) -> DataFrame:
     return payloads.where(ok).select(*cols)
 
 
+def require_usable(payloads: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Usable records, with a choice for the rest.
+
+    ``on_error='quarantine'`` drops unusable records (see :func:`quarantine`
+    for the side table); ``'fail'`` stops the job at the first one, naming
+    the row key and the reason, never the payload.
+    """
+    if on_error == "quarantine":
+        return usable(payloads)
+    if on_error != "fail":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    checked = payloads.withColumn(
+        "reason",
+        F.when(F.col("reason").isNotNull(),
+               F.raise_error(F.concat(F.lit("unusable payload ("), F.col("reason"), F.lit(") for row key "),
+                                      F.col("row_key")))),
+    )
+    return usable(checked)
+
+
 def quarantine(payloads: DataFrame) -> DataFrame:
     """Records set aside, keyed by row key, with the reason and no payload text."""
     return payloads.where(F.col("reason").isNotNull()).select("row_key", "reason", "utf8_valid")

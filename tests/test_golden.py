@@ -230,3 +230,21 @@ def test_ranking_splits_a_hot_record(spark):
     for t in range(2000):
         assert got[("hot", t)] == (t + 1, f"s{t % 7}", None if t == 0 else f"s{(t - 1) % 7}")
     assert got[("k3", 2)] == (3, "Active", "Active")
+
+
+def test_fail_mode_and_layout_route(spark):
+    import pytest
+    from goldrec.functions.text import carry_forward, relabel
+    from goldrec.functions.xml import parse_xml
+    from goldrec.operators.payload import require_usable
+
+    cells = spark.createDataFrame([("a", "ri", "rawXml", 1, b"<r><a></r>")], CELL_DDL)
+    with pytest.raises(Exception, match="ill_formed"):
+        require_usable(record_payloads(cells, "rawXml"), on_error="fail").collect()
+    row = spark.createDataFrame([("<d:r xmlns:d='u'><d:a> x </d:a></d:r>",)], "x string").select(
+        parse_xml(F.col("x"), "a string").alias("s")).first()
+    assert row.s.a == " x "
+    df = spark.createDataFrame([(["a", None, "b", None],)], "v array<string>")
+    assert df.select(carry_forward(F.col("v"))).first()[0] == ["a", "a", "b", "b"]
+    lab = spark.createDataFrame([("MPIN",), ("X",)], "s string").select(relabel(F.col("s"), {"MPIN": "NDB"}).alias("l"))
+    assert [r.l for r in lab.collect()] == ["NDB", None]
