@@ -258,6 +258,20 @@ def grouped_elements(payload: Column, path: str, group: int) -> Column:
     return _grouped_udf(path, group)(payload)
 
 
+def cut(payload: Column, path: str, group: int | None = None) -> Column:
+    """Element fragments on ``path``; with ``group``, tagged with group ordinals."""
+    return elements(payload, path) if group is None else grouped_elements(payload, path, group)
+
+
+def prepared_fragments(frags: Column, ok: Column, grouped: bool = False) -> Column:
+    """Fragments ready for XPath: NULL unless ``ok``, prefixes stripped."""
+    if grouped:
+        fixed = F.transform(frags, lambda it: F.struct(it["grp"].alias("grp"), strip_prefixes(it["xml"]).alias("xml")))
+    else:
+        fixed = F.transform(frags, strip_prefixes)
+    return F.when(ok, fixed)
+
+
 def relative(path: str) -> str:
     """XPath for a path below the root element of a fragment: ``/a/b`` -> ``/*/a/b``."""
     return "/*" + xp(path) if path else "/*"

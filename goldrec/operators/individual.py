@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import date_or_sentinel
-from goldrec.functions.xml import elements, exists, first, last, relative, step, tagged, unpack, xp, xpath_fields
+from goldrec.functions.xml import exists, first, last, relative, step, tagged, unpack, xp, xpath_fields
 
 NAME_BLOCK = "//TCRMPersonNameBObj"
 ID_BLOCK = "//TCRMPartyIdentificationBObj"
@@ -112,14 +112,18 @@ def _opt(s: Column, name: str) -> Column:
     return F.when(s[f"_{name}?"] == "true", s[name])
 
 
-def key_blocks(payload: Column) -> Column:
+# Repeated blocks, as (path, group) pairs for :func:`goldrec.operators.payload.record_payloads`.
+CUTS = {"keys": (KEY_BLOCK, None), "names": (NAME_BLOCK, None), "addresses": (ADDRESS_BLOCK, None)}
+
+
+def key_blocks(frags: Column) -> Column:
     """``array<struct<admin_system, admin_party_id>>`` of source-key blocks.
 
     One item per ``//TCRMAdminContEquivBObj`` with at least one child node
     (text counts), in document order; each field is the text of the block's
     last ``AdminSystemValue`` / ``AdminPartyId`` child, NULL when absent.
+    ``frags`` holds the prepared ``//TCRMAdminContEquivBObj`` fragments.
     """
-    frags = elements(payload, KEY_BLOCK)
     fields = {
         "_node": exists("/*/node()"),
         "_admin_system?": exists(relative("/AdminSystemValue")),
@@ -146,7 +150,7 @@ def key_chain_text(blocks: Column) -> Column:
     return F.when(F.length(joined) <= 2, F.lit("")).otherwise(joined)
 
 
-def name_blocks(payload: Column) -> Column:
+def name_blocks(frags: Column) -> Column:
     """``array<struct<usage, given_name_one, given_name_two, last_name>>``.
 
     One item per ``//TCRMPersonNameBObj`` in document order; each field is the
@@ -154,10 +158,10 @@ def name_blocks(payload: Column) -> Column:
     """
     kids = {"usage": "NameUsageValue", "given_name_one": "GivenNameOne",
             "given_name_two": "GivenNameTwo", "last_name": "LastName"}
-    return _block_fields(elements(payload, NAME_BLOCK), {k: f"/{v}" for k, v in kids.items()})
+    return _block_fields(frags, {k: f"/{v}" for k, v in kids.items()})
 
 
-def address_blocks(payload: Column) -> Column:
+def address_blocks(frags: Column) -> Column:
     """One item per ``//TCRMPartyAddressBObj``: usage tag and address fields.
 
     ``usage`` is the first ``AddressUsageValue`` child; the other fields come
@@ -167,7 +171,7 @@ def address_blocks(payload: Column) -> Column:
     paths = {"usage": "/AddressUsageValue"}
     for k, v in ADDRESS_FIELDS.items():
         paths[k] = f"/TCRMAddressBObj[1]/{v}"
-    return _block_fields(elements(payload, ADDRESS_BLOCK), paths)
+    return _block_fields(frags, paths)
 
 
 def _first_rel(path: str) -> tuple[str, str]:

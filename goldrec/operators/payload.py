@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import decode_utf8, utf8_valid
-from goldrec.functions.xml import prepared, well_formed
+from goldrec.functions.xml import cut, prepared, prepared_fragments, well_formed
 from goldrec.operators.cells import drop_deleted
 from goldrec.sources.cells import key_range, scan_cells, time_range
 
@@ -28,6 +28,7 @@ def record_payloads(
     start: str | None = None,
     stop: str | None = None,
     before_ts: int | None = None,
+    cuts: dict[str, tuple[str, int | None]] | None = None,
 ) -> DataFrame:
     """One row per row key with a selected cell, and its newest payload.
 
@@ -38,6 +39,11 @@ def record_payloads(
 
     Key bounds and ``before_ts`` (a snapshot instant) are applied to the
     cells before the newest version is picked.
+
+    ``cuts`` maps names to ``(path, group)``: each adds a column
+    ``cut_<name>`` with the payload's element fragments on that path (see
+    :func:`goldrec.functions.xml.cut`).  They are cut in the same Python pass
+    as the well-formedness check, so a payload crosses to Python once.
     """
     quals = [payload_qualifier] + ([status_qualifier] if status_qualifier else [])
     scanned = scan_cells(cells, family, quals)
@@ -64,7 +70,8 @@ def record_payloads(
         .when(F.col("_empty"), F.lit(EMPTY))
         .when(~well_formed(F.col("payload")), F.lit(ILL_FORMED))
     )
-    return decoded.withColumn("reason", reason).drop("_empty")
+    extra = [cut(F.col("payload"), path, group).alias(f"cut_{name}") for name, (path, group) in (cuts or {}).items()]
+    return decoded.select("*", reason.alias("reason"), *extra).drop("_empty")
 
 
 def usable(payloads: DataFrame) -> DataFrame:
@@ -74,7 +81,16 @@ def usable(payloads: DataFrame) -> DataFrame:
     check and with element prefixes removed.
     """
     ok = F.col("reason").isNull()
-    cols = [prepared(F.col("payload"), ok).alias("payload") if c == "payload" else F.col(c) for c in payloads.columns]
+    cols = []
+    for field in payloads.schema.fields:
+        c = field.name
+        if c == "payload":
+            cols.append(prepared(F.col(c), ok).alias(c))
+        elif c.startswith("cut_"):
+            grouped = "struct" in field.dataType.simpleString()
+            cols.append(prepared_fragments(F.col(c), ok, grouped).alias(c))
+        else:
+            cols.append(F.col(c))
     return payloads.where(ok).select(*cols)
 
 

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from goldrec.functions.text import postal_code
 from goldrec.functions.xml import (
-    elements,
     exists,
     first,
-    grouped_elements,
     last,
     literal,
     relative,
@@ -34,6 +32,17 @@ ROLE_STEP = 5  # hCPRole is the fifth step of ROLE
 ROLE_OTHER_ID = ROLE + "/hCPRoleIDObj/OtherID"
 ID_HISTORY = PRO + "//hCPIDObj//otherID"
 
+# Repeated elements, as (path, group) pairs for
+# :func:`goldrec.operators.payload.record_payloads`: roles; role-level
+# identifiers tagged with their role; the children of those identifiers
+# tagged with their identifier; the identifier history.
+CUTS = {
+    "roles": (ROLE, None),
+    "role_ids": (ROLE_OTHER_ID, ROLE_STEP),
+    "role_id_parts": (ROLE_OTHER_ID + "/*", 7),
+    "ids": (ID_HISTORY, None),
+}
+
 IDENTITY = ("entity_id", "first_name", "middle_name", "last_name", "birth_date", "ssn")
 
 # Role-level sources kept as current keys, and their output labels.
@@ -127,7 +136,7 @@ def _struct_ddl(names) -> str:
     return "array<struct<" + ",".join(f"{n}:string" for n in names) + ">>"
 
 
-def role_structs(payload: Column, with_ids: bool = False) -> Column:
+def role_structs(frags: Column, with_ids: bool = False) -> Column:
     """``array<struct>``, one per role in document order.
 
     Fields: ``organization_name`` (carried forward from earlier roles when a
@@ -136,7 +145,6 @@ def role_structs(payload: Column, with_ids: bool = False) -> Column:
     ``postalCode``, else last ``part1``, '-', last ``part2``).  With
     ``with_ids``, also ``organization_id``, ``tax_type`` and ``tax_id``.
     """
-    frags = elements(payload, ROLE)
     exprs = {k: last(relative(LOC + p)) for k, p in LOCATION_FIELDS.items()}
     exprs["_has_postal"] = exists(relative(LOC + "/postalCode"))
     exprs["_part1"] = last(relative(LOC + "/postalCode/part1"))
@@ -169,13 +177,12 @@ def role_count(payload: Column) -> Column:
     return F.xpath_int(payload, F.lit(f"count({xp(ROLE)})"))
 
 
-def role_source_ids(payload: Column) -> Column:
+def role_source_ids(items: Column) -> Column:
     """Every ``OtherID`` under a role's ``hCPRoleIDObj``, in document order.
 
     ``array<struct<role_pos, name, value, eff_start_date, has_eff_date>>``;
     fields are the first child of their name, NULL when absent.
     """
-    items = grouped_elements(payload, ROLE_OTHER_ID, ROLE_STEP)
     exprs = {
         "_name?": exists(relative("/name")),
         "name": first(relative("/name")),
@@ -199,7 +206,7 @@ def role_source_ids(payload: Column) -> Column:
     return F.transform(parsed, one)
 
 
-def current_source_keys(payload: Column) -> Column:
+def current_source_keys(items: Column) -> Column:
     """The current identifier of each tracked source, as the role walk picks it.
 
     Walks, in document order, the children of every ``OtherID`` under a
@@ -211,7 +218,6 @@ def current_source_keys(payload: Column) -> Column:
     Returns ``array<struct<key_chain, key_value>>`` with PULSE before NDB and
     only sources whose final code is not empty.
     """
-    items = grouped_elements(payload, ROLE_OTHER_ID + "/*", 7)
     exprs = {
         "kind": "local-name(/*)",
         "text": "string(/*)",
@@ -257,7 +263,7 @@ def current_source_keys(payload: Column) -> Column:
     return F.aggregate(kids, init, walk, finish)
 
 
-def identifier_history(payload: Column) -> Column:
+def identifier_history(frags: Column) -> Column:
     """Every ``otherID`` under ``PRO//hCPIDObj``, in document order.
 
     Fields are the last child of their name (``EffDate/effStartDate`` and
@@ -265,7 +271,6 @@ def identifier_history(payload: Column) -> Column:
     identifier lacks is carried from the previous identifier, '' before any.
     ``array<struct<sourcename, sourceid, neweffstrtdate, neweffenddate>>``.
     """
-    frags = elements(payload, ID_HISTORY)
     paths = {
         "sourcename": "/name",
         "sourceid": "/value",

@@ -28,16 +28,23 @@ def payloads(
     start: str | None = None,
     stop: str | None = None,
     before_ts: int | None = None,
+    cuts: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Newest payload per individual record, with status and quarantine reason."""
+    """Newest payload per individual record, with status and quarantine reason.
+
+    ``cuts`` names repeated blocks of :data:`ind.CUTS` to cut in the same pass.
+    """
     return record_payloads(
-        cells(spark, tables_dir, PARTY), PAYLOAD, start=start, stop=stop, before_ts=before_ts
+        cells(spark, tables_dir, PARTY), PAYLOAD, start=start, stop=stop, before_ts=before_ts,
+        cuts={c: ind.CUTS[c] for c in cuts},
     )
 
 
-def records(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """Usable records: ``row_key``, ``status``, ``payload``."""
-    return usable(payloads(spark, tables_dir, **kw)).select("row_key", "status", "payload")
+def records(spark: SparkSession, tables_dir: str, cuts: tuple[str, ...] = (), **kw) -> DataFrame:
+    """Usable records: ``row_key``, ``status``, ``payload`` and ``cut_<name>`` per cut."""
+    return usable(payloads(spark, tables_dir, cuts=cuts, **kw)).select(
+        "row_key", "status", "payload", *[f"cut_{c}" for c in cuts]
+    )
 
 
 def core_records(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -77,7 +84,7 @@ def individual_mailing_addresses(spark: SparkSession, tables_dir: str) -> DataFr
 
 def individual_source_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-empty source-key block, in document order."""
-    df = records(spark, tables_dir).select("row_key", ind.key_blocks(F.col("payload")).alias("k"))
+    df = records(spark, tables_dir, cuts=("keys",)).select("row_key", ind.key_blocks(F.col("cut_keys")).alias("k"))
     return df.select("row_key", F.posexplode("k").alias("p", "b")).select(
         "row_key",
         (F.col("p") + 1).cast("int").alias("position"),
@@ -88,13 +95,13 @@ def individual_source_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def individual_key_chain_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source-system keys joined as ``system:id,system:id``."""
-    df = records(spark, tables_dir)
-    return df.select("row_key", ind.key_chain_text(ind.key_blocks(F.col("payload"))).alias("key_chain"))
+    df = records(spark, tables_dir, cuts=("keys",))
+    return df.select("row_key", ind.key_chain_text(ind.key_blocks(F.col("cut_keys"))).alias("key_chain"))
 
 
 def individual_name_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every name block with its usage tag, one row per block."""
-    df = records(spark, tables_dir).select("row_key", ind.name_blocks(F.col("payload")).alias("k"))
+    df = records(spark, tables_dir, cuts=("names",)).select("row_key", ind.name_blocks(F.col("cut_names")).alias("k"))
     return df.select("row_key", F.posexplode("k").alias("p", "b")).select(
         "row_key", (F.col("p") + 1).cast("int").alias("pos"), "b.*"
     )
@@ -102,7 +109,8 @@ def individual_name_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def individual_address_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every address block with its usage tag, one row per block."""
-    df = records(spark, tables_dir).select("row_key", ind.address_blocks(F.col("payload")).alias("k"))
+    df = records(spark, tables_dir, cuts=("addresses",)).select(
+        "row_key", ind.address_blocks(F.col("cut_addresses")).alias("k"))
     return df.select("row_key", F.posexplode("k").alias("p", "b")).select(
         "row_key", (F.col("p") + 1).cast("int").alias("pos"), "b.*"
     )
@@ -115,9 +123,10 @@ def individual_snapshot_lines(spark: SparkSession, tables_dir: str, start=None,
 
 
 def full_lines(df: DataFrame) -> DataFrame:
-    """Sixteen-field lines from usable payloads: core, mailing address, key chain."""
+    """Sixteen-field lines from usable payloads with their ``cut_keys``
+    fragments: core, mailing address, key chain."""
     withkeys = df.select(
-        "row_key", "payload", ind.key_chain_text(ind.key_blocks(F.col("payload"))).alias("key_chain")
+        "row_key", "payload", ind.key_chain_text(ind.key_blocks(F.col("cut_keys"))).alias("key_chain")
     )
     fields = ind.with_fields(withkeys, [*ind.CORE, *ind.ADDRESS_FIELDS])
     return fields.select("row_key", to_line([*ind.CORE, *ind.ADDRESS_FIELDS, "key_chain"]).alias("line"))
@@ -125,7 +134,7 @@ def full_lines(df: DataFrame) -> DataFrame:
 
 def individual_full_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen-field lines: core fields, mailing address and joined source keys."""
-    return full_lines(records(spark, tables_dir).select("row_key", "payload"))
+    return full_lines(records(spark, tables_dir, cuts=("keys",)).select("row_key", "payload", "cut_keys"))
 
 
 def individual_active_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,9 +267,9 @@ def run_snapshot_lines(
     number of records scanned, written and quarantined.  The payloads are
     checkpointed once so the scan runs a single time for both outputs.
     """
-    p = payloads(spark, tables_dir, start=start, stop=stop)
+    p = payloads(spark, tables_dir, start=start, stop=stop, cuts=("keys",) if full else ())
     p = p.checkpoint()
-    good = usable(p).select("row_key", "payload")
+    good = usable(p).drop("status")
     lines = full_lines(good) if full else ind.with_fields(good, ind.CORE).select(
         "row_key", to_line(list(ind.CORE)).alias("line"))
     lines, obs = counted(lines, "lines")
@@ -296,8 +305,8 @@ def individual_shared_key_clusters(spark: SparkSession, tables_dir: str) -> Data
     from goldrec.sinks.work import checkpoint_dir
 
     checkpoint_dir(spark)
-    recs = records(spark, tables_dir).select(
-        "row_key", "payload", ind.key_blocks(F.col("payload")).alias("keys")
+    recs = records(spark, tables_dir, cuts=("keys",)).select(
+        "row_key", "payload", ind.key_blocks(F.col("cut_keys")).alias("keys")
     )
     recs = ind.with_fields(recs, ["ssn"]).checkpoint()
     key_links = recs.select("row_key", F.explode("keys").alias("k")).where(

@@ -25,14 +25,21 @@ SNAPSHOT_ORDER = ("entity_id", "first_name", "middle_name", "last_name", "birth_
                   "address_line_1", "city", "zip", "state", "county", "country", "latitude", "longitude")
 
 
-def payloads(spark: SparkSession, tables_dir: str, start=None, stop=None, before_ts=None) -> DataFrame:
-    """Newest payload per provider record, with status and quarantine reason."""
-    return record_payloads(cells(spark, tables_dir, PROVIDER), PAYLOAD, start=start, stop=stop, before_ts=before_ts)
+def payloads(spark: SparkSession, tables_dir: str, start=None, stop=None, before_ts=None,
+             cuts: tuple[str, ...] = ()) -> DataFrame:
+    """Newest payload per provider record, with status and quarantine reason.
 
+    ``cuts`` names repeated elements of :data:`prov.CUTS` to cut in the same pass.
+    """
+    return record_payloads(cells(spark, tables_dir, PROVIDER), PAYLOAD, start=start, stop=stop, before_ts=before_ts,
+                           cuts={c: prov.CUTS[c] for c in cuts})
 
-def records(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """Usable records: ``row_key``, ``status``, ``payload``."""
-    return usable(payloads(spark, tables_dir, **kw)).select("row_key", "status", "payload")
+
+def records(spark: SparkSession, tables_dir: str, cuts: tuple[str, ...] = (), **kw) -> DataFrame:
+    """Usable records: ``row_key``, ``status``, ``payload`` and ``cut_<name>`` per cut."""
+    return usable(payloads(spark, tables_dir, cuts=cuts, **kw)).select(
+        "row_key", "status", "payload", *[f"cut_{c}" for c in cuts]
+    )
 
 
 def identity(df: DataFrame) -> DataFrame:
@@ -74,7 +81,8 @@ def provider_snapshot_lines(spark: SparkSession, tables_dir: str, start=None, st
 
 
 def _roles(spark: SparkSession, tables_dir: str, with_ids: bool) -> DataFrame:
-    df = records(spark, tables_dir).select("row_key", prov.role_structs(F.col("payload"), with_ids).alias("r"))
+    df = records(spark, tables_dir, cuts=("roles",)).select(
+        "row_key", prov.role_structs(F.col("cut_roles"), with_ids).alias("r"))
     return df.select("row_key", F.posexplode("r").alias("p", "role")).select(
         "row_key", (F.col("p") + 1).cast("int").alias("role_pos"), "role"
     )
@@ -107,7 +115,8 @@ def provider_roles_per_record(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def provider_role_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every role-level source identifier candidate, in document order."""
-    df = records(spark, tables_dir).select("row_key", prov.role_source_ids(F.col("payload")).alias("ids"))
+    df = records(spark, tables_dir, cuts=("role_ids",)).select(
+        "row_key", prov.role_source_ids(F.col("cut_role_ids")).alias("ids"))
     return df.select("row_key", F.posexplode("ids").alias("p", "i")).select(
         "row_key", (F.col("p") + 1).cast("int").alias("pos"),
         F.col("i.role_pos").alias("role_pos"), "i.name", "i.value", "i.eff_start_date", "i.has_eff_date",
@@ -116,13 +125,15 @@ def provider_role_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_current_source_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current identifier of the two tracked source systems, per record."""
-    df = records(spark, tables_dir).select("row_key", prov.current_source_keys(F.col("payload")).alias("k"))
+    df = records(spark, tables_dir, cuts=("role_id_parts",)).select(
+        "row_key", prov.current_source_keys(F.col("cut_role_id_parts")).alias("k"))
     return df.select("row_key", F.inline("k"))
 
 
 def provider_identifier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every identifier with carried-forward source, value and dates."""
-    df = records(spark, tables_dir).select("row_key", prov.identifier_history(F.col("payload")).alias("h"))
+    df = records(spark, tables_dir, cuts=("ids",)).select(
+        "row_key", prov.identifier_history(F.col("cut_ids")).alias("h"))
     return df.select("row_key", F.posexplode("h").alias("p", "i")).select(
         "row_key", (F.col("p") + 1).cast("int").alias("pos"), "i.*"
     )
@@ -138,13 +149,18 @@ def provider_source_key_counts(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+CURRENT_KEYS_CUTS = ("roles", "role_id_parts")
+GOLDEN_CUTS = ("roles", "ids")
+
+
 def current_keys(df: DataFrame) -> DataFrame:
     """Nested provider records: identity, one address per role (last role
-    first), and the current keys of the two tracked sources."""
+    first), and the current keys of the two tracked sources.  ``df`` holds
+    usable payloads with the :data:`CURRENT_KEYS_CUTS` fragments."""
     nested = df.select(
         "row_key", "payload",
-        F.reverse(prov.role_structs(F.col("payload"), False)).alias("address"),
-        prov.current_source_keys(F.col("payload")).alias("key_chain"),
+        F.reverse(prov.role_structs(F.col("cut_roles"), False)).alias("address"),
+        prov.current_source_keys(F.col("cut_role_id_parts")).alias("key_chain"),
     )
     ident = prov.with_fields(nested, prov.identity_exprs())
     return ident.select("row_key", *prov.IDENTITY, "address", "key_chain")
@@ -152,17 +168,18 @@ def current_keys(df: DataFrame) -> DataFrame:
 
 def provider_current_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers as nested records with addresses and current source keys."""
-    return current_keys(records(spark, tables_dir).select("row_key", "payload"))
+    return current_keys(records(spark, tables_dir, cuts=CURRENT_KEYS_CUTS).drop("status"))
 
 
 def golden_records(df: DataFrame) -> DataFrame:
     """Full nested provider records: identity with NPI, one address per role
     with organisation and tax ids, and the identifier history, both lists
-    last item first."""
+    last item first.  ``df`` holds usable payloads with the
+    :data:`GOLDEN_CUTS` fragments."""
     nested = df.select(
         "row_key", "payload",
-        F.reverse(prov.role_structs(F.col("payload"), True)).alias("address"),
-        F.reverse(prov.identifier_history(F.col("payload"))).alias("key_chain"),
+        F.reverse(prov.role_structs(F.col("cut_roles"), True)).alias("address"),
+        F.reverse(prov.identifier_history(F.col("cut_ids"))).alias("key_chain"),
     )
     ident = prov.with_fields(nested, prov.identity_exprs(npi=True))
     return ident.select("row_key", *prov.IDENTITY, "npi_id", "address", "key_chain")
@@ -170,7 +187,7 @@ def golden_records(df: DataFrame) -> DataFrame:
 
 def provider_golden_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers as full nested records (identity, NPI, roles, identifier history)."""
-    return golden_records(records(spark, tables_dir).select("row_key", "payload"))
+    return golden_records(records(spark, tables_dir, cuts=GOLDEN_CUTS).drop("status"))
 
 
 def shared_npi_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,8 +256,8 @@ def run_snapshot_lines(spark: SparkSession, tables_dir: str, out_dir: str, start
 def run_current_keys(spark: SparkSession, tables_dir: str, out_dir: str, golden: bool = False) -> dict:
     """Write nested provider records (without row key) as Parquet to
     ``<out_dir>/records`` and the quarantine to ``<out_dir>/quarantine``."""
-    p = payloads(spark, tables_dir).checkpoint()
-    good = usable(p).select("row_key", "payload")
+    p = payloads(spark, tables_dir, cuts=GOLDEN_CUTS if golden else CURRENT_KEYS_CUTS).checkpoint()
+    good = usable(p).drop("status")
     recs = golden_records(good) if golden else current_keys(good)
     recs, obs = counted(recs.drop("row_key"), "records")
     write_parquet(recs, f"{out_dir}/records")

@@ -5,7 +5,7 @@ All values below are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from goldrec.functions.xml import prepared
+from goldrec.functions.xml import cut, prepared, prepared_fragments
 from goldrec.functions.xmlscan import cut_elements, is_well_formed
 from goldrec.operators import individual as ind
 from goldrec.operators import provider as prov
@@ -84,10 +84,15 @@ V1 = """<msg:ProvMasterMsg xmlns:msg="urn:example:msg" xmlns:demo="urn:example:d
 V2 = "<ProvMasterMsg/>"
 
 
-def docs(spark, *texts):
-    """Usable payloads as the jobs hand them to the extractors."""
+def docs(spark, *texts, cuts=None):
+    """Usable payloads (and cut fragments) as the jobs hand them to the extractors."""
     raw = spark.createDataFrame([(f"k{i}", t) for i, t in enumerate(texts, 1)], "row_key string, payload string")
-    return raw.select("row_key", prepared(F.col("payload"), F.lit(True)).alias("payload"))
+    ok = F.lit(True)
+    extra = [
+        prepared_fragments(cut(F.col("payload"), path, group), ok, group is not None).alias(f"cut_{name}")
+        for name, (path, group) in (cuts or {}).items()
+    ]
+    return raw.select("row_key", prepared(F.col("payload"), ok).alias("payload"), *extra)
 
 
 def test_cells_latest_and_ranges(spark):
@@ -118,7 +123,7 @@ def test_individual_golden_lines(spark):
         "k3": "|||Late|2999-01-01|",
         "k4": " E4 ||||12:34,5678|",
     }
-    full = iplan.full_lines(docs(spark, I1)).first().line
+    full = iplan.full_lines(docs(spark, I1, cuts=ind.CUTS)).first().line
     assert full == "E1|Alex|Q|Doe|1980-02-03|000-00-0001|1 Main St|Unit 2|Springfield|00001|ZZ|001|Freedonia|1.5|-2.5|SYSA:1,SYSB:2"
 
 
@@ -127,7 +132,8 @@ def test_key_chain_rules(spark):
     doc = ("<r><TCRMAdminContEquivBObj/><TCRMAdminContEquivBObj><AdminPartyId>7</AdminPartyId></TCRMAdminContEquivBObj>"
            "<TCRMAdminContEquivBObj><x/></TCRMAdminContEquivBObj></r>")
     short = "<r><TCRMAdminContEquivBObj><AdminSystemValue>A</AdminSystemValue></TCRMAdminContEquivBObj></r>"
-    df = docs(spark, doc, short, "<r/>").select("row_key", ind.key_chain_text(ind.key_blocks(F.col("payload"))).alias("k"))
+    df = docs(spark, doc, short, "<r/>", cuts=ind.CUTS).select(
+        "row_key", ind.key_chain_text(ind.key_blocks(F.col("cut_keys"))).alias("k"))
     assert {r.row_key: r.k for r in df.collect()} == {"k1": ":7,:", "k2": "", "k3": ""}
 
 
@@ -137,7 +143,7 @@ def test_provider_golden(spark):
         "k1": "V1|Sam|T|Roe|1970-05-06|000-00-0001|2 Side St|Shelbyville|00002-1111|ZZ|001|FD|1.5|-2.5",
         "k2": "NA||||||||-|||||",
     }
-    recs = {r.row_key: r for r in pplan.golden_records(docs(spark, V1, V2)).collect()}
+    recs = {r.row_key: r for r in pplan.golden_records(docs(spark, V1, V2, cuts=prov.CUTS)).collect()}
     v1 = recs["k1"]
     assert v1.npi_id == "N1"
     addr = [tuple(a) for a in v1.address]
@@ -150,7 +156,7 @@ def test_provider_golden(spark):
     assert [tuple(k) for k in v1.key_chain] == [
         ("SRC2", "B2", "2012-01-01", "2011-01-01"), ("SRC1", "A1", "2010-01-01", "2011-01-01")]
     assert recs["k2"].address == [] and recs["k2"].key_chain == [] and recs["k2"].entity_id == "NA"
-    keys = {r.row_key: [tuple(k) for k in r.key_chain] for r in pplan.current_keys(docs(spark, V1, V2)).collect()}
+    keys = {r.row_key: [tuple(k) for k in r.key_chain] for r in pplan.current_keys(docs(spark, V1, V2, cuts=prov.CUTS)).collect()}
     assert keys == {"k1": [("PULSE", "C1"), ("NDB", "M2")], "k2": []}
 
 
@@ -168,7 +174,7 @@ def _walk(spark, candidates):
         for c, s in candidates)
     doc = (f"<ProvMasterMsg><body><provider><professional><hCPRole><hCPRoleIDObj>{ids}</hCPRoleIDObj>"
            "</hCPRole></professional></provider></body></ProvMasterMsg>")
-    got = pplan.current_keys(docs(spark, doc)).first().key_chain
+    got = pplan.current_keys(docs(spark, doc, cuts=prov.CUTS)).first().key_chain
     return [k.key_value for k in got]
 
 
