@@ -114,8 +114,12 @@ def literal(text: str) -> str:
 
 
 def first(path: str) -> str:
-    """String value of the first match in document order."""
-    return f"string(({path})[1])"
+    """String value of the first match in document order.
+
+    XPath's ``string()`` of a node set is the string value of its first node
+    in document order, so no positional filter is needed.
+    """
+    return f"string({path})"
 
 
 def last(path: str) -> str:
@@ -145,16 +149,16 @@ def tagged(parent: str, field: str, tag: str, value: str) -> str:
 
 # The JDK's XPath compiler refuses an expression with more than 100
 # operators.  Measured on plain-name paths, a filtered group ``(...)[k]``
-# costs about seven, a call or predicate about one, and long paths a little
-# more; this estimate bounds the compiler's count from above, so every
-# combined call stays under the limit.
+# costs about seven and a call, predicate or step about one; this estimate
+# bounds the compiler's count from above, so every combined call stays under
+# the limit.
 OP_BUDGET = 97
 
 
 def _ops(expr: str) -> int:
     """Upper bound of the XPath operators ``expr`` adds to a combined call."""
     return (3 + expr.count("(") + 5 * expr.count(")[") + 2 * expr.count("[")
-            + expr.count("/") // 3 + expr.count("="))
+            + expr.count("/") + expr.count("="))
 
 
 def _chunks(names: list[str], exprs: Mapping[str, str]) -> list[list[str]]:
