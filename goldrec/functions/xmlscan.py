@@ -78,64 +78,82 @@ def _tag_end(data: bytes, start: int) -> int:
     return n
 
 
+def _masks(steps: list[tuple[bool, str]]):
+    """Bit masks for the path matcher: bit ``i`` stands for step ``i``."""
+    by_name: dict[str, int] = {}
+    wild = 0
+    child = deep = 0
+    for i, (is_deep, name) in enumerate(steps):
+        bit = 1 << i
+        if is_deep:
+            deep |= bit
+        else:
+            child |= bit
+        if name == "*":
+            wild |= bit
+        else:
+            by_name[name] = by_name.get(name, 0) | bit
+    for name in by_name:
+        by_name[name] |= wild
+    return by_name, wild, child, deep
+
+
 def cut_elements(text: str | None, path: str, group: int | None = None) -> list | None:
     """Source text of every element on ``path``, in document order.
 
     ``path`` is absolute, made of ``/name`` (child) and ``//name`` (any
-    depth) steps matched by local name; ``*`` matches any element.  Each element is returned once even
-    when several routes reach it.  With ``group`` set to a step number
-    (1-based), each item is ``(ordinal, text)`` where ordinal is the 1-based
-    document-order rank, among all elements matching the first ``group``
-    steps, of the nearest such ancestor.  Returns None for a payload that is
-    not well-formed.
+    depth) steps matched by local name; ``*`` matches any element.  Each
+    element is returned once even when several routes reach it.  With
+    ``group`` set to a step number (1-based), each item is ``(ordinal,
+    text)`` where ordinal is the 1-based document-order rank, among all
+    elements matching the first ``group`` steps, of the nearest such
+    ancestor.  Returns None for a payload that is not well-formed.
+
+    Matching keeps, per open element, a bit set of the path prefixes that
+    end at it and the union over its ancestors, so each element costs a few
+    integer operations.
     """
     if text is None or text == "":
         return None
     steps = parse_steps(path)
-    full = len(steps)
+    by_name, wild, child_axis, deep_axis = _masks(steps)
+    full = 1 << len(steps)
+    gbit = (1 << group) if group is not None else 0
     data = text.encode("utf-8")
     p = _parser()
-    # Each open element carries (states, reach, start, group_ordinal, matched):
-    # states = step counts matched ending at it, reach = union over ancestors.
-    stack: list[tuple[frozenset, frozenset, int, int, bool]] = []
-    root_reach = frozenset([0])
+    # Per open element: (states, reach, start, group ordinal, matched).
+    # Bit 0 of the document node's sets is "no step matched yet".
+    stack = [(1, 1, 0, 0, False)]
     out: list = []
-    group_seen = [0]
     slots: list[int] = []
-
-    def start(name: str, attrs) -> None:
-        local = name.rsplit(":", 1)[-1]
-        if stack:
-            pstates, preach, _, pgroup, _ = stack[-1]
-        else:
-            pstates, preach, pgroup = root_reach, root_reach, 0
-        states = set()
-        for i, (deep, sname) in enumerate(steps):
-            if (sname == local or sname == "*") and ((i in preach) if deep else (i in pstates)):
-                states.add(i + 1)
-        gord = pgroup
-        if group is not None and group in states:
-            group_seen[0] += 1
-            gord = group_seen[0]
-        matched = full in states
-        pos = p.CurrentByteIndex
+    seen = [0]
+
+    def start(name, attrs):
+        pstates, preach, _, gord, _ = stack[-1]
+        cand = by_name.get(name[name.rfind(":") + 1:], wild)
+        states = (((pstates & child_axis) | (preach & deep_axis)) & cand) << 1
+        if not states:
+            stack.append((0, preach, 0, gord, False))
+            return
+        if states & gbit:
+            seen[0] += 1
+            gord = seen[0]
+        matched = bool(states & full)
+        pos = 0
         if matched:
+            pos = p.CurrentByteIndex
             slots.append(len(out))
             out.append(None)
-        stack.append((frozenset(states), preach | states, pos, gord, matched))
+        stack.append((states, preach | states, pos, gord, matched))
 
-    def end(name: str) -> None:
+    def end(name):
         _, _, begin, gord, matched = stack.pop()
         if not matched:
             return
         head = _tag_end(data, begin)
-        if data[head - 2:head] == b"/>":
-            stop = head
-        else:
-            stop = _tag_end(data, p.CurrentByteIndex)
+        stop = head if data[head - 2:head] == b"/>" else _tag_end(data, p.CurrentByteIndex)
         frag = data[begin:stop].decode("utf-8")
-        idx = slots.pop()
-        out[idx] = (gord, frag) if group is not None else frag
+        out[slots.pop()] = (gord, frag) if group is not None else frag
 
     p.StartElementHandler = start
     p.EndElementHandler = end
@@ -146,7 +164,6 @@ def cut_elements(text: str | None, path: str, group: int | None = None) -> list
     return out
 
 
-
 def well_formed_series(payload):
     """:func:`is_well_formed` over a pandas Series, as a nullable boolean Series."""
     return payload.map(is_well_formed).astype("boolean")
