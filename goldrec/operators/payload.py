@@ -29,6 +29,7 @@ def record_payloads(
     stop: str | None = None,
     before_ts: int | None = None,
     cuts: dict[str, tuple[str, int | None]] | None = None,
+    whole_family: bool = False,
 ) -> DataFrame:
     """One row per row key with a selected cell, and its newest payload.
 
@@ -40,13 +41,17 @@ def record_payloads(
     Key bounds and ``before_ts`` (a snapshot instant) are applied to the
     cells before the newest version is picked.
 
+    With ``whole_family``, every record with any cell in the family gets a
+    row (its payload NULL when it has none), not only records with a
+    selected cell.
+
     ``cuts`` maps names to ``(path, group)``: each adds a column
     ``cut_<name>`` with the payload's element fragments on that path (see
     :func:`goldrec.functions.xml.cut`).  They are cut in the same Python pass
     as the well-formedness check, so a payload crosses to Python once.
     """
     quals = [payload_qualifier] + ([status_qualifier] if status_qualifier else [])
-    scanned = scan_cells(cells, family, quals)
+    scanned = scan_cells(cells, family, [] if whole_family else quals)
     scanned = key_range(scanned, start, stop)
     if before_ts is not None:
         scanned = time_range(scanned, None, before_ts)

@@ -211,7 +211,8 @@ def payload_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's newest payload classified: usable or why not."""
     frames = []
     for t in TABLES:
-        p = record_payloads(cells(spark, tables_dir, t), PAYLOAD_QUALIFIER[t], status_qualifier=None)
+        p = record_payloads(cells(spark, tables_dir, t), PAYLOAD_QUALIFIER[t], status_qualifier=None,
+                            whole_family=True)
         frames.append(p.select(F.lit(t).alias("table_name"), "row_key", "reason", "utf8_valid"))
     return _union(frames)
 

@@ -185,6 +185,12 @@ def individual_changes_between(spark: SparkSession, tables_dir: str, t1: int = 1
 
 
 def changes_between(cells_df: DataFrame, t1: int, t2: int) -> DataFrame:
+    """Compare each record's core fields at two instants, one row per record.
+
+    One aggregation keeps the newest payload before each instant side by
+    side, and both are checked and read in that same row, so the plan has a
+    single shuffle (on ``row_key``) and no regrouping.
+    """
     from goldrec.functions.text import decode_utf8
     from goldrec.functions.xml import prepared, well_formed
 
@@ -199,36 +205,34 @@ def changes_between(cells_df: DataFrame, t1: int, t2: int) -> DataFrame:
         .groupBy("row_key")
         .agg(newest_before(t1).alias("_a"), newest_before(t2).alias("_b"))
     )
-    sides = both.select(
-        "row_key",
-        F.inline(F.array(
-            F.struct(F.lit(1).alias("side"), decode_utf8(F.col("_a")).alias("payload")),
-            F.struct(F.lit(2).alias("side"), decode_utf8(F.col("_b")).alias("payload")),
-        )),
-    )
-    checked = sides.select(
-        "row_key", "side", "payload",
-        (F.col("payload").isNotNull() & (F.col("payload") != "") & well_formed(F.col("payload"))).alias("_ok"),
-    )
-    ok = checked.where("_ok").select("row_key", "side", prepared(F.col("payload"), F.col("_ok")).alias("payload"))
-    fields = ind.with_fields(ok, ind.CORE)
-    packed = fields.select("row_key", "side", F.struct(*ind.CORE).alias("v"))
-    per_key = packed.groupBy("row_key").agg(
-        F.max_by(F.when(F.col("side") == 1, F.col("v")), F.when(F.col("side") == 1, F.lit(1))).alias("a"),
-        F.max_by(F.when(F.col("side") == 2, F.col("v")), F.when(F.col("side") == 2, F.lit(1))).alias("b"),
+    decoded = both.select("row_key", decode_utf8(F.col("_a")).alias("pa"), decode_utf8(F.col("_b")).alias("pb"))
+
+    def good(c):
+        return F.col(c).isNotNull() & (F.col(c) != "") & well_formed(F.col(c))
+
+    checked = decoded.select("row_key", "pa", "pb", good("pa").alias("oka"), good("pb").alias("okb"))
+    ready = checked.where(F.col("oka") | F.col("okb")).select(
+        "row_key", "oka", "okb",
+        prepared(F.col("pa"), F.col("oka")).alias("pa"),
+        prepared(F.col("pb"), F.col("okb")).alias("pb"),
     )
+    fa = ind.with_fields(ready, ind.CORE, payload="pa").select(
+        "row_key", "oka", "okb", "pb", F.struct(*ind.CORE).alias("a"))
+    fb = ind.with_fields(fa, ind.CORE, payload="pb").select(
+        "row_key", "oka", "okb", "a", F.struct(*ind.CORE).alias("b"))
     diff = F.filter(
         F.array(*[F.when(F.col("a")[f] != F.col("b")[f], F.lit(f)) for f in ind.CORE]),
         lambda x: x.isNotNull(),
     )
     change = (
-        F.when(F.col("a").isNull(), F.lit("added"))
-        .when(F.col("b").isNull(), F.lit("removed"))
+        F.when(~F.col("oka"), F.lit("added"))
+        .when(~F.col("okb"), F.lit("removed"))
         .when(F.size(diff) > 0, F.lit("changed"))
     )
     empty = F.array().cast("array<string>")
     return (
-        per_key.select("row_key", change.alias("change"), F.when(change == "changed", diff).otherwise(empty).alias("changed_fields"))
+        fb.select("row_key", change.alias("change"),
+                  F.when(change == "changed", diff).otherwise(empty).alias("changed_fields"))
         .where(F.col("change").isNotNull())
     )
 
