@@ -43,21 +43,6 @@ def latest_cells(
     return out
 
 
-def newest_versions(cells: DataFrame, qualifiers: Mapping[str, str], family: str = "ri") -> DataFrame:
-    """Like :func:`latest_cells` but keeps raw bytes and each version's ts.
-
-    Columns: ``row_key`` and, for each output name ``n``, ``n`` (bytes) and
-    ``n_ts``.
-    """
-    scanned = scan_cells(cells, family, list(qualifiers))
-    aggs = []
-    for q, name in qualifiers.items():
-        hit = F.col("qualifier") == F.lit(q)
-        aggs.append(F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("ts"))).alias(name))
-        aggs.append(F.max(F.when(hit, F.col("ts"))).alias(f"{name}_ts"))
-    return scanned.groupBy("row_key").agg(*aggs)
-
-
 def drop_deleted(df: DataFrame, status: str = "status", value: str = "Deleted") -> DataFrame:
     """Drop rows whose status equals ``value`` exactly; NULL status is kept."""
     return df.where(~F.col(status).eqNullSafe(F.lit(value)))

@@ -17,7 +17,7 @@ from goldrec.operators import individual as ind
 from goldrec.operators.payload import quarantine, record_payloads, usable, without_deleted
 from goldrec.plans.tables import PARTY, cells
 from goldrec.sinks.files import counted, read_quoted_csv, write_lines, write_parquet, write_quoted_csv
-from goldrec.sources.cells import key_range, scan_cells
+from goldrec.sources.cells import scan_cells
 
 PAYLOAD = "rawXml"
 
@@ -295,11 +295,6 @@ def run_active_records(spark: SparkSession, tables_dir: str, out_dir: str) -> in
     return obs.get["rows"]
 
 
-def scanned_cells(spark: SparkSession, tables_dir: str, start=None, stop=None) -> DataFrame:
-    """The cells a snapshot job scans: family ri, status and rawXml, key bounds."""
-    return key_range(scan_cells(cells(spark, tables_dir, PARTY), "ri", ["status", PAYLOAD]), start, stop)
-
-
 def individual_shared_key_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records grouped into components linked by shared source keys or SSNs.
 

@@ -120,3 +120,15 @@ def test_payload_validity_reasons(spark, odd_dir):
     reasons = {r.reason for r in v.select("reason").distinct().collect()}
     assert reasons <= {None, "missing", "empty", "ill_formed"}
     assert v.groupBy("table_name", "row_key").count().where("count > 1").count() == 0
+
+
+def test_active_records_and_quarantine_jobs(spark, small_dir, scratch):
+    n = individual.run_active_records(spark, small_dir, f"{scratch}/active")
+    back = spark.read.parquet(f"{scratch}/active")
+    assert back.count() == n and back.where("status = 'Deleted'").count() == 0
+    with pytest.raises(Exception):
+        individual.run_active_records(spark, small_dir, f"{scratch}/active")
+    q = cells.run_payload_validity(spark, small_dir, f"{scratch}/quarantine")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert bad.count() == q and bad.where("reason IS NULL").count() == 0
+    assert "payload" not in bad.columns
