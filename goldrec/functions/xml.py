@@ -148,17 +148,29 @@ def tagged(parent: str, field: str, tag: str, value: str) -> str:
 
 
 # The JDK's XPath compiler refuses an expression with more than 100
-# operators.  Measured on plain-name paths, a filtered group ``(...)[k]``
-# costs about seven and a call, predicate or step about one; this estimate
-# bounds the compiler's count from above, so every combined call stays under
-# the limit.
-OP_BUDGET = 97
+# operators.  It counts one for each run of '/', function call, grouping
+# parenthesis, predicate, comparison, '*' and axis; names, numbers and
+# string literals are free.  Calls are packed up to a budget that leaves a
+# margin below the limit.
+OP_LIMIT = 100
+OP_BUDGET = 90
+
+_LITERAL = re.compile(r"'[^']*'|\"[^\"]*\"")
 
 
 def _ops(expr: str) -> int:
-    """Upper bound of the XPath operators ``expr`` adds to a combined call."""
-    return (3 + expr.count("(") + 5 * expr.count(")[") + 2 * expr.count("[")
-            + expr.count("/") + expr.count("="))
+    """XPath operators ``expr`` adds to a combined call, as the JDK counts them."""
+    bare = _LITERAL.sub("", expr)
+    calls = len(re.findall(r"[\w-]\(", bare))
+    return (
+        len(re.findall(r"/+", bare))
+        + calls
+        + (bare.count("(") - calls)
+        + bare.count("[")
+        + bare.count("=")
+        + bare.count("*")
+        + bare.count("::")
+    )
 
 
 def _chunks(names: list[str], exprs: Mapping[str, str]) -> list[list[str]]:
@@ -167,7 +179,7 @@ def _chunks(names: list[str], exprs: Mapping[str, str]) -> list[list[str]]:
     used = 0
     for n in names:
         cost = _ops(exprs[n])
-        if cur and used + cost > OP_BUDGET:
+        if cur and 1 + used + cost > OP_BUDGET:
             out.append(cur)
             cur, used = [], 0
         cur.append(n)

@@ -254,3 +254,23 @@ def test_fail_mode_and_layout_route(spark):
     assert df.select(carry_forward(F.col("v"))).first()[0] == ["a", "a", "b", "b"]
     lab = spark.createDataFrame([("MPIN",), ("X",)], "s string").select(relabel(F.col("s"), {"MPIN": "NDB"}).alias("l"))
     assert [r.l for r in lab.collect()] == ["NDB", None]
+
+
+def test_packed_xpath_calls_compile(spark):
+    from goldrec.functions.xml import OP_LIMIT, _chunks, _ops, xpath_fields
+
+    sets = [
+        prov.identity_exprs(npi=True, collapsed_location=True, tax_ssn=True),
+        prov.file_line_exprs(),
+        {k: v for f in [*ind.CORE, *ind.ADDRESS_FIELDS] for k, v in ind._field_exprs(f).items()},
+    ]
+    one = spark.createDataFrame([("<a/>",)], "x string")
+    for exprs in sets:
+        for chunk in _chunks(list(exprs), exprs):
+            assert 1 + sum(_ops(exprs[n]) for n in chunk) <= OP_LIMIT
+        one.select(xpath_fields(F.col("x"), exprs)).collect()
+    # A call one operator over the limit is refused, so the count is not loose.
+    over = "concat(" + ", ".join(["1=1"] * OP_LIMIT) + ")"
+    import pytest
+    with pytest.raises(Exception):
+        one.select(F.xpath_string("x", F.lit(over))).collect()

@@ -132,3 +132,13 @@ def test_active_records_and_quarantine_jobs(spark, small_dir, scratch):
     bad = spark.read.parquet(f"{scratch}/quarantine")
     assert bad.count() == q and bad.where("reason IS NULL").count() == 0
     assert "payload" not in bad.columns
+
+
+def test_line_file_source(spark, small_dir, scratch):
+    from goldrec.sources.text import read_xml_lines
+
+    lines = spark.read.parquet(f"{small_dir}/provider_lines.parquet")
+    lines.select(F.col("line").alias("value")).write.text(f"{scratch}/lines")
+    from_files = provider.file_lines(read_xml_lines(spark, f"{scratch}/lines"))
+    direct = provider.provider_file_lines(spark, small_dir)
+    assert from_files.exceptAll(direct).count() == 0 and direct.exceptAll(from_files).count() == 0
