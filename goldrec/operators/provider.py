@@ -137,7 +137,8 @@ def _struct_ddl(names) -> str:
 
 
 def role_structs(frags: Column, with_ids: bool = False) -> Column:
-    """``array<struct>``, one per role in document order.
+    """``array<struct>``, one per role in document order, from the prepared
+    ``roles`` fragments of :data:`CUTS`.
 
     Fields: ``organization_name`` (carried forward from earlier roles when a
     role has none), the location fields (each the last present among the
@@ -180,6 +181,8 @@ def role_count(payload: Column) -> Column:
 def role_source_ids(items: Column) -> Column:
     """Every ``OtherID`` under a role's ``hCPRoleIDObj``, in document order.
 
+    ``items`` are the prepared ``role_ids`` fragments of :data:`CUTS`, each
+    tagged with its role's ordinal.  Returns
     ``array<struct<role_pos, name, value, eff_start_date, has_eff_date>>``;
     fields are the first child of their name, NULL when absent.
     """
@@ -215,6 +218,8 @@ def current_source_keys(items: Column) -> Column:
     an ``EffDate`` child's last ``effStartDate`` the date, both reset at each
     identifier.  At each ``EffDate`` the (code, date) replaces the source's
     best when that best has an empty date or an earlier one (text order).
+    ``items`` are the prepared ``role_id_parts`` fragments of :data:`CUTS`
+    (each child of each identifier, tagged with the identifier's ordinal).
     Returns ``array<struct<key_chain, key_value>>`` with PULSE before NDB and
     only sources whose final code is not empty.
     """
