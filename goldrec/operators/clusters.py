@@ -12,9 +12,9 @@ quadratic in the size of a shared group, the graph is kept bipartite:
 
 Every round merges all components one group apart, so the loop ends after
 about half the diameter of the largest component.  Labels are checkpointed every round to keep the plan
-short and to survive lost executors.  The join of memberships to group
-labels is skewed when one group is huge; adaptive execution splits that
-partition (``spark.sql.adaptive.skewJoin.enabled``).
+short and to survive lost executors.  The join of memberships back to group
+labels would put a huge group in one task; :func:`lookup` sends the few hot
+groups through a broadcast of their labels instead.
 """
 
 from __future__ import annotations
@@ -22,6 +22,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key holding more than 1/HOT_SHARE of all rows counts as hot, so there are
+# at most HOT_SHARE hot keys: a proven bound for broadcasting them.
+HOT_SHARE = 1000
+
+
+def _hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys holding more than 1/HOT_SHARE of ``df``'s rows (at most HOT_SHARE keys)."""
+    total = df.count()
+    cap = max(1, total // HOT_SHARE)
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > cap).select(key).checkpoint()
+
+
+def lookup(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``big`` joined to ``small`` (one row per key) without a skewed task.
+
+    Rows of hot keys meet a broadcast of those keys' rows of ``small`` (at
+    most HOT_SHARE rows); the rest use a shuffle join in which no key holds
+    more than 1/HOT_SHARE of ``big``.
+    """
+    hot_b = F.broadcast(hot)
+    small_hot = small.join(hot_b, key)
+    hot_part = big.join(hot_b, key).join(F.broadcast(small_hot), key)
+    cold_part = big.join(hot_b, key, "left_anti").join(small, key)
+    return hot_part.unionByName(cold_part)
+
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Smallest node id (byte order) of each node's component.
@@ -31,10 +56,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
     ``cluster_id``.
     """
     links = links.select("node", "grp").distinct().checkpoint()
+    hot = _hot_keys(links, "grp")
     label = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         group_label = links.join(label, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = links.join(group_label, "grp").groupBy("node").agg(F.min("glabel").alias("offer"))
+        offered = lookup(links, group_label, "grp", hot).groupBy("node").agg(F.min("glabel").alias("offer"))
         nxt = (
             label.join(offered, "node", "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
@@ -51,6 +77,12 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
 
 
 def with_sizes(components: DataFrame) -> DataFrame:
-    """Add ``cluster_size``: the count per cluster, joined back by id."""
+    """Add ``cluster_size``: the count per cluster, joined back by id.
+
+    A cluster may hold a third of all nodes, so its rows meet a broadcast of
+    the few hot clusters' sizes rather than one shuffle partition.
+    """
+    components = components.checkpoint()
     sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "cluster_id").select("node", "cluster_id", "cluster_size")
+    hot = _hot_keys(components, "cluster_id")
+    return lookup(components, sizes, "cluster_id", hot).select("node", "cluster_id", "cluster_size")

@@ -274,3 +274,22 @@ def test_packed_xpath_calls_compile(spark):
     import pytest
     with pytest.raises(Exception):
         one.select(F.xpath_string("x", F.lit(over))).collect()
+
+
+def test_components_with_a_hot_group(spark):
+    from goldrec.operators.clusters import connected_components, with_sizes
+
+    # Made-up graph: 3000 records share one identifier, plus a chain of pairs
+    # and some loners.
+    links = [(f"h{i:05d}", "hot") for i in range(3000)]
+    links += [(f"c{i:03d}", f"p{i}") for i in range(200)] + [(f"c{i + 1:03d}", f"p{i}") for i in range(200)]
+    links += [("h00007", "bridge"), ("c150", "bridge")]
+    nodes = sorted({n for n, _ in links} | {f"solo{i}" for i in range(10)})
+    df_nodes = spark.createDataFrame([(n,) for n in nodes], "node string")
+    df_links = spark.createDataFrame(links, "node string, grp string")
+    got = {r.node: (r.cluster_id, r.cluster_size)
+           for r in with_sizes(connected_components(df_nodes, df_links)).collect()}
+    big = [n for n in nodes if not n.startswith("solo")]
+    first = min(big, key=str.encode)
+    assert all(got[n] == (first, len(big)) for n in big)
+    assert all(got[f"solo{i}"] == (f"solo{i}", 1) for i in range(10))
