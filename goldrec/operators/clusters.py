@@ -10,8 +10,10 @@ quadratic in the size of a shared group, the graph is kept bipartite:
    row per task to the shuffle);
 2. each node takes the smallest label of its groups.
 
-Every round merges all components one group apart, so the loop ends after
-about half the diameter of the largest component.  Labels are checkpointed every round to keep the plan
+Every round merges all components one group apart and then lets each node
+take its label's label (pointer jumping), so the distance a small label
+travels doubles each round and the loop ends after a number of rounds that
+grows with the logarithm of the largest component's diameter.  Labels are checkpointed every round to keep the plan
 short and to survive lost executors.  The join of memberships back to group
 labels would put a huge group in one task; :func:`lookup` sends the few hot
 groups through a broadcast of their labels instead.
@@ -61,13 +63,20 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
     for _ in range(max_rounds):
         group_label = links.join(label, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
         offered = lookup(links, group_label, "grp", hot).groupBy("node").agg(F.min("glabel").alias("offer"))
-        nxt = (
+        spread = (
             label.join(offered, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("_moved"))
+            .select("node", F.col("label").alias("_old"),
+                    F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
             .checkpoint()
         )
-        moved = nxt.where("_moved").limit(1).count()
+        # Pointer jumping: take the label of your label, which doubles the
+        # distance a small label travels per round.
+        hops = spread.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+        jumped = lookup(spread, hops, "label", _hot_keys(spread, "label"))
+        nxt = jumped.select(
+            "node", F.least(F.col("label"), F.col("_hop")).alias("label"), "_old"
+        ).checkpoint()
+        moved = nxt.where(F.col("label") < F.col("_old")).limit(1).count()
         label = nxt.select("node", "label")
         if moved == 0:
             break
