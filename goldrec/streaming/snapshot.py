@@ -8,14 +8,16 @@ writes them to ``<out>/log/batch_id=<n>``, overwriting that folder, so a
 batch replayed after a restart rewrites the same rows instead of adding
 more.  A key whose newest payload is unusable gets a tombstone row.
 
-The snapshot is the newest log row per key without a tombstone
-(:func:`read_snapshot`); :func:`compact_snapshot` folds the log into a base
-table when it grows long.  Checkpointed offsets and state make a restart
+The snapshot is the newest row per key without a tombstone
+(:func:`read_snapshot`).  Every few batches the stream folds the log into a
+base table recorded in a manifest (:func:`compact_log`), so a read scans
+the newest base plus a bounded number of log folders.  Checkpointed offsets and state make a restart
 resume where the last committed batch ended.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +51,7 @@ def newest_per_key(cells: DataFrame, payload_qualifier: str, family: str = "ri",
     )
 
 
-def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str], out: str):
+def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str], out: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.select(
             "row_key",
@@ -71,10 +73,33 @@ def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str],
             (~ok).alias("deleted"),
         )
         rows.write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_log(batch.sparkSession, out, fields, batch_id)
 
     return write
 
 
+def _bases(spark: SparkSession, out: str) -> list[int]:
+    try:
+        rows = spark.read.text(f"{out}/manifest").collect()
+    except Exception:
+        return []
+    return [json.loads(r.value)["upto"] for r in rows]
+
+
+def compact_log(spark: SparkSession, out: str, fields: list[str], upto: int) -> None:
+    """Fold the snapshot as of batch ``upto`` into ``<out>/base/upto=<upto>``.
+
+    The base is written first (overwritten if an earlier attempt died), then
+    recorded in ``<out>/manifest``; readers only trust recorded bases, so a
+    stop at any point leaves a readable snapshot.
+    """
+    current = read_snapshot(spark, out, fields, upto=upto)
+    current.write.mode("overwrite").parquet(f"{out}/base/upto={upto}")
+    line = json.dumps({"upto": upto})
+    spark.createDataFrame([(line,)], "value string").write.mode("append").text(f"{out}/manifest")
+
+
 def start_snapshot_stream(
     cells: DataFrame,
     payload_qualifier: str,
@@ -83,29 +108,43 @@ def start_snapshot_stream(
     out: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start the upserting snapshot stream over a cell stream.
 
     ``extract`` maps a frame of usable ``(row_key, status, payload)`` rows to
-    one that adds ``fields``.
+    one that adds ``fields``.  Every ``compact_every`` micro-batches the log
+    is folded into a base table, so reading the snapshot never scans more
+    than ``compact_every`` log folders beyond the newest base.
     """
     latest = newest_per_key(cells, payload_qualifier)
     writer = (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(extract, fields, out))
+        .foreachBatch(_upsert_batch(extract, fields, out, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_snapshot(spark: SparkSession, out: str, fields: list[str]) -> DataFrame:
-    """The current snapshot: newest log row per key, tombstones removed."""
-    log = spark.read.parquet(f"{out}/log")
+def read_snapshot(spark: SparkSession, out: str, fields: list[str], upto: int | None = None) -> DataFrame:
+    """The snapshot (as of batch ``upto``, or now): newest row per key from the
+    newest recorded base and the later log folders, tombstones removed."""
     cols = ["status", *fields, "deleted"]
-    newest = log.groupBy("row_key").agg(
-        F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")
-    )
+    bases = [b for b in _bases(spark, out) if upto is None or b <= upto]
+    log = spark.read.parquet(f"{out}/log")
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    parts = []
+    if bases:
+        base_id = max(bases)
+        log = log.where(F.col("batch_id") > base_id)
+        base = spark.read.parquet(f"{out}/base/upto={base_id}")
+        parts.append(base.select("row_key", *[F.col(c) for c in cols[:-1]], F.lit(False).alias("deleted"),
+                                 F.lit(base_id).cast(log.schema["batch_id"].dataType).alias("batch_id")))
+    parts.append(log.select("row_key", *cols, "batch_id"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = rows.groupBy("row_key").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
     return newest.where(~F.col("r.deleted")).select("row_key", *[F.col(f"r.{c}").alias(c) for c in ["status", *fields]])
 
 
