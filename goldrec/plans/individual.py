@@ -9,6 +9,7 @@ job.  Query functions take ``(spark, tables_dir)`` and return a DataFrame;
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,10 +270,11 @@ def run_snapshot_lines(
     bounds; writes ``<out_dir>/lines`` (text) and ``<out_dir>/quarantine``
     (row key and reason, no payload); fails if either exists.  Returns the
     number of records scanned, written and quarantined.  The payloads are
-    checkpointed once so the scan runs a single time for both outputs.
+    kept on executor disks while both outputs are written, so the cells are
+    scanned and shuffled once; a lost block is recomputed from the scan.
     """
     p = payloads(spark, tables_dir, start=start, stop=stop, cuts=("keys",) if full else ())
-    p = p.checkpoint()
+    p = p.persist(StorageLevel.DISK_ONLY)
     good = usable(p).drop("status")
     lines = full_lines(good) if full else ind.with_fields(good, ind.CORE).select(
         "row_key", to_line(list(ind.CORE)).alias("line"))
@@ -281,11 +283,9 @@ def run_snapshot_lines(
     bad = quarantine(p)
     bad, qobs = counted(bad, "quarantine")
     write_parquet(bad, f"{out_dir}/quarantine")
-    return {
-        "scanned": p.count(),
-        "written": obs.get["rows"],
-        "quarantined": qobs.get["rows"],
-    }
+    scanned = p.count()
+    p.unpersist()
+    return {"scanned": scanned, "written": obs.get["rows"], "quarantined": qobs.get["rows"]}
 
 
 def run_active_records(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
