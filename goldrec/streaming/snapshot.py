@@ -6,7 +6,8 @@ old version never replaces a newer one.  In ``update`` mode each micro-batch
 emits only the keys it changed; ``foreachBatch`` extracts their fields and
 writes them to ``<out>/log/batch_id=<n>``, overwriting that folder, so a
 batch replayed after a restart rewrites the same rows instead of adding
-more.  A key whose newest payload is unusable gets a tombstone row.
+more.  A key whose newest payload is unusable gets a tombstone row, and
+its row key and reason go to ``<out>/quarantine/batch_id=<n>``.
 
 The snapshot is the newest row per key without a tombstone
 (:func:`read_snapshot`).  Every few batches the stream folds the log into a
@@ -73,6 +74,13 @@ def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str],
             (~ok).alias("deleted"),
         )
         rows.write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
+        reason = (
+            F.when(F.col("payload").isNull(), F.lit("missing"))
+            .when(F.col("payload") == "", F.lit("empty"))
+            .otherwise(F.lit("ill_formed"))
+        )
+        bad = checked.where(~F.col("_ok")).select("row_key", reason.alias("reason"))
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_log(batch.sparkSession, out, fields, batch_id)
 

@@ -35,6 +35,8 @@ def test_snapshot_stream_upserts_across_restarts(spark, scratch):
             run()
     got = {r.row_key: (r.status, r.entity_id, r.first_name) for r in snapshot.read_snapshot(spark, out, fields).collect()}
     assert got == {"a": ("Active", "A", "Anna"), "c": ("Active", "C", "Cy")}
+    bad = {(r.row_key, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert bad == {("b", "ill_formed")}
 
 
 def test_feed_stream_exactly_once(spark, scratch):
