@@ -85,14 +85,11 @@ def ordered_versions(df: DataFrame, keys: list[str], order: str, value: str, par
     slice's offset and the value just before it.  The summary is small: its
     rows number the groups plus the partitions.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = (
-        df.repartitionByRange(n, *keys, order)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
+    checkpoint_dir(df.sparkSession)
+    # Without a count, adaptive execution sizes the range partitions; merging
+    # neighbours keeps every partition a contiguous key range.
+    ranged = df.repartitionByRange(partitions, *keys, order) if partitions else df.repartitionByRange(*keys, order)
+    part = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid", *keys).orderBy(order)
     ranked = part.select(
         "*",

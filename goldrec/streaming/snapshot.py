@@ -117,6 +117,7 @@ def start_snapshot_stream(
     checkpoint: str,
     available_now: bool = True,
     compact_every: int = 10,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the upserting snapshot stream over a cell stream.
 
@@ -124,6 +125,10 @@ def start_snapshot_stream(
     one that adds ``fields``.  Every ``compact_every`` micro-batches the log
     is folded into a base table, so reading the snapshot never scans more
     than ``compact_every`` log folders beyond the newest base.
+
+    ``state_partitions`` sets the number of state-store partitions when the
+    query first starts (the checkpoint keeps it afterwards); by default the
+    session's ``spark.sql.shuffle.partitions`` applies.
     """
     latest = newest_per_key(cells, payload_qualifier)
     writer = (
@@ -132,7 +137,16 @@ def start_snapshot_stream(
         .foreachBatch(_upsert_batch(extract, fields, out, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = cells.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_snapshot(spark: SparkSession, out: str, fields: list[str], upto: int | None = None) -> DataFrame:

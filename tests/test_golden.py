@@ -293,3 +293,18 @@ def test_components_with_a_hot_group(spark):
     first = min(big, key=str.encode)
     assert all(got[n] == (first, len(big)) for n in big)
     assert all(got[f"solo{i}"] == (f"solo{i}", 1) for i in range(10))
+
+
+def test_ranking_offsets_across_slices(spark):
+    from goldrec.operators.cells import ordered_versions
+
+    # Made-up versions: one key with 1000 rows forced over 8 range slices.
+    rows = [("hot", t, f"v{t}") for t in range(1000)] + [(f"k{i}", t, "x") for i in range(20) for t in range(2)]
+    df = spark.createDataFrame(rows, "row_key string, ts bigint, value string")
+    out = ordered_versions(df, ["row_key"], "ts", "value", partitions=8)
+    got = {(r.row_key, r.ts): (r.version, r.previous, r.versions) for r in out.collect()}
+    assert len({r._pid for r in df.repartitionByRange(8, "row_key", "ts").withColumn("_pid", F.spark_partition_id())
+                .where("row_key = 'hot'").select("_pid").distinct().collect()}) > 1
+    for t in range(1000):
+        assert got[("hot", t)] == (t + 1, None if t == 0 else f"v{t - 1}", 1000)
+    assert got[("k5", 1)] == (2, "x", 2)
