@@ -267,8 +267,12 @@ def approx_payload_size_quantiles(spark: SparkSession, tables_dir: str, qs=(0.5,
     frames = []
     for t in TABLES:
         q = PAYLOAD_QUALIFIER[t]
-        newest_p = newest(cells(spark, tables_dir, t), {q: "p"}, decode=False).where(F.col("p").isNotNull())
-        sizes = newest_p.select(F.length("p").cast("long").alias("n"))
+        # Only the size travels: a fixed-width max_by buffer, hash-aggregated,
+        # instead of the payload bytes.
+        scanned = scan_cells(cells(spark, tables_dir, t), "ri", [q])
+        sizes = scanned.groupBy("row_key").agg(
+            F.max_by(F.length("value").cast("long"), F.col("ts")).alias("n")
+        ).select("n")
         agg = sizes.agg(
             F.percentile_approx("n", list(qs), accuracy).alias("v"),
             F.max("n").alias("max_bytes"),
