@@ -20,7 +20,8 @@ from goldrec.operators.cells import (
     status_history as history,
     version_profile,
 )
-from goldrec.operators.payload import record_payloads, usable
+from goldrec.operators import provider as provider_rules
+from goldrec.operators.payload import record_payloads
 from goldrec.plans import individual, provider
 from goldrec.plans.tables import PARTY, PAYLOAD_QUALIFIER, PROVIDER, cells
 from goldrec.sources.cells import key_range, scan_cells, time_range
@@ -226,9 +227,9 @@ def run_payload_validity(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 def _entity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     party = individual.individual_entity_ids(spark, tables_dir).select(F.lit(PARTY).alias("table_name"), "row_key", "entity_id")
+    id_exprs = {k: v for k, v in provider_rules.identity_exprs().items() if k in ("_has_id", "_id")}
     prov = (
-        provider.prov.with_fields(provider.records(spark, tables_dir).select("row_key", "payload"),
-                                  {k: v for k, v in provider.prov.identity_exprs().items() if k in ("_has_id", "_id")})
+        provider_rules.with_fields(provider.records(spark, tables_dir).select("row_key", "payload"), id_exprs)
         .select(F.lit(PROVIDER).alias("table_name"), "row_key", "entity_id")
     )
     return party.unionByName(prov)
