@@ -209,6 +209,14 @@ def role_source_ids(items: Column) -> Column:
     return F.transform(parsed, one)
 
 
+# Fragment shapes: the element name after '<'; an empty element; a leaf whose
+# content has no markup, entity reference or carriage return (so its text
+# needs no parsing), with no quotes in the start tag.
+_TAG_NAME = r"^<([^\s/>]+)"
+_EMPTY_LEAF = r"^<[^>\"']*/>$"
+_PLAIN_LEAF = r"^<[^>\"']*>([^<&\r]*)</[^>]*>$"
+
+
 def current_source_keys(items: Column) -> Column:
     """The current identifier of each tracked source, as the role walk picks it.
 
@@ -224,12 +232,24 @@ def current_source_keys(items: Column) -> Column:
     only sources whose final code is not empty.
     """
     exprs = {
-        "kind": "local-name(/*)",
-        "text": "string(/*)",
         "_has_start": exists(relative("/effStartDate")),
         "start": last(relative("/effStartDate")),
     }
-    kids = F.transform(items, lambda it: F.struct(it["grp"].alias("grp"), xpath_fields(it["xml"], exprs).alias("x")))
+
+    def child(it):
+        frag = it["xml"]
+        kind = F.regexp_extract(frag, _TAG_NAME, 1)
+        # A leaf with plain text needs no parse: its string value is exactly
+        # the characters between its tags.  Anything else goes to XPath.
+        text = (
+            F.when(frag.rlike(_EMPTY_LEAF), F.lit(""))
+            .when(frag.rlike(_PLAIN_LEAF), F.regexp_extract(frag, _PLAIN_LEAF, 1))
+            .otherwise(F.xpath_string(frag, F.lit("string(/*)")))
+        )
+        eff = F.when(kind == "EffDate", xpath_fields(frag, exprs))
+        return F.struct(it["grp"].alias("grp"), kind.alias("kind"), text.alias("text"), eff.alias("eff"))
+
+    kids = F.transform(items, child)
     empty = F.lit("")
     init = F.struct(
         F.lit(0).alias("grp"), empty.alias("src"), empty.alias("code"), empty.alias("date"),
@@ -237,13 +257,13 @@ def current_source_keys(items: Column) -> Column:
     )
 
     def walk(st, it):
-        x = unpack(it["x"], exprs)
+        x = unpack(it["eff"], exprs)
         fresh = it["grp"] != st["grp"]
         code0 = F.when(fresh, empty).otherwise(st["code"])
         date0 = F.when(fresh, empty).otherwise(st["date"])
-        kind = x["kind"]
-        src = F.when(kind == "name", x["text"]).otherwise(st["src"])
-        code = F.when(kind == "value", x["text"]).otherwise(code0)
+        kind = it["kind"]
+        src = F.when(kind == "name", it["text"]).otherwise(st["src"])
+        code = F.when(kind == "value", it["text"]).otherwise(code0)
         date = F.when((kind == "EffDate") & (x["_has_start"] == "true"), x["start"]).otherwise(date0)
         at_eff = kind == "EffDate"
 
