@@ -78,9 +78,9 @@ def test_delimited(spark, d):
         if len(fields) == width:
             good.append(tuple(f if f != "" else None for f in fields))
         else:
-            bad.append(x)
+            bad.append((x, len(fields)))
     assert Counter(tuple(r) for r in feed.delimited_to_parquet(spark, d).collect()) == Counter(good)
-    assert Counter(r.line for r in feed.delimited_malformed_lines(spark, d).collect()) == Counter(bad)
+    assert Counter((r.line, r.fields) for r in feed.delimited_malformed_lines(spark, d).collect()) == Counter(bad)
 
 
 def _party_docs(d):
