@@ -170,9 +170,6 @@ def shared_ssn_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-CORE_CHANGE_ORDER = list(ind.CORE)
-
-
 def individual_changes_between(spark: SparkSession, tables_dir: str, t1: int = 1640995200000,
                                t2: int = 1704067200000) -> DataFrame:
     """Records whose core snapshot differs between two instants.
