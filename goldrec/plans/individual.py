@@ -272,16 +272,17 @@ def run_snapshot_lines(
     """
     p = payloads(spark, tables_dir, start=start, stop=stop, cuts=("keys",) if full else ())
     p = p.persist(StorageLevel.DISK_ONLY)
-    good = usable(p).drop("status")
-    lines = full_lines(good) if full else ind.with_fields(good, ind.CORE).select(
-        "row_key", to_line(list(ind.CORE)).alias("line"))
-    lines, obs = counted(lines, "lines")
-    write_lines(lines, f"{out_dir}/lines")
-    bad = quarantine(p)
-    bad, qobs = counted(bad, "quarantine")
-    write_parquet(bad, f"{out_dir}/quarantine")
-    scanned = p.count()
-    p.unpersist()
+    try:
+        good = usable(p).drop("status")
+        lines = full_lines(good) if full else ind.with_fields(good, ind.CORE).select(
+            "row_key", to_line(list(ind.CORE)).alias("line"))
+        lines, obs = counted(lines, "lines")
+        write_lines(lines, f"{out_dir}/lines")
+        bad, qobs = counted(quarantine(p), "quarantine")
+        write_parquet(bad, f"{out_dir}/quarantine")
+        scanned = p.count()
+    finally:
+        p.unpersist()
     return {"scanned": scanned, "written": obs.get["rows"], "quarantined": qobs.get["rows"]}
 
 

@@ -247,12 +247,14 @@ def run_snapshot_lines(spark: SparkSession, tables_dir: str, out_dir: str, start
     """Write fourteen-field lines to ``<out_dir>/lines`` and the quarantine to
     ``<out_dir>/quarantine``; fails if either exists.  Returns counts."""
     p = payloads(spark, tables_dir, start=start, stop=stop).persist(StorageLevel.DISK_ONLY)
-    lines, obs = counted(snapshot_lines(usable(p).select("row_key", "payload")), "lines")
-    write_lines(lines, f"{out_dir}/lines")
-    bad, qobs = counted(quarantine(p), "quarantine")
-    write_parquet(bad, f"{out_dir}/quarantine")
-    scanned = p.count()
-    p.unpersist()
+    try:
+        lines, obs = counted(snapshot_lines(usable(p).select("row_key", "payload")), "lines")
+        write_lines(lines, f"{out_dir}/lines")
+        bad, qobs = counted(quarantine(p), "quarantine")
+        write_parquet(bad, f"{out_dir}/quarantine")
+        scanned = p.count()
+    finally:
+        p.unpersist()
     return {"scanned": scanned, "written": obs.get["rows"], "quarantined": qobs.get["rows"]}
 
 
@@ -260,14 +262,16 @@ def run_current_keys(spark: SparkSession, tables_dir: str, out_dir: str, golden:
     """Write nested provider records (without row key) as Parquet to
     ``<out_dir>/records`` and the quarantine to ``<out_dir>/quarantine``."""
     p = payloads(spark, tables_dir, cuts=GOLDEN_CUTS if golden else CURRENT_KEYS_CUTS).persist(StorageLevel.DISK_ONLY)
-    good = usable(p).drop("status")
-    recs = golden_records(good) if golden else current_keys(good)
-    recs, obs = counted(recs.drop("row_key"), "records")
-    write_parquet(recs, f"{out_dir}/records")
-    bad, qobs = counted(quarantine(p), "quarantine")
-    write_parquet(bad, f"{out_dir}/quarantine")
-    scanned = p.count()
-    p.unpersist()
+    try:
+        good = usable(p).drop("status")
+        recs = golden_records(good) if golden else current_keys(good)
+        recs, obs = counted(recs.drop("row_key"), "records")
+        write_parquet(recs, f"{out_dir}/records")
+        bad, qobs = counted(quarantine(p), "quarantine")
+        write_parquet(bad, f"{out_dir}/quarantine")
+        scanned = p.count()
+    finally:
+        p.unpersist()
     return {"scanned": scanned, "written": obs.get["rows"], "quarantined": qobs.get["rows"]}
 
 
@@ -275,13 +279,15 @@ def run_file_lines(spark: SparkSession, lines: DataFrame, out_dir: str, column:
     """Write six-field lines to ``<out_dir>/lines`` and ill-formed lines to
     ``<out_dir>/quarantine``; fails if either exists."""
     flagged = line_payloads(lines, column).persist(StorageLevel.DISK_ONLY)
-    good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
-    out = prov.with_fields(good, prov.file_line_exprs()).select(to_line(list(prov.IDENTITY)).alias("line"))
-    out, obs = counted(out, "lines")
-    write_lines(out, f"{out_dir}/lines")
-    bad, qobs = counted(flagged.where(~F.col("well_formed")).select("payload"), "quarantine")
-    write_parquet(bad, f"{out_dir}/quarantine")
-    flagged.unpersist()
+    try:
+        good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
+        out = prov.with_fields(good, prov.file_line_exprs()).select(to_line(list(prov.IDENTITY)).alias("line"))
+        out, obs = counted(out, "lines")
+        write_lines(out, f"{out_dir}/lines")
+        bad, qobs = counted(flagged.where(~F.col("well_formed")).select("payload"), "quarantine")
+        write_parquet(bad, f"{out_dir}/quarantine")
+    finally:
+        flagged.unpersist()
     return {"written": obs.get["rows"], "quarantined": qobs.get["rows"]}
 
 
