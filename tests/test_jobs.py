@@ -142,3 +142,19 @@ def test_line_file_source(spark, small_dir, scratch):
     from_files = provider.file_lines(read_xml_lines(spark, f"{scratch}/lines"))
     direct = provider.provider_file_lines(spark, small_dir)
     assert from_files.exceptAll(direct).count() == 0 and direct.exceptAll(from_files).count() == 0
+
+
+def test_preview_rows_are_source_rows(spark, small_dir):
+    src = spark.read.parquet(f"{small_dir}/opportunity.parquet")
+    rows = opportunity.opportunity_preview(spark, small_dir).collect()
+    assert len(rows) == min(20, src.count())
+    assert len({r.opportunity_id for r in rows}) == len(rows)
+    picked = spark.createDataFrame(rows, src.schema)
+    assert picked.exceptAll(src).count() == 0
+
+
+def test_jdbc_partitioning_needs_bounds(spark):
+    from goldrec.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://unused", "t", partition_column="id")
