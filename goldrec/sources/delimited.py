@@ -1,7 +1,8 @@
 """Headerless delimited text.
 
-Lines are parsed with Spark's CSV parser (``from_csv`` on a line column, or
-``spark.read.csv`` on files): fields split on the separator, a double-quoted
+Lines are parsed with Spark's CSV parser (``from_csv`` on a line column,
+whether the lines come from a table or from text files): fields split on the
+separator, a double-quoted
 field may hold the separator and loses its quotes, an empty field is NULL,
 and nothing is trimmed.  The column count is the first line's field count;
 a line with more or fewer fields is malformed.
@@ -84,13 +85,14 @@ def malformed_rows(lines: DataFrame, n_fields: int, sep: str = "|", column: str
 def read_delimited(spark: SparkSession, path: str, sep: str = "|", n_fields: int | None = None) -> DataFrame:
     """Read headerless delimited files, dropping malformed lines.
 
-    Without ``n_fields`` the count comes from the first line of the first
-    file, as Spark's CSV reader infers it.  Column pruning in the CSV parser
-    is turned off for this read so that a narrow select or a bare count still
-    drops malformed lines.
+    Files are read as lines (split in parallel like any text input) and
+    parsed with :func:`well_formed_rows`.  Without ``n_fields`` the count is
+    the field count of the first non-blank line, as Spark's CSV reader
+    infers it.  Unlike the CSV reader with ``DROPMALFORMED``, the result is
+    the same whatever columns a query later selects, with no session setting
+    to change.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    reader = spark.read.option("sep", sep).option("header", False).option("mode", "DROPMALFORMED")
-    if n_fields is not None:
-        reader = reader.schema(string_schema(n_fields))
-    return reader.csv(path)
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    if n_fields is None:
+        n_fields = field_count(spark, first_line(lines), sep)
+    return well_formed_rows(lines, n_fields, sep)
