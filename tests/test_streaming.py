@@ -49,3 +49,18 @@ def test_feed_stream_exactly_once(spark, scratch):
         q.awaitTermination()
     rows = sorted(tuple(r) for r in files.read_feed(spark, out, 3).collect())
     assert rows == [("1", "a", "b"), ("3", "x|y", "z"), ("4", "c", "d"), ("6", "h", "i")]
+
+
+def test_provider_lines_stream_quarantines_bad_lines(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    # Made-up provider lines: a good document with padding, a truncated one, a blank one.
+    good = ("\t<m:ProvMasterMsg xmlns:m='u'><m:body><m:provider><m:providerIDObj><m:enterpriseID><value>7</value>"
+            "</m:enterpriseID></m:providerIDObj><m:professional><m:name><m:firstName>Al</m:firstName></m:name>"
+            "</m:professional></m:provider></m:body></m:ProvMasterMsg> ")
+    waves = [[good, "<ProvMasterMsg><body>"], ["   ", good]]
+    for wave in waves:
+        spark.createDataFrame([(x,) for x in wave], "line string").coalesce(1).write.mode("append").parquet(landing)
+        q = files.start_provider_lines_stream(files.read_line_stream(spark, landing, fmt="parquet"), out, ckpt)
+        q.awaitTermination()
+    assert sorted(r.line for r in files.read_provider_lines(spark, out).collect()) == ["7|Al||||"] * 2
+    assert [r.payload for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["<ProvMasterMsg><body>"]
