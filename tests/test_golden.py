@@ -308,3 +308,16 @@ def test_ranking_offsets_across_slices(spark):
     for t in range(1000):
         assert got[("hot", t)] == (t + 1, None if t == 0 else f"v{t - 1}", 1000)
     assert got[("k5", 1)] == (2, "x", 2)
+
+
+def test_scan_defaults(spark):
+    from goldrec.sources.cells import scan_cells
+
+    cells = spark.createDataFrame([
+        ("1", "ri", "rawXml", 1, b"a"), ("2", "ri", "srcSystem", 1, b"b"), ("3", "au", "rawXml", 1, b"c"),
+        ("9", "ri", "status", 1, b"d"),
+    ], CELL_DDL)
+    assert sorted(r.row_key for r in scan_cells(cells, "ri", []).collect()) == ["1", "2", "9"]
+    assert sorted(r.row_key for r in scan_cells(cells, "ri", ["rawXml"]).collect()) == ["1"]
+    assert sorted(r.row_key for r in key_range(cells, "2", "").collect()) == ["2", "3", "9"]
+    assert sorted(r.row_key for r in key_range(cells, None, "2").collect()) == ["1"]
