@@ -321,3 +321,20 @@ def test_scan_defaults(spark):
     assert sorted(r.row_key for r in scan_cells(cells, "ri", ["rawXml"]).collect()) == ["1"]
     assert sorted(r.row_key for r in key_range(cells, "2", "").collect()) == ["2", "3", "9"]
     assert sorted(r.row_key for r in key_range(cells, None, "2").collect()) == ["1"]
+
+
+def test_changes_between_instants(spark):
+    def doc(eid, first):
+        return (f"<p><EntityId>{eid}</EntityId><TCRMPersonNameBObj><NameUsageValue>Preferred</NameUsageValue>"
+                f"<GivenNameOne>{first}</GivenNameOne></TCRMPersonNameBObj></p>").encode()
+
+    # Made-up cells around two instants, t1 = 100 and t2 = 200.
+    cells = spark.createDataFrame([
+        ("same", "ri", "rawXml", 50, doc("S", "Sam")),
+        ("changed", "ri", "rawXml", 50, doc("C", "Cy")), ("changed", "ri", "rawXml", 150, doc("C2", "Cy")),
+        ("added", "ri", "rawXml", 150, doc("A", "Al")),
+        ("removed", "ri", "rawXml", 50, doc("R", "Ro")), ("removed", "ri", "rawXml", 150, b"<p><broken>"),
+        ("late", "ri", "rawXml", 250, doc("L", "Lu")),
+    ], CELL_DDL)
+    got = {r.row_key: (r.change, list(r.changed_fields)) for r in iplan.changes_between(cells, 100, 200).collect()}
+    assert got == {"changed": ("changed", ["entity_id"]), "added": ("added", []), "removed": ("removed", [])}
