@@ -1,22 +1,24 @@
-"""Connected components over shared identifiers.
+"""Connected components over links or shared identifiers.
 
 Records are linked when they share an identifier (an NPI, an SSN, a source
 key).  Rather than emitting every pair of records that share one, which is
-quadratic in the size of a shared group, the graph is kept bipartite:
-``(node, group)`` memberships.  Labels then flow node -> group -> node:
-
-1. each group takes the smallest label of its members (a hash aggregate,
-   combined map-side, so a group holding a third of all rows still sends one
-   row per task to the shuffle);
-2. each node takes the smallest label of its groups.
-
-Every round merges all components one group apart and then lets each node
-take its label's label (pointer jumping), so the distance a small label
-travels doubles each round and the loop ends after a number of rounds that
-grows with the logarithm of the largest component's diameter.  Labels are checkpointed every round to keep the plan
-short and to survive lost executors.  The join of memberships back to group
-labels would put a huge group in one task; :func:`lookup` sends the few hot
-groups through a broadcast of their labels instead.
+quadratic in the size of a shared group, each group becomes a star: every
+member is linked to the group's smallest member.
+
+Components are then found by alternating two steps on the set of links
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014):
+
+* large star: each node links its larger neighbours to the smallest node it
+  knows;
+* small star: each node links itself and its smaller neighbours to the
+  smallest of them.
+
+Both keep the components as they are and flatten them quickly, whatever the
+order of the ids, until every node is linked to its component's smallest node
+only.  The smallest neighbour is an aggregate combined map-side, and it meets
+the links again in a join, whose large partitions Spark can split, so a node
+with very many links does not land in one task.  Each step's links are written
+to the checkpoint folder, which keeps plans short and size estimates real.
 """
 
 from __future__ import annotations
@@ -24,74 +26,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key holding more than 1/HOT_SHARE of all rows counts as hot, so there are
-# at most HOT_SHARE hot keys: a proven bound for broadcasting them.
-HOT_SHARE = 1000
+from goldrec.sinks.work import discard, saved
 
 
-def _hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys holding more than 1/HOT_SHARE of ``df``'s rows (at most HOT_SHARE keys)."""
-    total = df.count()
-    cap = max(1, total // HOT_SHARE)
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > cap).select(key).checkpoint()
+def _towards(links: DataFrame) -> DataFrame:
+    """Every link once, from its larger to its smaller end; loops are dropped."""
+    return (
+        links.where("a <> b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
 
 
-def lookup(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """``big`` joined to ``small`` (one row per key) without a skewed task.
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # A link's smaller end tells its larger end the smallest node it knows.
+    return links.join(smallest.withColumnRenamed("a", "b"), "b").select("a", F.col("m").alias("b"))
 
-    Rows of hot keys meet a broadcast of those keys' rows of ``small`` (at
-    most HOT_SHARE rows); the rest use a shuffle join in which no key holds
-    more than 1/HOT_SHARE of ``big``.
-    """
-    hot_b = F.broadcast(hot)
-    small_hot = small.join(hot_b, key)
-    hot_part = big.join(hot_b, key).join(F.broadcast(small_hot), key)
-    cold_part = big.join(hot_b, key, "left_anti").join(small, key)
-    return hot_part.unionByName(cold_part)
 
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(smallest.select("a", F.col("m").alias("b")))
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest node id (byte order) of each node's component.
 
-    ``nodes``: column ``node`` (every node, linked or not).  ``links``:
-    columns ``node`` and ``grp`` (one row per membership).  Returns ``node``,
-    ``cluster_id``.
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Smallest node of each linked node's component.
+
+    ``links``: columns ``a`` and ``b``, any one orderable type, in any
+    direction, repeats allowed.  Returns ``node``, ``cluster_id`` for every
+    node with a link to another node, written to the checkpoint folder.
     """
-    links = links.select("node", "grp").distinct().checkpoint()
-    hot = _hot_keys(links, "grp")
-    label = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = links.join(label, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = lookup(links, group_label, "grp", hot).groupBy("node").agg(F.min("glabel").alias("offer"))
-        spread = (
-            label.join(offered, "node", "left")
-            .select("node", F.col("label").alias("_old"),
-                    F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        # Pointer jumping: take the label of your label, which doubles the
-        # distance a small label travels per round.
-        hops = spread.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
-        jumped = lookup(spread, hops, "label", _hot_keys(spread, "label"))
-        nxt = jumped.select(
-            "node", F.least(F.col("label"), F.col("_hop")).alias("label"), "_old"
-        ).checkpoint()
-        moved = nxt.where(F.col("label") < F.col("_old")).limit(1).count()
-        label = nxt.select("node", "label")
-        if moved == 0:
+    now = saved(_towards(links), "links")
+    before = _state(now)
+    while before[0]:
+        large = saved(_towards(_large_star(now)), "links")
+        small = saved(_towards(_small_star(large)), "links")
+        discard(now)
+        discard(large)
+        now, after = small, _state(small)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return label.select("node", F.col("label").alias("cluster_id"))
+        before = after
+    leaves = now.select(F.col("a").alias("node"), F.col("b").alias("cluster_id"))
+    return leaves.unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("cluster_id")).distinct())
 
 
-def with_sizes(components: DataFrame) -> DataFrame:
-    """Add ``cluster_size``: the count per cluster, joined back by id.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Smallest node id (byte order) of each node's component.
 
-    A cluster may hold a third of all nodes, so its rows meet a broadcast of
-    the few hot clusters' sizes rather than one shuffle partition.
+    ``nodes``: column ``node`` (every node, linked or not).  ``links``:
+    columns ``node`` and ``grp`` (one row per membership).  Returns ``node``,
+    ``cluster_id``.
     """
-    components = components.checkpoint()
-    sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    hot = _hot_keys(components, "cluster_id")
-    return lookup(components, sizes, "cluster_id", hot).select("node", "cluster_id", "cluster_size")
+    links = saved(links.select("node", "grp").distinct(), "memberships")
+    first = links.groupBy("grp").agg(F.min("node").alias("b"))
+    found = components(links.join(first, "grp").select(F.col("node").alias("a"), "b"))
+    every = nodes.select("node").distinct().join(found, "node", "left")
+    return every.select("node", F.coalesce("cluster_id", "node").alias("cluster_id"))
+
+
+def with_sizes(clusters: DataFrame) -> DataFrame:
+    """Add ``cluster_size``: the count per cluster, joined back by id."""
+    clusters = saved(clusters, "clusters")
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select("node", "cluster_id", "cluster_size")

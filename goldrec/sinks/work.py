@@ -1,11 +1,11 @@
 """Working folders for jobs that write before they answer.
 
 Jobs that must write (external tables, incremental copies, streams, round
-trips) and jobs that cut lineage with ``checkpoint()`` use the folder the
-cluster names in ``spark.checkpoint.dir``, which on a cluster is shared
-storage every executor can reach.  Only when the session names none does
-this module set one: a fresh temporary folder in local mode, else a folder
-under the SQL warehouse, which a cluster also keeps on shared storage.
+trips) and jobs that cut lineage use the folder the session names in
+``spark.checkpoint.dir``, which on a cluster is shared storage every executor
+can reach.  A local session that names none gets a fresh temporary folder; a
+cluster session that names none is refused, because no other setting promises
+storage that all executors share.
 """
 
 from __future__ import annotations
@@ -13,25 +13,50 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Folders written by :func:`saved` in this process: the only ones discard() removes.
+_SAVED: set[str] = set()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set first if the session has none."""
+    """The session's checkpoint folder, set first if a local session has none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if sc.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="goldrec-")
-    else:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_goldrec_checkpoints"
-    sc.setCheckpointDir(base)
-    return (sc.getCheckpointDir() or base).rstrip("/")
+    if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage that all executors share")
+        current = tempfile.mkdtemp(prefix="goldrec-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current.rstrip("/")
 
 
 def new_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the checkpoint folder as Parquet and read back.
+
+    Cuts the plan like ``checkpoint()``, survives lost executors, and gives the
+    optimizer the real size of what was written.
+    """
+    spark = df.sparkSession
+    path = new_path(spark, name)
+    df.write.parquet(path)
+    _SAVED.add(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._saved_path = path
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the files of a table that :func:`saved` wrote in this process."""
+    path = getattr(df, "_saved_path", None)
+    if path in _SAVED:
+        _SAVED.remove(path)
+        jvm = df.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
