@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from goldrec.sinks.work import saved
 
@@ -26,7 +27,7 @@ PROBES = 2
 PAGE = 4096
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
     """SHA-256 of UTF-8 texts with A-Z lower-cased; null counts as empty."""
     return pa.array([hashlib.sha256((t.as_py() or b"").lower()).digest() for t in texts], pa.binary())
