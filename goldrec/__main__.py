@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,12 +42,31 @@ def build_parser() -> argparse.ArgumentParser:
     j = job("provider-nested", "nested provider records as Parquet, plus quarantine")
     j.add_argument("--golden", action="store_true", help="full records with identifier history")
     job("provider-file-lines", "provider XML line files to six-field lines", source="lines")
-    job("feed", "headerless pipe-delimited files to Parquet", source="files")
-    job("extract", "opportunity table copied to Parquet with counts")
+    j = job("feed", "headerless pipe-delimited files to Parquet", source="files")
+    j.add_argument("--fields", type=int, help="column count (default: that of the first line)")
+    j = job("extract", "opportunity table copied to Parquet with counts")
+    j.add_argument("--jdbc-url", help="read the table from this database; the input is then the table's name there")
+    j.add_argument("--partition-column", help="numeric column that splits the read from the database")
+    j.add_argument("--partitions", type=int, default=10, help="number of parallel reads")
+    j.add_argument("--properties", help="JSON file with further JDBC properties, such as the user and password")
     job("validity", "quarantine rows of both cell tables")
     return p
 
 
+def jdbc_source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The table that the extract job's options name in a database."""
+    from goldrec.sources.jdbc import id_bounds, read_jdbc
+
+    properties = {}
+    if args.properties:
+        with open(args.properties) as f:
+            properties = json.load(f)
+    if not args.partition_column:
+        return read_jdbc(spark, args.jdbc_url, args.tables, properties)
+    low, high = id_bounds(spark, args.jdbc_url, args.tables, args.partition_column, properties)
+    return read_jdbc(spark, args.jdbc_url, args.tables, properties, args.partition_column, low, high, args.partitions)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     from goldrec.plans import cells, feed, individual, opportunity, provider
     from goldrec.plans.tables import table
@@ -65,9 +84,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.job == "provider-file-lines":
         return provider.run_file_lines(spark, read_xml_lines(spark, args.lines), args.out)
     if args.job == "feed":
-        return {"written": feed.run_delimited_to_parquet(spark, args.files, args.out).count()}
+        return {"written": feed.run_delimited_to_parquet(spark, args.files, args.out, n_fields=args.fields).count()}
     if args.job == "extract":
-        res = opportunity.run_extract(spark, table(spark, args.tables, opportunity.SOURCE), args.out)
+        source = jdbc_source(spark, args) if args.jdbc_url else table(spark, args.tables, opportunity.SOURCE)
+        res = opportunity.run_extract(spark, source, args.out)
         return {"total": res["total"]}
     if args.job == "validity":
         return {"quarantined": cells.run_payload_validity(spark, args.tables, args.out)}

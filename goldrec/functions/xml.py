@@ -59,9 +59,11 @@ def prepared(payload: Column, ok: Column) -> Column:
 
     ``xpath_*`` aborts the job on an ill-formed document, and Catalyst may
     move a filter on an extracted field below the filter on ``ok``; a NULL
-    payload is never parsed, so the guard holds whatever the plan order.
+    payload is never parsed, so the guard holds whatever the plan order.  A
+    byte-order mark in front is dropped: it is part of the encoding, not of the
+    document, but the JVM's parser rejects it in a decoded text.
     """
-    return strip_prefixes(F.when(ok, payload))
+    return strip_prefixes(F.regexp_replace(F.when(ok, payload), r"\A\uFEFF", ""))
 
 
 def step(name: str) -> str:

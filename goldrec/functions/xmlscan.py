@@ -109,6 +109,9 @@ def cut_elements(text: str | None, path: str, group: int | None = None) -> list
     elements matching the first ``group`` steps, of the nearest such
     ancestor.  Returns None for a payload that is not well-formed.
 
+    A document that declares entities in its own DTD has that DTD put in front
+    of every element, so that references in it can still be resolved.
+
     Matching keeps, per open element, a bit set of the path prefixes that
     end at it and the union over its ancestors, so each element costs a few
     integer operations.
@@ -127,6 +130,7 @@ def cut_elements(text: str | None, path: str, group: int | None = None) -> list
     out: list = []
     slots: list[int] = []
     seen = [0]
+    entities: list[str] = []
 
     def start(name, attrs):
         pstates, preach, _, gord, _ = stack[-1]
@@ -153,10 +157,20 @@ def cut_elements(text: str | None, path: str, group: int | None = None) -> list
         head = _tag_end(data, begin)
         stop = head if data[head - 2:head] == b"/>" else _tag_end(data, p.CurrentByteIndex)
         frag = data[begin:stop].decode("utf-8")
+        if entities and "&" in frag:
+            frag = "<!DOCTYPE x [" + "".join(entities) + "]>" + frag
         out[slots.pop()] = (gord, frag) if group is not None else frag
 
+    def entity(name, is_parameter, value, base, system_id, public_id, notation):
+        if value is not None and not is_parameter:
+            # References to characters are already resolved in the value, so what
+            # would be read as one, or end the declaration, is written anew.
+            safe = value.replace("&#", "&#38;#").replace("%", "&#37;").replace('"', "&#34;")
+            entities.append(f'<!ENTITY {name} "{safe}">')
+
     p.StartElementHandler = start
     p.EndElementHandler = end
+    p.EntityDeclHandler = entity
     try:
         p.Parse(data, True)
     except expat.ExpatError:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from goldrec.plans.tables import table
-from goldrec.sources.delimited import field_count, first_line, malformed_rows, read_delimited, well_formed_rows
+from goldrec.sources.delimited import first_width, malformed_rows, read_delimited, well_formed_rows
 
 FEED = "opportunity_feed"
 SEP = "|"
@@ -18,8 +18,7 @@ SEP = "|"
 
 def feed_rows(lines: DataFrame, column: str = "line", sep: str = SEP) -> DataFrame:
     """Parse a line column: the first line fixes the column count."""
-    n = field_count(lines.sparkSession, first_line(lines, column), sep)
-    return well_formed_rows(lines, n, sep, column)
+    return well_formed_rows(lines, first_width(lines, sep, column), sep, column)
 
 
 def delimited_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,18 +29,18 @@ def delimited_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delimited_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank feed lines whose field count differs from the first line's."""
     lines = table(spark, tables_dir, FEED)
-    n = field_count(spark, first_line(lines), SEP)
-    return malformed_rows(lines, n, SEP)
+    return malformed_rows(lines, first_width(lines, SEP), SEP)
 
 
 def run_delimited_to_parquet(spark: SparkSession, input_path: str, output_dir: str, sep: str = SEP,
-                             preview_rows: int = 20) -> DataFrame:
+                             preview_rows: int = 20, n_fields: int | None = None) -> DataFrame:
     """Convert delimited text files to Parquet at ``<output_dir>/parquet``.
 
-    Shows a preview of ``preview_rows`` rows, then overwrites the Parquet
+    ``n_fields`` fixes the column count; else the first line of the first file
+    by name does.  Shows a preview of ``preview_rows`` rows, then overwrites the Parquet
     folder.  Returns the written table, read back.
     """
-    rows = read_delimited(spark, input_path, sep)
+    rows = read_delimited(spark, input_path, sep, n_fields)
     rows.show(preview_rows, truncate=False)
     rows.write.mode("overwrite").parquet(f"{output_dir}/parquet")
     return spark.read.parquet(f"{output_dir}/parquet")

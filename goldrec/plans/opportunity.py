@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldrec.plans.tables import table
-from goldrec.sinks.work import checkpoint_dir, new_path
+from goldrec.sinks.work import checkpoint_dir, exists, new_path
 from goldrec.sinks.files import counted, register_external, write_parquet
 
 SOURCE = "opportunity"
 KEY = "opportunity_id"
+# Key ranges counted at a time when an increment's end is looked for.
+RANGES = 1000
 
 # Counts per status reason, as the extract reports them.
 STATUS_COUNTS_SQL = "SELECT status_reason_cd, count(*) AS n FROM opportunity GROUP BY status_reason_cd"
@@ -42,13 +44,14 @@ def opportunity_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> Da
 def run_extract(spark: SparkSession, source: DataFrame, out_dir: str, show: bool = True) -> dict:
     """Copy ``source`` unchanged to Parquet at ``out_dir`` (fails if it exists).
 
-    Reports counts per status reason and the total, both computed from the
-    written files, so they describe exactly the rows that were written.
+    The source is registered for SQL under the name ``opportunity``.  Counts per
+    status reason and the total describe exactly the rows that were written;
+    the counts are read from the written files.
     """
-    copy, obs = counted(source, "extract")
+    source.createOrReplaceTempView(SOURCE)
+    copy, obs = counted(spark.table(SOURCE), "extract")
     write_parquet(copy, out_dir)
-    written = spark.read.parquet(out_dir)
-    counts = status_counts(spark, written)
+    counts = status_counts(spark, spark.read.parquet(out_dir), view=f"{SOURCE}_copy")
     if show:
         counts.show(truncate=False)
     return {"total": obs.get["rows"], "counts": counts}
@@ -57,7 +60,7 @@ def run_extract(spark: SparkSession, source: DataFrame, out_dir: str, show: bool
 def opportunity_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Parquet copy of the opportunity table, read back."""
     out = new_path(spark, "opportunity_extract")
-    run_extract(spark, table(spark, tables_dir, SOURCE), out, show=False)
+    run_extract(spark, table(spark, tables_dir, SOURCE), out)
     return spark.read.parquet(out)
 
 
@@ -75,11 +78,10 @@ def opportunity_external_table(spark: SparkSession, tables_dir: str, name: str =
 
 
 def _marks(spark: SparkSession, state_dir: str) -> list[dict]:
-    try:
-        rows = spark.read.text(f"{state_dir}/marks").collect()
-    except Exception:
+    """Finished increments; none before the first.  A failed read stops the job."""
+    if not exists(spark, f"{state_dir}/marks"):
         return []
-    return [json.loads(r.value) for r in rows]
+    return [json.loads(r.value) for r in spark.read.text(f"{state_dir}/marks").collect()]
 
 
 def high_water(spark: SparkSession, state_dir: str) -> int | None:
@@ -88,12 +90,41 @@ def high_water(spark: SparkSession, state_dir: str) -> int | None:
     return max((m["high"] for m in marks), default=None)
 
 
+def increment_end(todo: DataFrame, key: str, max_rows: int) -> int | None:
+    """A key such that at most about ``max_rows`` rows lie at or below it; None without rows.
+
+    Rows are counted in equal ranges of the integer key, and only the range in
+    which the limit falls is looked at more closely, so the driver sees RANGES
+    counts at a time and no task sorts the table.  The result is at least the
+    smallest key, and leaves less than half of ``max_rows`` unused unless the
+    next key alone has too many rows.
+    """
+    low, high = todo.agg(F.min(key), F.max(key)).first()
+    taken, end = 0, None
+    while low is not None:
+        width = (high - low) // RANGES + 1
+        place = F.floor((F.col(key) - F.lit(low)) / F.lit(width)).cast("long")
+        counts = todo.where(F.col(key).between(low, high)).groupBy(place.alias("place")).count().collect()
+        for at, n in sorted(map(tuple, counts)):
+            if taken + n > max_rows:
+                low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+                break
+            taken, end = taken + n, min(high, low + (at + 1) * width - 1)
+        else:
+            return end
+        if width == 1:
+            return low if end is None else end
+        if 2 * taken >= max_rows:
+            return end
+    return None
+
+
 def run_increment(spark: SparkSession, source: DataFrame, out_dir: str, max_rows: int | None = None,
                   key: str = KEY) -> int:
     """Copy the next increment: rows with ``key`` above the high-water mark.
 
-    With ``max_rows``, the increment stops at the ``max_rows``-th smallest
-    key above the mark (a bounded top-n, never a full sort).  The rows go to
+    With ``max_rows``, the increment stops at the key that
+    :func:`increment_end` finds.  The rows go to
     ``<out_dir>/data/from=<mark>``, overwritten if an earlier attempt died
     there, and only then is the new mark appended under ``<out_dir>/state``.
     A stop at any point therefore loses nothing and duplicates nothing: a
@@ -101,12 +132,10 @@ def run_increment(spark: SparkSession, source: DataFrame, out_dir: str, max_rows
     number of rows copied.
     """
     state = f"{out_dir}/state"
-    # An empty append creates the state folder on the first run.
-    spark.createDataFrame([], "value string").write.mode("append").text(f"{state}/marks")
     mark = high_water(spark, state)
     todo = source if mark is None else source.where(F.col(key) > F.lit(mark))
     if max_rows is not None:
-        top = todo.select(key).orderBy(key).limit(max_rows).agg(F.max(key).alias("hi")).first()["hi"]
+        top = increment_end(todo, key, max_rows)
         if top is None:
             return 0
         todo = todo.where(F.col(key) <= F.lit(top))

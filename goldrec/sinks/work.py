@@ -37,6 +37,17 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads; other errors are raised."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the checkpoint folder as Parquet and read back.
 
@@ -57,6 +68,5 @@ def discard(df: DataFrame) -> None:
     path = getattr(df, "_saved_path", None)
     if path in _SAVED:
         _SAVED.remove(path)
-        jvm = df.sparkSession._jvm
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+        files, target = _file_system(df.sparkSession, path)
+        files.delete(target, True)

@@ -9,6 +9,7 @@ restart neither loses nor repeats a line.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,7 @@ from goldrec.functions.text import to_line
 from goldrec.functions.xml import prepared
 from goldrec.operators import provider as prov
 from goldrec.plans.provider import line_payloads
-from goldrec.sources.delimited import columns, well_formed_rows
+from goldrec.sources.delimited import columns, malformed_rows, well_formed_rows
 
 
 def read_line_stream(spark: SparkSession, folder: str, fmt: str = "text", column: str = "line",
@@ -43,6 +44,13 @@ def start_feed_stream(lines: DataFrame, out: str, checkpoint: str, n_fields: int
     return _trigger(writer.outputMode("append"), available_now).start()
 
 
+def start_malformed_stream(lines: DataFrame, out: str, checkpoint: str, n_fields: int = 7, sep: str = "|",
+                           available_now: bool = True) -> StreamingQuery:
+    """Append the lines that :func:`start_feed_stream` drops, with their field counts, to Parquet."""
+    writer = malformed_rows(lines, n_fields, sep).writeStream.format("parquet").option("path", out)
+    return _trigger(writer.option("checkpointLocation", checkpoint).outputMode("append"), available_now).start()
+
+
 def read_feed(spark: SparkSession, out: str, n_fields: int = 7) -> DataFrame:
     return spark.read.parquet(out).select(*columns(n_fields))
 
@@ -52,12 +60,14 @@ def start_provider_lines_stream(lines: DataFrame, out: str, checkpoint: str,
     """Turn provider XML lines into six-field lines, quarantining bad ones."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = line_payloads(batch)
+        # Two outputs are written from these rows.
+        flagged = line_payloads(batch).persist(StorageLevel.DISK_ONLY)
         good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
         out_lines = prov.with_fields(good, prov.file_line_exprs()).select(to_line(list(prov.IDENTITY)).alias("line"))
         out_lines.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
         bad = flagged.where(~F.col("well_formed")).select("payload")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        flagged.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()

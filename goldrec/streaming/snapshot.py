@@ -19,14 +19,17 @@ resume where the last committed batch ended.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goldrec.functions.text import decode_utf8
 from goldrec.functions.xml import prepared, well_formed
+from goldrec.sinks.work import exists
 from goldrec.sources.cells import CELL_COLUMNS
 
 CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY"
@@ -62,49 +65,60 @@ def _upsert_batch(extract: Callable[[DataFrame], DataFrame], fields: list[str],
         checked = decoded.select(
             "row_key", "status", "payload",
             (F.col("payload").isNotNull() & (F.col("payload") != "") & well_formed(F.col("payload"))).alias("_ok"),
-        )
-        # One pass: unusable payloads reach XPath as NULL and leave a tombstone.
-        guarded = checked.select("row_key", "status", "_ok", prepared(F.col("payload"), F.col("_ok")).alias("payload"))
-        extracted = extract(guarded)
-        ok = F.col("_ok")
-        rows = extracted.select(
-            "row_key",
-            F.when(ok, F.col("status")).alias("status"),
-            *[F.when(ok, F.col(f)).alias(f) for f in fields],
-            (~ok).alias("deleted"),
-        )
-        rows.write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
-        reason = (
-            F.when(F.col("payload").isNull(), F.lit("missing"))
-            .when(F.col("payload") == "", F.lit("empty"))
-            .otherwise(F.lit("ill_formed"))
-        )
-        bad = checked.where(~F.col("_ok")).select("row_key", reason.alias("reason"))
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        # Two outputs are written from these rows.
+        ).persist(StorageLevel.DISK_ONLY)
+        try:
+            _write_batch(checked, extract, fields, out, batch_id)
+        finally:
+            checked.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_log(batch.sparkSession, out, fields, batch_id)
 
     return write
 
 
-def _bases(spark: SparkSession, out: str) -> list[int]:
-    try:
-        rows = spark.read.text(f"{out}/manifest").collect()
-    except Exception:
-        return []
-    return [json.loads(r.value)["upto"] for r in rows]
+def _write_batch(checked: DataFrame, extract: Callable[[DataFrame], DataFrame], fields: list[str], out: str, batch_id: int) -> None:
+    """The batch's log and quarantine folders, overwritten if the batch is replayed."""
+    # One pass: unusable payloads reach XPath as NULL and leave a tombstone.
+    guarded = checked.select("row_key", "status", "_ok", prepared(F.col("payload"), F.col("_ok")).alias("payload"))
+    extracted = extract(guarded)
+    ok = F.col("_ok")
+    rows = extracted.select(
+        "row_key",
+        F.when(ok, F.col("status")).alias("status"),
+        *[F.when(ok, F.col(f)).alias(f) for f in fields],
+        (~ok).alias("deleted"),
+    )
+    rows.write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
+    reason = (
+        F.when(F.col("payload").isNull(), F.lit("missing"))
+        .when(F.col("payload") == "", F.lit("empty"))
+        .otherwise(F.lit("ill_formed"))
+    )
+    bad = checked.where(~F.col("_ok")).select("row_key", reason.alias("reason"))
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+
+
+def _bases(spark: SparkSession, out: str) -> dict[int, str]:
+    """Folder of each recorded base by the last batch it holds."""
+    if not exists(spark, f"{out}/manifest"):
+        return {}
+    lines = (json.loads(r.value) for r in spark.read.text(f"{out}/manifest").collect())
+    return {x["upto"]: x["folder"] for x in lines}
 
 
 def compact_log(spark: SparkSession, out: str, fields: list[str], upto: int) -> None:
-    """Fold the snapshot as of batch ``upto`` into ``<out>/base/upto=<upto>``.
+    """Fold the snapshot as of batch ``upto`` into a new folder under ``<out>/base``.
 
-    The base is written first (overwritten if an earlier attempt died), then
-    recorded in ``<out>/manifest``; readers only trust recorded bases, so a
-    stop at any point leaves a readable snapshot.
+    The base is written first and then recorded in ``<out>/manifest``; readers
+    only trust recorded bases, so a stop at any point leaves a readable
+    snapshot.  A replayed batch builds its base again, from older bases and the
+    log only and in a folder of its own, so it never writes what it reads.
     """
     current = read_snapshot(spark, out, fields, upto=upto)
-    current.write.mode("overwrite").parquet(f"{out}/base/upto={upto}")
-    line = json.dumps({"upto": upto})
+    folder = f"upto={upto}-{uuid.uuid4().hex[:12]}"
+    current.write.parquet(f"{out}/base/{folder}")
+    line = json.dumps({"upto": upto, "folder": folder})
     spark.createDataFrame([(line,)], "value string").write.mode("append").text(f"{out}/manifest")
 
 
@@ -151,9 +165,10 @@ def start_snapshot_stream(
 
 def read_snapshot(spark: SparkSession, out: str, fields: list[str], upto: int | None = None) -> DataFrame:
     """The snapshot (as of batch ``upto``, or now): newest row per key from the
-    newest recorded base and the later log folders, tombstones removed."""
+    newest recorded base (one from before ``upto``) and the later log folders,
+    tombstones removed."""
     cols = ["status", *fields, "deleted"]
-    bases = [b for b in _bases(spark, out) if upto is None or b <= upto]
+    bases = {b: folder for b, folder in _bases(spark, out).items() if upto is None or b < upto}
     log = spark.read.parquet(f"{out}/log")
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
@@ -161,7 +176,7 @@ def read_snapshot(spark: SparkSession, out: str, fields: list[str], upto: int |
     if bases:
         base_id = max(bases)
         log = log.where(F.col("batch_id") > base_id)
-        base = spark.read.parquet(f"{out}/base/upto={base_id}")
+        base = spark.read.parquet(f"{out}/base/{bases[base_id]}")
         parts.append(base.select("row_key", *[F.col(c) for c in cols[:-1]], F.lit(False).alias("deleted"),
                                  F.lit(base_id).cast(log.schema["batch_id"].dataType).alias("batch_id")))
     parts.append(log.select("row_key", *cols, "batch_id"))
