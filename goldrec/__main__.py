@@ -41,7 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
     job("individual-active", "non-deleted individual snapshot as Parquet")
     j = job("provider-nested", "nested provider records as Parquet, plus quarantine")
     j.add_argument("--golden", action="store_true", help="full records with identifier history")
+    j.add_argument("--no-carry-forward", action="store_true", help="with --golden: leave what a role or identifier lacks empty")
     job("provider-file-lines", "provider XML line files to six-field lines", source="lines")
+    job("provider-file-records", "provider XML line files to six Parquet columns", source="lines")
     j = job("feed", "headerless pipe-delimited files to Parquet", source="files")
     j.add_argument("--fields", type=int, help="column count (default: that of the first line)")
     j = job("extract", "opportunity table copied to Parquet with counts")
@@ -80,9 +82,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.job == "individual-active":
         return {"written": individual.run_active_records(spark, args.tables, args.out)}
     if args.job == "provider-nested":
-        return provider.run_current_keys(spark, args.tables, args.out, golden=args.golden)
+        return provider.run_current_keys(spark, args.tables, args.out, args.golden, not args.no_carry_forward)
     if args.job == "provider-file-lines":
         return provider.run_file_lines(spark, read_xml_lines(spark, args.lines), args.out)
+    if args.job == "provider-file-records":
+        return provider.run_file_records(spark, read_xml_lines(spark, args.lines), args.out)
     if args.job == "feed":
         return {"written": feed.run_delimited_to_parquet(spark, args.files, args.out, n_fields=args.fields).count()}
     if args.job == "extract":

@@ -9,32 +9,31 @@ plain names.  Several fields are pulled from one document with a single
 separated by U+0001, a character XML 1.0 cannot carry, so each document is
 parsed once per call instead of once per field.
 
-Two Arrow-batched pandas UDFs cover what the built-ins cannot:
+:func:`scanned`, an Arrow-batched UDF, covers what the built-ins cannot, in one
+parse per document:
 
-* :func:`well_formed` tells whether a payload is one well-formed XML 1.0
-  document.  ``xpath_*`` aborts the whole job on a bad payload, so every
-  extraction filters on this flag first.
-* :func:`elements` cuts a document into the verbatim source text of each
-  element on a path, in document order, so that repeated groups (roles,
-  name blocks, identifiers) become an ``array<string>`` whose items are again
-  read with ``xpath_string``.
+* whether a payload is one well-formed XML 1.0 document.  ``xpath_*`` aborts the
+  whole job on a bad payload, so every extraction filters on this flag first;
+* the verbatim source text of each element on given paths, in document order,
+  so that repeated groups (roles, name blocks, identifiers) become arrays whose
+  items are again read with ``xpath_string``.
 
-Both parse with expat, with namespaces off and external entities never read.
+It parses with expat, with namespaces off and external entities never read.
+:func:`well_formed` gives the flag alone.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from goldrec.functions.xmlscan import cut_elements, parse_steps, well_formed_series
+from goldrec.functions.xmlscan import parse_steps, scan, well_formed_series
 
 # Field separator inside one combined XPath result; illegal in XML 1.0 text.
 SEP = "\u0001"
@@ -239,46 +238,34 @@ _GROUPED = ArrayType(
 )
 
 
-@lru_cache(maxsize=None)
-def _elements_udf(path: str):
-    def cut(payload: pd.Series) -> pd.Series:
-        return payload.map(lambda t: cut_elements(t, path))
+def scanned(payload: Column, cuts: dict[str, tuple[str, int | None]]) -> Column:
+    """The well-formedness check and all element fragments of a payload, from one parse.
 
+    ``cuts`` maps names to ``(path, group)`` (see
+    :func:`goldrec.functions.xmlscan.scan`).  Returns a struct of ``ok`` and one
+    array per name: ``array<string>``, or ``array<struct<grp, xml>>`` with a
+    group; all are NULL for an unusable payload.
+    """
+    paths = list(cuts.values())
+    for path, _ in paths:
+        parse_steps(path)
+    kinds = [pa.string() if group is None else pa.struct([("grp", pa.int32()), ("xml", pa.string())]) for _, group in paths]
+    ddl = [ArrayType(StringType()) if group is None else _GROUPED for _, group in paths]
+
+    def run(payloads: pa.Array) -> pa.Array:
+        found = [scan(t.as_py(), paths) for t in payloads]
+        columns = [pa.array([f is not None for f in found], pa.bool_())]
+        for i, (kind, (_, group)) in enumerate(zip(kinds, paths)):
+            lists = (f and f[i] for f in found)
+            if group is not None:
+                lists = (x and [{"grp": g, "xml": t} for g, t in x] for x in lists)
+            columns.append(pa.array(list(lists), pa.list_(kind)))
+        return pa.StructArray.from_arrays(columns, ["ok", *cuts])
+
+    result = StructType([StructField("ok", BooleanType()), *(StructField(n, d) for n, d in zip(cuts, ddl))])
     # Nondeterministic only to stop Catalyst copying the call (for example
     # into a filter it infers from an explode); the result is deterministic.
-    return pandas_udf(cut, ArrayType(StringType())).asNondeterministic()
-
-
-@lru_cache(maxsize=None)
-def _grouped_udf(path: str, group: int):
-    def cut(payload: pd.Series) -> pd.Series:
-        def one(t):
-            items = cut_elements(t, path, group)
-            if items is None:
-                return None
-            return [{"grp": g, "xml": x} for g, x in items]
-
-        return payload.map(one)
-
-    return pandas_udf(cut, _GROUPED).asNondeterministic()
-
-
-def elements(payload: Column, path: str) -> Column:
-    """``array<string>``: source text of each element on ``path``."""
-    parse_steps(path)
-    return _elements_udf(path)(payload)
-
-
-def grouped_elements(payload: Column, path: str, group: int) -> Column:
-    """``array<struct<grp, xml>>``: elements on ``path`` tagged with the ordinal
-    of their ancestor matched at step ``group``."""
-    parse_steps(path)
-    return _grouped_udf(path, group)(payload)
-
-
-def cut(payload: Column, path: str, group: int | None = None) -> Column:
-    """Element fragments on ``path``; with ``group``, tagged with group ordinals."""
-    return elements(payload, path) if group is None else grouped_elements(payload, path, group)
+    return F.arrow_udf(run, result).asNondeterministic()(payload)
 
 
 def prepared_fragments(frags: Column, ok: Column, grouped: bool = False) -> Column:

@@ -32,23 +32,6 @@ def _refuse_external_dtd(name, sysid, pubid, has_internal_subset):
         raise _ExternalDtd()
 
 
-def is_well_formed(text: str | None) -> bool:
-    """True when ``text`` is one well-formed XML 1.0 document.
-
-    A document that names an external DTD also counts as unusable: nothing
-    here ever fetches it, and the JVM's XPath parser refuses such documents.
-    """
-    if text is None or text == "":
-        return False
-    p = _parser()
-    p.StartDoctypeDeclHandler = _refuse_external_dtd
-    try:
-        p.Parse(text.encode("utf-8"), True)
-    except (expat.ExpatError, _ExternalDtd):
-        return False
-    return True
-
-
 def parse_steps(path: str) -> list[tuple[bool, str]]:
     """``//a/b`` -> [(True, 'a'), (False, 'b')]; True means any depth."""
     steps = [(sep == "//", name) for sep, name in re.findall(r"(//|/)([^/]+)", path)]
@@ -98,68 +81,85 @@ def _masks(steps: list[tuple[bool, str]]):
     return by_name, wild, child, deep
 
 
-def cut_elements(text: str | None, path: str, group: int | None = None) -> list | None:
-    """Source text of every element on ``path``, in document order.
-
-    ``path`` is absolute, made of ``/name`` (child) and ``//name`` (any
-    depth) steps matched by local name; ``*`` matches any element.  Each
-    element is returned once even when several routes reach it.  With
-    ``group`` set to a step number (1-based), each item is ``(ordinal,
-    text)`` where ordinal is the 1-based document-order rank, among all
-    elements matching the first ``group`` steps, of the nearest such
-    ancestor.  Returns None for a payload that is not well-formed.
-
-    A document that declares entities in its own DTD has that DTD put in front
-    of every element, so that references in it can still be resolved.
-
-    Matching keeps, per open element, a bit set of the path prefixes that
-    end at it and the union over its ancestors, so each element costs a few
-    integer operations.
+class _Cutter:
+    """Collects the source text of the elements on one path while a document is parsed.
+
+    Keeps, per open element, a bit set of the path prefixes that end at it and
+    the union over its ancestors, so each element costs a few integer
+    operations.
     """
-    if text is None or text == "":
-        return None
-    steps = parse_steps(path)
-    by_name, wild, child_axis, deep_axis = _masks(steps)
-    full = 1 << len(steps)
-    gbit = (1 << group) if group is not None else 0
-    data = text.encode("utf-8")
-    p = _parser()
-    # Per open element: (states, reach, start, group ordinal, matched).
-    # Bit 0 of the document node's sets is "no step matched yet".
-    stack = [(1, 1, 0, 0, False)]
-    out: list = []
-    slots: list[int] = []
-    seen = [0]
-    entities: list[str] = []
 
-    def start(name, attrs):
-        pstates, preach, _, gord, _ = stack[-1]
-        cand = by_name.get(name[name.rfind(":") + 1:], wild)
-        states = (((pstates & child_axis) | (preach & deep_axis)) & cand) << 1
+    def __init__(self, path: str, group: int | None):
+        steps = parse_steps(path)
+        self.by_name, self.wild, self.child, self.deep = _masks(steps)
+        self.full = 1 << len(steps)
+        self.group = (1 << group) if group is not None else 0
+        # Per open element: (states, reach, start, group ordinal, matched).
+        # Bit 0 of the document node's sets is "no step matched yet".
+        self.stack = [(1, 1, 0, 0, False)]
+        self.out: list = []
+        self.slots: list[int] = []
+        self.seen = 0
+
+    def start(self, name: str, parser: expat.XMLParserType) -> None:
+        states, reach, _, ordinal, _ = self.stack[-1]
+        states = (((states & self.child) | (reach & self.deep)) & self.by_name.get(name, self.wild)) << 1
         if not states:
-            stack.append((0, preach, 0, gord, False))
+            self.stack.append((0, reach, 0, ordinal, False))
             return
-        if states & gbit:
-            seen[0] += 1
-            gord = seen[0]
-        matched = bool(states & full)
-        pos = 0
+        if states & self.group:
+            self.seen += 1
+            ordinal = self.seen
+        matched, at = bool(states & self.full), 0
         if matched:
-            pos = p.CurrentByteIndex
-            slots.append(len(out))
-            out.append(None)
-        stack.append((states, preach | states, pos, gord, matched))
+            at = parser.CurrentByteIndex
+            self.slots.append(len(self.out))
+            self.out.append(None)
+        self.stack.append((states, reach | states, at, ordinal, matched))
 
-    def end(name):
-        _, _, begin, gord, matched = stack.pop()
+    def end(self, data: bytes, entities: list[str], parser: expat.XMLParserType) -> None:
+        _, _, begin, ordinal, matched = self.stack.pop()
         if not matched:
             return
         head = _tag_end(data, begin)
-        stop = head if data[head - 2:head] == b"/>" else _tag_end(data, p.CurrentByteIndex)
-        frag = data[begin:stop].decode("utf-8")
-        if entities and "&" in frag:
-            frag = "<!DOCTYPE x [" + "".join(entities) + "]>" + frag
-        out[slots.pop()] = (gord, frag) if group is not None else frag
+        stop = head if data[head - 2 : head] == b"/>" else _tag_end(data, parser.CurrentByteIndex)
+        text = data[begin:stop].decode("utf-8")
+        if entities and "&" in text:
+            text = "<!DOCTYPE x [" + "".join(entities) + "]>" + text
+        self.out[self.slots.pop()] = (ordinal, text) if self.group else text
+
+
+def scan(text: str | None, cuts: list[tuple[str, int | None]]) -> list[list] | None:
+    """Elements on several paths, from one parse; None for an unusable payload.
+
+    ``cuts`` are ``(path, group)`` pairs.  A path is absolute, made of ``/name``
+    (child) and ``//name`` (any depth) steps matched by local name; ``*``
+    matches any element.  Each element's source text is returned once, in
+    document order, even when several routes reach it.  With ``group`` set to a
+    step number (1-based), each item is ``(ordinal, text)`` where ordinal is
+    the 1-based document-order rank, among all elements matching the first
+    ``group`` steps, of the nearest such ancestor.
+
+    A document that declares entities in its own DTD has those declarations put
+    in front of every element that refers to one.  A document that names an
+    external DTD counts as unusable: nothing here ever fetches it, and the
+    JVM's XPath parser refuses such documents.
+    """
+    if text is None or text == "":
+        return None
+    data = text.encode("utf-8")
+    p = _parser()
+    cutters = [_Cutter(path, group) for path, group in cuts]
+    entities: list[str] = []
+
+    def start(name, attributes):
+        name = name[name.rfind(":") + 1 :]
+        for c in cutters:
+            c.start(name, p)
+
+    def end(name):
+        for c in cutters:
+            c.end(data, entities, p)
 
     def entity(name, is_parameter, value, base, system_id, public_id, notation):
         if value is not None and not is_parameter:
@@ -168,14 +168,27 @@ def cut_elements(text: str | None, path: str, group: int | None = None) -> list
             safe = value.replace("&#", "&#38;#").replace("%", "&#37;").replace('"', "&#34;")
             entities.append(f'<!ENTITY {name} "{safe}">')
 
-    p.StartElementHandler = start
-    p.EndElementHandler = end
-    p.EntityDeclHandler = entity
+    p.StartDoctypeDeclHandler = _refuse_external_dtd
+    if cutters:
+        p.StartElementHandler = start
+        p.EndElementHandler = end
+        p.EntityDeclHandler = entity
     try:
         p.Parse(data, True)
-    except expat.ExpatError:
+    except (expat.ExpatError, _ExternalDtd):
         return None
-    return out
+    return [c.out for c in cutters]
+
+
+def is_well_formed(text: str | None) -> bool:
+    """True when ``text`` is one well-formed XML 1.0 document without an external DTD."""
+    return scan(text, []) is not None
+
+
+def cut_elements(text: str | None, path: str, group: int | None = None) -> list | None:
+    """Source text of every element on one path (see :func:`scan`)."""
+    found = scan(text, [(path, group)])
+    return found and found[0]
 
 
 def well_formed_series(payload):

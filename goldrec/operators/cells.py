@@ -137,10 +137,14 @@ def compact(cells: DataFrame, max_versions: int = 3) -> DataFrame:
     """Drop stored copies and keep the newest ``max_versions`` per cell.
 
     A cell is a (row_key, family, qualifier) coordinate; ``ts`` is unique
-    within one, so ranking by ``ts`` is exact.  Copies go in a dedup combined
-    map-side; ranking splits hot coordinates across tasks.
+    within one, so ranking by ``ts`` is exact.  Only coordinates and times are
+    ranked, which gives each cell's oldest ``ts`` to keep.  The values then meet
+    those limits in a join, whose large partitions Spark can split, and move
+    once more into ranges of (row_key, ts), where copies lie side by side.
     """
     coord = ["row_key", "family", "qualifier"]
-    one = cells.dropDuplicates([*coord, "ts"])
-    ranked = ordered_versions(one, coord, "ts", "ts")
-    return ranked.where(F.col("versions") - F.col("version") < max_versions).select(*CELL_COLUMNS)
+    versions = cells.select(*coord, "ts").distinct()
+    ranked = ordered_versions(versions, coord, "ts", "ts")
+    oldest = ranked.where(F.col("versions") - F.col("version") < max_versions).groupBy(*coord).agg(F.min("ts").alias("_oldest"))
+    kept = cells.join(oldest, coord).where(F.col("ts") >= F.col("_oldest")).select(*CELL_COLUMNS)
+    return kept.repartitionByRange("row_key", "ts").dropDuplicates([*coord, "ts"])

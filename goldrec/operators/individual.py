@@ -64,6 +64,8 @@ def _field_exprs(name: str) -> dict[str, str]:
         return {name: _preferred(NAME_FIELDS[name])}
     if name == "birth_date":
         return {"_has_bd": exists(xp("//BirthDate")), "_bd": first(xp("//BirthDate"))}
+    if name == "birth_date_text":
+        return {"_has_bt": exists(xp("//BirthDate")), "_bt": first(xp("//BirthDate"))}
     if name == "ssn":
         return {"ssn": _ssn()}
     if name in ADDRESS_FIELDS:
@@ -76,6 +78,8 @@ def _field_value(x: Column, name: str) -> Column:
         return F.when(x["_has_id"] == "true", x["_id"]).otherwise(F.lit("NA"))
     if name == "birth_date":
         return date_or_sentinel(F.when(x["_has_bd"] == "true", x["_bd"]))
+    if name == "birth_date_text":
+        return F.when(x["_has_bt"] == "true", x["_bt"])
     return x[name]
 
 
@@ -90,6 +94,7 @@ def with_fields(df: DataFrame, fields=CORE, payload: str = "payload") -> DataFra
       block whose nearest earlier ``NameUsageValue`` sibling is 'Preferred';
     * ``birth_date``: the first ``//BirthDate`` cut to ten characters, else
       '2999-01-01';
+    * ``birth_date_text``: the whole first ``//BirthDate``, NULL when absent;
     * ``ssn``: the last ``IdentificationNumber`` tagged 'Social Security
       Number' the same way;
     * address fields: the last such child of a ``TCRMAddressBObj`` tagged

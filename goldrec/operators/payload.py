@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import decode_utf8, utf8_valid
-from goldrec.functions.xml import cut, prepared, prepared_fragments, well_formed
+from goldrec.functions.xml import prepared, prepared_fragments, scanned
 from goldrec.operators.cells import drop_deleted
 from goldrec.sources.cells import key_range, scan_cells, time_range
 
@@ -30,6 +30,7 @@ def record_payloads(
     before_ts: int | None = None,
     cuts: dict[str, tuple[str, int | None]] | None = None,
     whole_family: bool = False,
+    without_status: str | None = None,
 ) -> DataFrame:
     """One row per row key with a selected cell, and its newest payload.
 
@@ -45,22 +46,25 @@ def record_payloads(
     row (its payload NULL when it has none), not only records with a
     selected cell.
 
+    Records whose newest status is exactly ``without_status`` are left out
+    before their payloads are checked.
+
     ``cuts`` maps names to ``(path, group)``: each adds a column
     ``cut_<name>`` with the payload's element fragments on that path (see
-    :func:`goldrec.functions.xml.cut`).  They are cut in the same Python pass
+    :func:`goldrec.functions.xml.scanned`).  They are cut in the same Python pass
     as the well-formedness check, so a payload crosses to Python once.
     """
     quals = [payload_qualifier] + ([status_qualifier] if status_qualifier else [])
-    scanned = scan_cells(cells, family, [] if whole_family else quals)
-    scanned = key_range(scanned, start, stop)
+    picked = scan_cells(cells, family, [] if whole_family else quals)
+    picked = key_range(picked, start, stop)
     if before_ts is not None:
-        scanned = time_range(scanned, None, before_ts)
+        picked = time_range(picked, None, before_ts)
     is_p = F.col("qualifier") == F.lit(payload_qualifier)
     aggs = [F.max_by(F.when(is_p, F.col("value")), F.when(is_p, F.col("ts"))).alias("_raw")]
     if status_qualifier:
         is_s = F.col("qualifier") == F.lit(status_qualifier)
         aggs.append(F.max_by(F.when(is_s, F.col("value")), F.when(is_s, F.col("ts"))).alias("_status"))
-    newest = scanned.groupBy("row_key").agg(*aggs)
+    newest = picked.groupBy("row_key").agg(*aggs)
     cols = [F.col("row_key")]
     if status_qualifier:
         cols.append(decode_utf8(F.col("_status")).alias("status"))
@@ -70,13 +74,16 @@ def record_payloads(
         (F.length(F.col("_raw")) == 0).alias("_empty"),
     ]
     decoded = newest.select(*cols)
+    if without_status is not None:
+        decoded = drop_deleted(decoded, "status", without_status)
     reason = (
         F.when(F.col("payload").isNull(), F.lit(MISSING))
         .when(F.col("_empty"), F.lit(EMPTY))
-        .when(~well_formed(F.col("payload")), F.lit(ILL_FORMED))
+        .when(~F.col("_scan.ok"), F.lit(ILL_FORMED))
     )
-    extra = [cut(F.col("payload"), path, group).alias(f"cut_{name}") for name, (path, group) in (cuts or {}).items()]
-    return decoded.select("*", reason.alias("reason"), *extra).drop("_empty")
+    extra = [F.col(f"_scan.{name}").alias(f"cut_{name}") for name in cuts or {}]
+    found = decoded.withColumn("_scan", scanned(F.col("payload"), cuts or {}))
+    return found.select(*decoded.columns, reason.alias("reason"), *extra).drop("_empty")
 
 
 def usable(payloads: DataFrame) -> DataFrame:
@@ -122,7 +129,3 @@ def require_usable(payloads: DataFrame, on_error: str = "quarantine") -> DataFra
 def quarantine(payloads: DataFrame) -> DataFrame:
     """Records set aside, keyed by row key, with the reason and no payload text."""
     return payloads.where(F.col("reason").isNotNull()).select("row_key", "reason", "utf8_valid")
-
-
-def without_deleted(payloads: DataFrame) -> DataFrame:
-    return drop_deleted(payloads, "status", "Deleted")

@@ -136,7 +136,7 @@ def _struct_ddl(names) -> str:
     return "array<struct<" + ",".join(f"{n}:string" for n in names) + ">>"
 
 
-def role_structs(frags: Column, with_ids: bool = False) -> Column:
+def role_structs(frags: Column, with_ids: bool = False, carry_forward: bool = True) -> Column:
     """``array<struct>``, one per role in document order, from the prepared
     ``roles`` fragments of :data:`CUTS`.
 
@@ -145,6 +145,7 @@ def role_structs(frags: Column, with_ids: bool = False) -> Column:
     role's practice locations, '' when absent) and ``zip`` ('' without a
     ``postalCode``, else last ``part1``, '-', last ``part2``).  With
     ``with_ids``, also ``organization_id``, ``tax_type`` and ``tax_id``.
+    Without ``carry_forward``, a role that has no organisation name has ''.
     """
     exprs = {k: last(relative(LOC + p)) for k, p in LOCATION_FIELDS.items()}
     exprs["_has_postal"] = exists(relative(LOC + "/postalCode"))
@@ -164,7 +165,7 @@ def role_structs(frags: Column, with_ids: bool = False) -> Column:
     # each role is parsed once and the array is walked once.
     def step_role(st, x):
         s = unpack(x, exprs)
-        org = F.when(s["_has_org"] == "true", s["_org"]).otherwise(st["org"])
+        org = F.when(s["_has_org"] == "true", s["_org"]).otherwise(st["org"] if carry_forward else F.lit(""))
         zip_code = F.when(s["_has_postal"] == "true", postal_code(s["_part1"], s["_part2"])).otherwise(F.lit(""))
         vals = {"organization_name": org, "zip": zip_code}
         row = F.struct(*[(vals[n] if n in vals else s[n]).alias(n) for n in names])
@@ -288,20 +289,41 @@ def current_source_keys(items: Column) -> Column:
     return F.aggregate(kids, init, walk, finish)
 
 
-def identifier_history(frags: Column) -> Column:
+# Fields of an identifier, by their path below it.
+IDENTIFIER_FIELDS = {
+    "sourcename": "/name",
+    "sourceid": "/value",
+    "neweffstrtdate": "/EffDate/effStartDate",
+    "neweffenddate": "/EffDate/effCancelDate",
+}
+CARRIED_ROLE_FIELDS = {"organization_name": ORG_NAME}
+
+
+def own_values(df: DataFrame, frags: str, name: str, paths: dict[str, str]) -> DataFrame:
+    """``row_key``, ``list``, ``pos``, ``field`` and ``value`` of each item of a fragment column.
+
+    ``value`` is the item's own last element on the field's path, NULL if it has none.
+    """
+    exprs = {}
+    for k, p in paths.items():
+        exprs[f"_{k}?"] = exists(relative(p))
+        exprs[k] = last(relative(p))
+    items = df.select("row_key", F.posexplode(frags).alias("at", "xml")).select("row_key", "at", xpath_fields(F.col("xml"), exprs).alias("_x"))
+    x = unpack(F.col("_x"), exprs)
+    fields = F.array(*[F.struct(F.lit(k).alias("field"), F.when(x[f"_{k}?"] == "true", x[k]).alias("value")) for k in paths])
+    return items.select("row_key", F.lit(name).alias("list"), (F.col("at") + 1).cast("int").alias("pos"), F.inline(fields))
+
+
+def identifier_history(frags: Column, carry_forward: bool = True) -> Column:
     """Every ``otherID`` under ``PRO//hCPIDObj``, in document order.
 
     Fields are the last child of their name (``EffDate/effStartDate`` and
     ``EffDate/effCancelDate`` across all ``EffDate`` children).  A field the
-    identifier lacks is carried from the previous identifier, '' before any.
+    identifier lacks is carried from the previous identifier, '' before any
+    and '' always without ``carry_forward``.
     ``array<struct<sourcename, sourceid, neweffstrtdate, neweffenddate>>``.
     """
-    paths = {
-        "sourcename": "/name",
-        "sourceid": "/value",
-        "neweffstrtdate": "/EffDate/effStartDate",
-        "neweffenddate": "/EffDate/effCancelDate",
-    }
+    paths = IDENTIFIER_FIELDS
     exprs = {}
     for k, p in paths.items():
         exprs[f"_{k}?"] = exists(relative(p))
@@ -310,7 +332,7 @@ def identifier_history(frags: Column) -> Column:
 
     def step_id(st, x):
         s = unpack(x, exprs)
-        cur = F.struct(*[F.when(s[f"_{k}?"] == "true", s[k]).otherwise(st["cur"][k]).alias(k) for k in paths])
+        cur = F.struct(*[F.when(s[f"_{k}?"] == "true", s[k]).otherwise(st["cur"][k] if carry_forward else F.lit("")).alias(k) for k in paths])
         return F.struct(cur.alias("cur"), F.concat(st["acc"], F.array(cur)).alias("acc"))
 
     init = F.struct(

@@ -10,14 +10,17 @@ job.  Query functions take ``(spark, tables_dir)`` and return a DataFrame;
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldrec.functions.text import to_line
+from goldrec.functions.text import decode_utf8, to_line
+from goldrec.functions.xml import prepared, well_formed
 from goldrec.operators import individual as ind
-from goldrec.operators.payload import quarantine, record_payloads, usable, without_deleted
+from goldrec.operators.cells import ordered_versions
+from goldrec.operators.payload import quarantine, record_payloads, usable
 from goldrec.plans.tables import PARTY, cells
 from goldrec.sinks.files import counted, read_quoted_csv, write_lines, write_parquet, write_quoted_csv
+from goldrec.sinks.work import new_path, saved
 from goldrec.sources.cells import scan_cells
 
 PAYLOAD = "rawXml"
@@ -30,6 +33,7 @@ def payloads(
     stop: str | None = None,
     before_ts: int | None = None,
     cuts: tuple[str, ...] = (),
+    without_status: str | None = None,
 ) -> DataFrame:
     """Newest payload per individual record, with status and quarantine reason.
 
@@ -37,7 +41,7 @@ def payloads(
     """
     return record_payloads(
         cells(spark, tables_dir, PARTY), PAYLOAD, start=start, stop=stop, before_ts=before_ts,
-        cuts={c: ind.CUTS[c] for c in cuts},
+        cuts={c: ind.CUTS[c] for c in cuts}, without_status=without_status,
     )
 
 
@@ -140,8 +144,7 @@ def individual_full_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def individual_active_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core fields of usable records whose newest status is not exactly 'Deleted'."""
-    df = without_deleted(records(spark, tables_dir))
-    return ind.with_fields(df, ind.CORE)
+    return core_records(spark, tables_dir, without_status="Deleted")
 
 
 def extraction_default_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,9 +192,6 @@ def changes_between(cells_df: DataFrame, t1: int, t2: int) -> DataFrame:
     side, and both are checked and read in that same row, so the plan has a
     single shuffle (on ``row_key``) and no regrouping.
     """
-    from goldrec.functions.text import decode_utf8
-    from goldrec.functions.xml import prepared, well_formed
-
     is_p = F.col("qualifier") == F.lit(PAYLOAD)
 
     def newest_before(t):
@@ -249,6 +249,72 @@ def individual_snapshot_csv(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_quoted_csv(spark, out_dir, ["row_key", *ind.CORE])
 
 
+def record_history(versions: DataFrame) -> DataFrame:
+    """Periods in which each record's core fields stayed the same.
+
+    ``versions``: ``row_key``, ``ts`` and the core fields, one row per document
+    version.  Versions are compared with the one before them across ranges of
+    (row_key, ts), so a record with very many versions is spread over tasks.
+    """
+    tagged = versions.withColumn("tag", F.to_json(F.struct(*ind.CORE)))
+    ranked = ordered_versions(tagged, ["row_key"], "ts", "tag")
+    starts = ranked.where(F.col("previous").isNull() | (F.col("previous") != F.col("tag"))).select(
+        "row_key", "ts", *ind.CORE, (-F.col("ts")).alias("back"), F.col("version").alias("nth"),
+        F.col("versions").alias("total"), F.struct("ts", F.col("version").alias("nth")).alias("start"),
+    )
+    # Backwards in time, the row before a period's start is the start of the next one.
+    ended = ordered_versions(starts, ["row_key"], "back", "start")
+    after = F.coalesce(F.col("previous.nth"), F.col("total") + 1)
+    return ended.select(
+        "row_key", F.col("ts").alias("valid_from"), F.col("previous.ts").alias("valid_to"), *ind.CORE,
+        (after - F.col("nth")).cast("long").alias("versions"),
+    )
+
+
+def individual_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core fields of every record over time, from all stored document versions."""
+    documents = scan_cells(cells(spark, tables_dir, PARTY), "ri", [PAYLOAD]).select("row_key", "ts", "value")
+    decoded = documents.dropDuplicates(["row_key", "ts"]).select("row_key", "ts", decode_utf8(F.col("value")).alias("payload"))
+    checked = decoded.withColumn("ok", well_formed(F.col("payload"))).where("ok")
+    ready = checked.select("row_key", "ts", prepared(F.col("payload"), F.col("ok")).alias("payload"))
+    return record_history(saved(ind.with_fields(ready, ind.CORE), "versions"))
+
+
+def merged_records(members: DataFrame) -> DataFrame:
+    """One record per cluster, each field from the most recently updated member that has it.
+
+    ``members``: ``cluster_id``, ``cluster_size``, ``row_key``, ``updated_ts``
+    and the core fields.  A default is no value; among members updated at the
+    same time the smallest row key decides.
+    """
+    defaults = {"entity_id": "NA", "birth_date": "2999-01-01"}
+
+    def latest(field: str) -> Column:
+        empty = defaults.get(field, "")
+        has = ~F.col(field).isin("", empty)
+        order = F.struct(-F.col("updated_ts"), F.col("row_key"))
+        return F.coalesce(F.min_by(F.when(has, F.col(field)), F.when(has, order)), F.lit(empty)).alias(field)
+
+    return members.groupBy("cluster_id").agg(
+        F.max("cluster_size").alias("cluster_size"), F.max("updated_ts").alias("updated_ts"), *map(latest, ind.CORE)
+    )
+
+
+def individual_merged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of likely duplicates, each merged into one record."""
+    documents = scan_cells(cells(spark, tables_dir, PARTY), "ri", [PAYLOAD])
+    updated = documents.groupBy("row_key").agg(F.max("ts").alias("updated_ts"))
+    members = core_records(spark, tables_dir).join(updated, "row_key").join(individual_shared_key_clusters(spark, tables_dir), "row_key")
+    return merged_records(members)
+
+
+def individual_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the snapshot sets aside, as written beside it."""
+    out = new_path(spark, "individual_snapshot")
+    run_snapshot_lines(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
 # ---------------------------------------------------------------------------
 # Jobs that write their results.
 

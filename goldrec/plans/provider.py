@@ -9,7 +9,7 @@ functions also write their outputs.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import strip_edges, to_line
@@ -18,6 +18,7 @@ from goldrec.operators import provider as prov
 from goldrec.operators.payload import quarantine, record_payloads, usable
 from goldrec.plans.tables import PROVIDER, cells, table
 from goldrec.sinks.files import counted, write_lines, write_parquet
+from goldrec.sinks.work import new_path
 
 PAYLOAD = "rawMsg"
 LINES = "provider_lines"
@@ -172,15 +173,16 @@ def provider_current_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_keys(records(spark, tables_dir, cuts=CURRENT_KEYS_CUTS).drop("status"))
 
 
-def golden_records(df: DataFrame) -> DataFrame:
+def golden_records(df: DataFrame, carry_forward: bool = True) -> DataFrame:
     """Full nested provider records: identity with NPI, one address per role
     with organisation and tax ids, and the identifier history, both lists
     last item first.  ``df`` holds usable payloads with the
-    :data:`GOLDEN_CUTS` fragments."""
+    :data:`GOLDEN_CUTS` fragments.  Without ``carry_forward``, what a role or
+    identifier lacks is '' instead of the value of an earlier one."""
     nested = df.select(
         "row_key", "payload",
-        F.reverse(prov.role_structs(F.col("cut_roles"), True)).alias("address"),
-        F.reverse(prov.identifier_history(F.col("cut_ids"))).alias("key_chain"),
+        F.reverse(prov.role_structs(F.col("cut_roles"), True, carry_forward)).alias("address"),
+        F.reverse(prov.identifier_history(F.col("cut_ids"), carry_forward)).alias("key_chain"),
     )
     ident = prov.with_fields(nested, prov.identity_exprs(npi=True))
     return ident.select("row_key", *prov.IDENTITY, "npi_id", "address", "key_chain")
@@ -191,6 +193,21 @@ def provider_golden_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return golden_records(records(spark, tables_dir, cuts=GOLDEN_CUTS).drop("status"))
 
 
+def provider_inherited_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that a role or identifier of the nested records takes from an earlier one.
+
+    :func:`golden_records` without ``carry_forward`` gives the records without them.
+    """
+    df = records(spark, tables_dir, cuts=GOLDEN_CUTS)
+    items = prov.own_values(df, "cut_roles", "address", prov.CARRIED_ROLE_FIELDS).unionByName(
+        prov.own_values(df, "cut_ids", "key_chain", prov.IDENTIFIER_FIELDS)
+    )
+    earlier = Window.partitionBy("row_key", "list", "field").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.last(F.when(F.col("value").isNotNull(), F.struct("value", "pos")), ignorenulls=True).over(earlier)
+    missing = items.withColumn("seen", seen).where(F.col("value").isNull() & F.col("seen").isNotNull())
+    return missing.select("row_key", "list", "pos", "field", "seen.value", F.col("seen.pos").alias("from_pos"))
+
+
 def shared_npi_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NPIs found with two or more distinct enterprise ids."""
     df = provider_identity(spark, tables_dir).where(F.col("npi_id") != "")
@@ -219,15 +236,22 @@ def provider_line_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_records(lines: DataFrame, column: str = "line") -> DataFrame:
     """Six typed fields per well-formed line (ill-formed lines are dropped)."""
-    flagged = line_payloads(lines, column)
+    return flagged_records(line_payloads(lines, column))
+
+
+def flagged_records(flagged: DataFrame) -> DataFrame:
+    """Six typed fields of the well-formed rows of :func:`line_payloads`."""
     good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
     fields = prov.with_fields(good, prov.file_line_exprs())
     return fields.select(*prov.IDENTITY)
 
 
 def provider_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provider line file to six typed columns per well-formed line."""
-    return file_records(table(spark, tables_dir, LINES))
+    """Provider line file to six typed columns per well-formed line: written as
+    Parquet with a quarantine of the other lines, and read back."""
+    out = new_path(spark, "provider_file_records")
+    run_file_records(spark, table(spark, tables_dir, LINES), out)
+    return spark.read.parquet(f"{out}/records")
 
 
 def file_lines(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -258,13 +282,14 @@ def run_snapshot_lines(spark: SparkSession, tables_dir: str, out_dir: str, start
     return {"scanned": scanned, "written": obs.get["rows"], "quarantined": qobs.get["rows"]}
 
 
-def run_current_keys(spark: SparkSession, tables_dir: str, out_dir: str, golden: bool = False) -> dict:
+def run_current_keys(spark: SparkSession, tables_dir: str, out_dir: str, golden: bool = False,
+                     carry_forward: bool = True) -> dict:
     """Write nested provider records (without row key) as Parquet to
     ``<out_dir>/records`` and the quarantine to ``<out_dir>/quarantine``."""
     p = payloads(spark, tables_dir, cuts=GOLDEN_CUTS if golden else CURRENT_KEYS_CUTS).persist(StorageLevel.DISK_ONLY)
     try:
         good = usable(p).drop("status")
-        recs = golden_records(good) if golden else current_keys(good)
+        recs = golden_records(good, carry_forward) if golden else current_keys(good)
         recs, obs = counted(recs.drop("row_key"), "records")
         write_parquet(recs, f"{out_dir}/records")
         bad, qobs = counted(quarantine(p), "quarantine")
@@ -291,6 +316,20 @@ def run_file_lines(spark: SparkSession, lines: DataFrame, out_dir: str, column:
     return {"written": obs.get["rows"], "quarantined": qobs.get["rows"]}
 
 
+def run_file_records(spark: SparkSession, lines: DataFrame, out_dir: str, column: str = "line") -> dict:
+    """Write the six fields of each line as typed columns to ``<out_dir>/records``
+    and ill-formed lines to ``<out_dir>/quarantine``; fails if either exists."""
+    flagged = line_payloads(lines, column).persist(StorageLevel.DISK_ONLY)
+    try:
+        records, obs = counted(flagged_records(flagged), "records")
+        write_parquet(records, f"{out_dir}/records")
+        bad, qobs = counted(flagged.where(~F.col("well_formed")).select("payload"), "quarantine")
+        write_parquet(bad, f"{out_dir}/quarantine")
+    finally:
+        flagged.unpersist()
+    return {"written": obs.get["rows"], "quarantined": qobs.get["rows"]}
+
+
 def provider_shared_id_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records grouped into components linked by a shared NPI or SSN."""
     from goldrec.operators.clusters import connected_components, with_sizes

@@ -18,7 +18,7 @@ from goldrec.functions.text import to_line
 from goldrec.functions.xml import prepared
 from goldrec.operators import provider as prov
 from goldrec.plans.provider import line_payloads
-from goldrec.sources.delimited import columns, malformed_rows, well_formed_rows
+from goldrec.sources.delimited import columns, parse_lines, well_formed_rows
 
 
 def read_line_stream(spark: SparkSession, folder: str, fmt: str = "text", column: str = "line",
@@ -44,11 +44,28 @@ def start_feed_stream(lines: DataFrame, out: str, checkpoint: str, n_fields: int
     return _trigger(writer.outputMode("append"), available_now).start()
 
 
-def start_malformed_stream(lines: DataFrame, out: str, checkpoint: str, n_fields: int = 7, sep: str = "|",
-                           available_now: bool = True) -> StreamingQuery:
-    """Append the lines that :func:`start_feed_stream` drops, with their field counts, to Parquet."""
-    writer = malformed_rows(lines, n_fields, sep).writeStream.format("parquet").option("path", out)
-    return _trigger(writer.option("checkpointLocation", checkpoint).outputMode("append"), available_now).start()
+def start_split_feed_stream(lines: DataFrame, out: str, checkpoint: str, n_fields: int = 7, sep: str = "|",
+                            available_now: bool = True) -> StreamingQuery:
+    """Like :func:`start_feed_stream`, but keep the dropped lines too.
+
+    Each micro-batch writes its rows to ``<out>/rows`` and its malformed lines,
+    with their field counts, to ``<out>/malformed``, in folders named by batch
+    id that a replay overwrites.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch, n_fields, sep).persist(StorageLevel.DISK_ONLY)
+        fits = F.col("fields") == n_fields
+        parsed.where(fits).select(*columns(n_fields)).write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        parsed.where(~fits).select("line", "fields").write.mode("overwrite").parquet(f"{out}/malformed/batch_id={batch_id}")
+        parsed.unpersist()
+
+    return _trigger(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now).start()
+
+
+def read_malformed(spark: SparkSession, out: str) -> DataFrame:
+    """Malformed lines kept by :func:`start_split_feed_stream`."""
+    return spark.read.parquet(f"{out}/malformed").select("line", "fields")
 
 
 def read_feed(spark: SparkSession, out: str, n_fields: int = 7) -> DataFrame:

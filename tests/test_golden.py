@@ -5,7 +5,7 @@ All values below are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from goldrec.functions.xml import cut, prepared, prepared_fragments
+from goldrec.functions.xml import prepared, prepared_fragments, scanned
 from goldrec.functions.xmlscan import cut_elements, is_well_formed
 from goldrec.operators import individual as ind
 from goldrec.operators import provider as prov
@@ -89,7 +89,7 @@ def docs(spark, *texts, cuts=None):
     raw = spark.createDataFrame([(f"k{i}", t) for i, t in enumerate(texts, 1)], "row_key string, payload string")
     ok = F.lit(True)
     extra = [
-        prepared_fragments(cut(F.col("payload"), path, group), ok, group is not None).alias(f"cut_{name}")
+        prepared_fragments(scanned(F.col("payload"), {"x": (path, group)})["x"], ok, group is not None).alias(f"cut_{name}")
         for name, (path, group) in (cuts or {}).items()
     ]
     return raw.select("row_key", prepared(F.col("payload"), ok).alias("payload"), *extra)
@@ -295,6 +295,43 @@ def test_components_with_a_hot_group(spark):
     assert all(got[f"solo{i}"] == (f"solo{i}", 1) for i in range(10))
 
 
+def test_components_of_long_chains(spark):
+    from goldrec.operators.clusters import components
+
+    # Ids that fall away from the smallest one, and a long line of shuffled ones.
+    order = [(i * 7919) % 601 + 1000 for i in range(600)]
+    pairs = [(500 - i, 499 - i) for i in range(499)] + list(zip(order, order[1:]))
+    got = {r.node: r.cluster_id for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert got == {i: 1 for i in range(1, 501)} | {i: min(order) for i in order}
+
+
+def test_byte_order_marks_and_entities(spark):
+    """Made-up provider with a mark in front and an entity declared in the document."""
+    doc = (
+        '\ufeff<!DOCTYPE ProvMasterMsg [<!ENTITY co "A &#38;#38; B">]><ProvMasterMsg><body><provider><professional>'
+        "<name><firstName>&co;</firstName></name><hCPIDObj><otherID><name>&co;</name><value>1</value></otherID></hCPIDObj>"
+        "<hCPRole><serviceProviderPracticeLocation><city>&co;</city></serviceProviderPracticeLocation></hCPRole>"
+        "</professional></provider></body></ProvMasterMsg>"
+    )
+    cells = spark.createDataFrame([("k", "ri", "rawMsg", 1, doc.encode())], CELL_DDL)
+    good = usable(record_payloads(cells, "rawMsg", cuts={c: prov.CUTS[c] for c in pplan.GOLDEN_CUTS})).drop("status")
+    row = pplan.golden_records(good).first()
+    assert (row.first_name, row.key_chain[0].sourcename, row.address[0].city) == ("A & B",) * 3
+    lines = spark.createDataFrame([(doc,)], "line string")
+    assert [r.line for r in pplan.file_lines(lines).collect()] == ["NA|A & B||||"]
+
+
+def test_record_with_thousands_of_identifiers(spark):
+    """Made-up provider: every third identifier lacks its name."""
+    n = 6000
+    ids = "".join(f"<otherID>{'' if i % 3 == 1 else f'<name>S{i}</name>'}<value>{i}</value></otherID>" for i in range(n))
+    doc = f"<ProvMasterMsg><body><provider><professional><hCPIDObj>{ids}</hCPIDObj></professional></provider></body></ProvMasterMsg>"
+    cells = spark.createDataFrame([("k", "ri", "rawMsg", 1, doc.encode())], CELL_DDL)
+    good = usable(record_payloads(cells, "rawMsg", cuts={"ids": prov.CUTS["ids"]}))
+    items = good.select(prov.identifier_history(F.col("cut_ids")).alias("h")).first().h
+    assert [(i.sourcename, i.sourceid) for i in items] == [(f"S{i - (i % 3 == 1)}", str(i)) for i in range(n)]
+
+
 def test_ranking_offsets_across_slices(spark):
     from goldrec.operators.cells import ordered_versions
 

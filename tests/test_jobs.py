@@ -99,7 +99,12 @@ def test_delimited_file_job(spark, small_dir, scratch):
 
 def test_compaction_keeps_newest(spark, odd_dir, scratch):
     party = spark.read.parquet(f"{odd_dir}/party_cells.parquet")
-    cells.run_compaction(spark, party, f"{scratch}/compact")
+    # So small a table would otherwise end up in one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cells.run_compaction(spark, party, f"{scratch}/compact")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     compacted = spark.read.parquet(f"{scratch}/compact")
     from goldrec.operators.cells import latest_cells
     before = latest_cells(party, ["status", "rawXml"])
@@ -112,7 +117,55 @@ def test_compaction_keeps_newest(spark, odd_dir, scratch):
     for f in files:
         keys = pq.read_table(f"{scratch}/compact/{f}", columns=["row_key"]).column("row_key").to_pylist()
         assert keys == sorted(keys, key=lambda k: k.encode())
-        spans.append((min(keys, key=str.encode), max(keys, key=str.encode)))
+        if keys:
+            spans.append((keys[0].encode(), keys[-1].encode()))
+    # Files follow each other, so a key range touches few of them.
+    spans.sort()
+    assert len(spans) > 3 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_ranking_for_compaction_moves_no_values(spark, small_dir):
+    from goldrec.operators.cells import compact
+
+    plan = compact(spark.read.parquet(f"{small_dir}/party_cells.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    ranking = plan[plan.index("Aggregate", plan.index("Join")) :]
+    assert "value#" not in ranking
+
+
+def test_increments_end_between_keys(spark, scratch):
+    # Made-up keys: two dense clusters far apart, and negative ones.
+    keys = [*range(-5, 40), *range(10**12, 10**12 + 300), 10**17]
+    src = spark.createDataFrame([(k,) for k in keys], "opportunity_id long")
+    sizes = []
+    while n := opportunity.run_increment(spark, src, f"{scratch}/copy", max_rows=50):
+        sizes.append(n)
+    assert sum(sizes) == len(keys) and max(sizes) <= 50 and len(sizes) <= 2 * len(keys) / 50 + 1
+    assert sorted(r[0] for r in opportunity.read_copy(spark, f"{scratch}/copy").collect()) == keys
+    with open(next(f"{scratch}/copy/state/marks/{f}" for f in os.listdir(f"{scratch}/copy/state/marks") if f.startswith("part")), "w") as f:
+        f.write("not a mark")
+    with pytest.raises(Exception):
+        opportunity.run_increment(spark, src, f"{scratch}/copy")
+
+
+def test_full_and_provider_line_jobs(spark, small_dir, scratch):
+    individual.run_snapshot_lines(spark, small_dir, f"{scratch}/full", full=True)
+    want = sorted(r.line for r in individual.individual_full_lines(spark, small_dir).collect())
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/full/lines").collect()) == want
+    counts = provider.run_snapshot_lines(spark, small_dir, f"{scratch}/provider")
+    want = sorted(r.line for r in provider.provider_snapshot_lines(spark, small_dir).collect())
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/provider/lines").collect()) == want
+    assert counts["scanned"] == counts["written"] + counts["quarantined"]
+
+
+def test_file_records_job(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/provider_lines.parquet")
+    counts = provider.run_file_records(spark, lines, f"{scratch}/out")
+    joined = sorted("|".join(r) for r in spark.read.parquet(f"{scratch}/out/records").collect())
+    assert joined == sorted(r.line for r in provider.provider_file_lines(spark, small_dir).collect())
+    flagged = provider.provider_line_payloads(spark, small_dir)
+    assert counts == {"written": flagged.where("well_formed").count(), "quarantined": flagged.where("NOT well_formed").count()}
+    with pytest.raises(Exception):
+        provider.run_file_records(spark, lines, f"{scratch}/out")
 
 
 def test_payload_validity_reasons(spark, odd_dir):

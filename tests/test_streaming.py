@@ -1,5 +1,7 @@
 """Streaming jobs over made-up cell and line files landing in a folder."""
 
+import pytest
+
 from goldrec.operators import individual as ind
 from goldrec.streaming import files, snapshot
 
@@ -64,3 +66,45 @@ def test_provider_lines_stream_quarantines_bad_lines(spark, scratch):
         q.awaitTermination()
     assert sorted(r.line for r in files.read_provider_lines(spark, out).collect()) == ["7|Al||||"] * 2
     assert [r.payload for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["<ProvMasterMsg><body>"]
+
+
+def test_replay_after_a_recorded_base(spark, scratch, monkeypatch):
+    """The job stops after a base is recorded and before its batch is committed."""
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    fields = list(ind.CORE)
+
+    def run():
+        stream = snapshot.read_cell_stream(spark, landing, files_per_batch=1)
+        q = snapshot.start_snapshot_stream(stream, "rawXml", lambda g: ind.with_fields(g, ind.CORE), fields, out, ckpt, compact_every=1)
+        q.awaitTermination()
+
+    def land(*rows):
+        spark.createDataFrame(rows, CELL_DDL).coalesce(1).write.mode("append").parquet(landing)
+
+    land(("a", "ri", "rawXml", 1, "\ufeff".encode() + doc("A", "Ann")), ("b", "ri", "rawXml", 1, doc("B", "Bo")))
+    run()
+    land(("a", "ri", "rawXml", 2, doc("A", "Anna")))
+    fold = snapshot.compact_log
+
+    def stop(*args):
+        fold(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(snapshot, "compact_log", stop)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(snapshot, "compact_log", fold)
+    run()
+    land(("c", "ri", "rawXml", 1, doc("C", "Cy")))
+    run()
+    got = {r.row_key: r.first_name for r in snapshot.read_snapshot(spark, out, fields).collect()}
+    assert got == {"a": "Anna", "b": "Bo", "c": "Cy"}
+
+
+def test_split_feed_stream_keeps_every_line(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for wave in (["1|a|b", "2|a", "2|a"], ["", "3|\"x|y\"|z|4\r", "5|c|d"]):  # made-up lines
+        spark.createDataFrame([(x,) for x in wave], "line string").coalesce(1).write.mode("append").parquet(landing)
+        files.start_split_feed_stream(files.read_line_stream(spark, landing, fmt="parquet"), out, ckpt, n_fields=3).awaitTermination()
+    assert sorted(tuple(r) for r in files.read_malformed(spark, out).collect()) == [("2|a", 2), ("2|a", 2), ('3|"x|y"|z|4', 4)]
+    assert sorted(r._c0 for r in spark.read.parquet(f"{out}/rows").collect()) == ["1", "5"]
