@@ -28,8 +28,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 WINDOW, PHRASE = 35, 5
 # Bytes of text in a shard, on average.
@@ -107,6 +109,13 @@ def windows_near(automaton: ahocorasick.Automaton, words: list[bytes]) -> np.nda
     return run_hashes(word_hashes(words), WINDOW)[near]
 
 
+@F.arrow_udf(BinaryType())
+def packed_words(texts: pa.Array) -> pa.Array:
+    """The words of UTF-8 texts with single spaces between them, compressed for the way to their shard."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(b" ".join((t.as_py() or b"").split())) for t in texts], pa.binary())
+
+
 def _by_shard(handle: Callable[[int, list, Iterator], Iterator[pa.RecordBatch]]):
     """Rows come sorted by shard, first those with a ``given`` value, then documents.
 
@@ -120,7 +129,7 @@ def _by_shard(handle: Callable[[int, list, Iterator], Iterator[pa.RecordBatch]])
                 yield row
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = rows(batches)
+        source, unpack = rows(batches), zstandard.ZstdDecompressor().decompress
         row = next(source, None)
         while row:
             shard, given = row[0], []
@@ -131,7 +140,7 @@ def _by_shard(handle: Callable[[int, list, Iterator], Iterator[pa.RecordBatch]])
             def documents() -> Iterator[tuple]:
                 nonlocal row
                 while row and row[0] == shard:
-                    yield row[2], (row[3] or b"").split()
+                    yield row[2], unpack(row[3]).split()
                     row = next(source, None)
 
             yield from handle(shard, given, documents())
@@ -149,6 +158,16 @@ def _candidates(shard: int, phrases: list[bytes], documents: Iterator) -> Iterat
     )
 
 
+def _pack_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Window hashes of the same shard, put together in one value per batch."""
+    for batch in batches:
+        shard, window = (c.to_numpy() for c in batch.columns)
+        order = np.argsort(shard, kind="stable")
+        shards, first = np.unique(shard[order], return_index=True)
+        parts = [p.tobytes() for p in np.split(window[order], first[1:])] if len(shards) else []
+        yield pa.record_batch([pa.array(shards, pa.int32()), pa.array(parts, pa.binary())], names=["shard", "given"])
+
+
 def repeated_words(words: list[bytes], repeated: np.ndarray) -> np.ndarray:
     """Which words lie in a window whose hash is in the sorted array ``repeated``."""
     hashes = run_hashes(word_hashes(words), WINDOW) if len(repeated) else np.zeros(0, np.uint64)
@@ -158,7 +177,7 @@ def repeated_words(words: list[bytes], repeated: np.ndarray) -> np.ndarray:
 
 def _remove(kind: pa.DataType):
     def handle(shard: int, given: list[bytes], documents: Iterator) -> Iterator[pa.RecordBatch]:
-        repeated = np.sort(np.frombuffer(b"".join(given), ">u8").astype(np.uint64))
+        repeated = np.unique(np.frombuffer(b"".join(given), np.uint64))
         out, size = [], 0
         schema = pa.schema([("doc_id", kind), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.binary())])
         for doc_id, words in documents:
@@ -188,11 +207,12 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shards = total // SHARD_BYTES + 1
     shard = F.pmod(F.xxhash64(F.col(id_col), F.octet_length(text)), F.lit(shards)).cast("int").alias("shard")
     rows = docs.select(shard, F.lit(None).cast("binary").alias("given"), F.col(id_col).alias("doc_id"), text.alias("text"))
+    packed = rows.withColumn("text", packed_words("text"))
 
     def meet(given: DataFrame) -> DataFrame:
         """Shards with what they are given first."""
         given = given.select("shard", "given", F.lit(None).cast(kind).alias("doc_id"), F.lit(None).cast("binary").alias("text"))
-        return given.unionByName(rows).repartition("shard").sortWithinPartitions("shard", F.col("given").isNull())
+        return given.unionByName(packed).repartition("shard").sortWithinPartitions("shard", F.col("given").isNull())
 
     phrases = rows.select("shard", "text").mapInArrow(_phrases, "shard int, phrase binary, n long")
     held = phrases.groupBy("phrase").agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards")).where("n > 1")
@@ -201,7 +221,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     # At most one row per shard and window.
     times = F.sum("n").over(Window.partitionBy("window"))
-    repeated = near.withColumn("times", times).where("times > 1").select("shard", F.unhex(F.lpad(F.hex("window"), 16, "0")).alias("given"))
+    repeated = near.withColumn("times", times).where("times > 1").select("shard", "window").mapInArrow(_pack_windows, "shard int, given binary")
     arrow = pa.int64() if kind.typeName() == "long" else pa.int32() if kind.typeName() == "integer" else pa.string()
     return meet(repeated).mapInArrow(_by_shard(_remove(arrow)), f"doc_id {kind.simpleString()}, n_words long, n_removed long, kept_text binary").withColumn(
         "kept_text", F.col("kept_text").cast("string")
