@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from goldrec.operators import individual as ind
 from goldrec.operators import provider as prov
+from goldrec.operators.cells import drop_deleted
+from goldrec.operators.nearest import nearest, on_sphere
 from goldrec.plans import individual, provider
 from goldrec.plans.tables import PARTY, PROVIDER
 from goldrec.sinks.work import saved
@@ -75,3 +77,26 @@ def provider_individual_links(spark: SparkSession, tables_dir: str) -> DataFrame
     doctors = provider.provider_identity(spark, tables_dir)
     doctors = doctors.select("row_key", ssn_digits(F.col("ssn")).alias("digits"), calendar_date(F.col("birth_date")).alias("born"))
     return link_by_ssn(doctors, people)
+
+
+def coordinate(text: Column, most: int) -> Column:
+    """Degrees of a plain decimal number from -``most`` to ``most``, outer spaces ignored; else NULL."""
+    degrees = F.when(F.trim(text).rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.trim(text).try_cast("double"))
+    return F.when(degrees.between(-most, most), degrees)
+
+
+def with_point(rows: DataFrame) -> DataFrame:
+    """``row_key`` and ``point`` of the rows whose ``latitude`` and ``longitude`` are usable."""
+    places = rows.select("row_key", coordinate(F.col("latitude"), 90).alias("lat"), coordinate(F.col("longitude"), 180).alias("lon"))
+    return places.where("lat IS NOT NULL AND lon IS NOT NULL").select("row_key", on_sphere(F.col("lat"), F.col("lon")).alias("point"))
+
+
+def individual_nearest_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance from each individual's mailing address to the nearest practice location, deleted records left out."""
+    people = individual.records(spark, tables_dir, without_status="Deleted").select("row_key", "payload")
+    people = saved(with_point(ind.with_fields(people, ["latitude", "longitude"])), "addresses")
+    doctors = drop_deleted(provider.records(spark, tables_dir, cuts=("roles",)))
+    roles = doctors.select("row_key", F.explode(prov.role_structs(F.col("cut_roles"), False)).alias("role"))
+    places = with_point(roles.select("row_key", "role.latitude", "role.longitude"))
+    found = nearest(people, places.withColumnRenamed("row_key", "target"))
+    return people.join(found, "point", "left").select("row_key", "distance_km", F.col("target").alias("provider_row_key"))
