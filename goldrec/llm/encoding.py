@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import count
 
 import numpy as np
@@ -22,7 +23,9 @@ from goldrec.llm.pieces import Pieces, read_pieces
 
 MODEL = "piece_bpe_32k.model"
 # Characters indexed together, unless one word is longer.
-INDEXED = 500_000
+INDEXED = 100_000
+# Characters of text whose distinct words are encoded together: bounds the memory of a task.
+TOGETHER = 12_000_000
 # Character codes packed into one number, of BITS each.
 PACKED, BITS = 4, 16
 
@@ -60,28 +63,35 @@ class Matcher:
         head = sum(code[i : len(code) - PACKED + i] << np.uint64(BITS * (PACKED - 1 - i)) for i in range(PACKED))
         order = self._suffixes(head, n)
 
-        def bound(keys: np.ndarray, above: bool) -> np.ndarray:
-            lo, hi = np.zeros(len(keys), np.int64), np.full(len(keys), n)
-            while (open_ := lo < hi).any():
-                mid = (lo + hi) >> 1
-                at = order[np.minimum(mid, n - 1)]
-                less, same = np.zeros(len(keys), bool), np.ones(len(keys), bool)
-                for c in range(self.width):
-                    have = head[at + c * PACKED]
-                    less |= same & (have < keys[:, c])
-                    same &= have == keys[:, c]
-                right = open_ & (less | same if above else less)
-                lo, hi = np.where(right, mid + 1, lo), np.where(open_ & ~right, mid, hi)
-            return lo
-
-        first = bound(self.low, False)
-        count = bound(self.high, True) - first
+        heads = head[order]
+        first = np.searchsorted(heads, self.low[:, 0], "left")
+        after = np.searchsorted(heads, self.high[:, 0], "right")
+        long = np.flatnonzero((self.sizes > PACKED) & (first < after))
+        first[long], after[long] = (
+            self._bound(head, order, keys[long], first[long], after[long], above)
+            for keys, above in ((self.low, False), (self.high, True))
+        )
+        count = after - first
         total = int(count.sum())
         at = np.arange(total) - np.repeat(np.cumsum(count) - count - first, count)
         size = np.repeat(self.sizes, count)
         found = (order[at] + size) << 6 | (63 - size)
         return np.sort(found << 20 | np.repeat(self.ids, count))
 
+    def _bound(self, head: np.ndarray, order: np.ndarray, keys: np.ndarray, lo: np.ndarray, hi: np.ndarray, above: bool) -> np.ndarray:
+        """Where each key belongs among suffixes that share its first column: before equals, or ``above`` them."""
+        while (open_ := lo < hi).any():
+            mid = (lo + hi) >> 1
+            at = order[np.minimum(mid, len(order) - 1)]
+            less, same = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+            for c in range(1, self.width):
+                have = head[at + c * PACKED]
+                less |= same & (have < keys[:, c])
+                same &= have == keys[:, c]
+            right = open_ & (less | same if above else less)
+            lo, hi = np.where(right, mid + 1, lo), np.where(open_ & ~right, mid, hi)
+        return lo
+
     def _suffixes(self, head: np.ndarray, n: int) -> np.ndarray:
         """Suffix array to the depth of the longest piece, by doubling the compared length."""
         order = np.argsort(head[:n])
@@ -100,29 +110,34 @@ def relax(pieces: Pieces, n: int, edges: np.ndarray) -> tuple[list[int], list[in
     """For each position the last piece of the encoding up to it (-1: an unknown character) and where that starts.
 
     ``n`` is the length of the text.  An unknown character joins no piece, so
-    whatever follows it is encoded as at the start.
+    whatever follows it is encoded as at the start.  Exactly one of the edges
+    that end at a position is the last piece there, so the shortest needs no
+    test once the longer ones have failed.
     """
     last, back = [-1] * (n + 1), list(range(-1, n))
     known, size = pieces.known, len(pieces.texts)
     ends = edges >> 26
-    first = np.searchsorted(ends, np.arange(n + 2)).tolist()
+    upto = np.searchsorted(ends, np.arange(1, n + 1), "right").tolist()
     starts = (ends - 63 + (edges >> 20 & 63)).tolist()
     ids = (edges & 0xFFFFF).tolist()
-    for end in range(1, n + 1):
-        for i in range(first[end], first[end + 1]):
-            before, piece = last[starts[i]], ids[i]
-            fits = known.get((before + 1) * size + piece)
-            if fits or fits is None and pieces.follows(before, piece):
-                last[end], back[end] = piece, starts[i]
-                break
+    i = 0
+    for end, after in enumerate(upto, 1):
+        if i < after:
+            shortest = after - 1
+            while i < shortest:
+                before = last[starts[i]]
+                fits = known.get((before + 1) * size + ids[i])
+                if fits or fits is None and pieces.follows(before, ids[i]):
+                    break
+                i += 1
+            last[end], back[end] = ids[i], starts[i]
+            i = after
     return last, back
 
 
 def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in a row, and the number of ids of each word."""
-    flat: list[int] = []
-    counts: list[int] = []
-    at = 0
+    parts, counts, at = [np.zeros(0, np.int32)], [], 0
     while at < len(words):
         size, upto = 0, at
         while upto < len(words) and (upto == at or size + len(words[upto]) <= INDEXED):
@@ -132,7 +147,7 @@ def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np
         text = "\0".join(words[at:upto])
         edges = matcher.edges(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32))
         last, back = relax(pieces, len(text), edges)
-        start = 0
+        flat, start = [], 0
         for word in words[at:upto]:
             ids, i = [], start + len(word)
             while i > start:
@@ -145,39 +160,58 @@ def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np
             flat += ids
             counts.append(len(ids))
             start += len(word) + 1
+        parts.append(np.array(flat, np.int32))
         at = upto
-    return np.array(flat, np.int32), np.array(counts, np.int64)
+    return np.concatenate(parts), np.array(counts, np.int64)
 
 
-def encode_batch(pieces: Pieces, matcher: Matcher, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and where each text's ids start, with the end added."""
+def _encode_together(pieces: Pieces, matcher: Matcher, texts: list[str]) -> list[np.ndarray]:
+    """Ids of each text; a word that several of them hold is encoded once."""
     numbers: dict[str, int] = defaultdict(count().__next__)
-    used = [np.fromiter(map(numbers.__getitem__, pieces.words(t or "")), np.int32) for t in texts]
-    if not numbers:
-        return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+    used = [np.fromiter(map(numbers.__getitem__, pieces.words(t)), np.int32) for t in texts]
     flat, counts = encode_words(pieces, matcher, list(numbers))
     first = np.cumsum(counts) - counts
-    parts = []
+    out = []
     for words in used:
         n = counts[words]
-        parts.append(flat[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[words], n)])
-    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        out.append(flat[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[words], n)])
+    return out
+
+
+def encode_batch(pieces: Pieces, matcher: Matcher, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and where each text's ids start, with the end added."""
+    parts, held, size = [np.zeros(0, np.int32)], [], 0
+    for text in texts:
+        held.append(text or "")
+        size += len(held[-1])
+        if size > TOGETHER:
+            parts += _encode_together(pieces, matcher, held)
+            held, size = [], 0
+    parts += _encode_together(pieces, matcher, held)
+    return np.concatenate(parts), np.cumsum([len(p) for p in parts])
 
 
 _MATCHERS: dict[int, Matcher] = {}
 
 
 def encoded(spark: SparkSession, text: Column, pieces: Pieces) -> Column:
-    """Column of piece ids (array<int>) of a text column; null and empty texts have none."""
+    """Column of ``piece_ids`` and ``restored`` for a text column: the ids, and whether decoding them gives the text back.
+
+    Null and empty texts have no pieces.
+    """
     shared = spark.sparkContext.broadcast(pieces)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
     def of(texts: pa.Array) -> pa.Array:
         own = shared.value
         matcher = _MATCHERS.get(id(own)) or _MATCHERS.setdefault(id(own), Matcher(own))
-        flat, offsets = encode_batch(own, matcher, texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+        flat, offsets = encode_batch(own, matcher, (t.as_py() for t in texts))
+        spans = zip(texts, offsets, offsets[1:])
+        restored = pa.array(((t.as_py() or "") == own.decode(flat[a:b].tolist()) for t, a, b in spans), pa.bool_())
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+        return pa.StructArray.from_arrays([ids, restored], ["piece_ids", "restored"])
 
+    # One evaluation per row, however many of its fields are used.
     return of.asNondeterministic()(text)
 
 
@@ -190,8 +224,9 @@ def decoded(spark: SparkSession, ids: Column, pieces: Pieces) -> Column:
 
     @F.arrow_udf("string")
     def of(lists: pa.Array) -> pa.Array:
-        own = shared.value
-        return pa.array((None if not x.is_valid else own.decode(x.values.to_pylist()) for x in lists), pa.string())
+        own, flat = shared.value, lists.values.to_numpy(zero_copy_only=False)
+        spans = zip(lists.offsets.to_pylist(), lists.offsets[1:].to_pylist(), lists.is_valid().to_pylist())
+        return pa.array((own.decode(flat[a:b].tolist()) if valid else None for a, b, valid in spans), pa.string())
 
     return of(ids)
 
@@ -201,10 +236,8 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     A null text is encoded like an empty one, as no pieces.
     """
-    pieces, spark = read_pieces(model_file), docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), encoded(spark, text, pieces).alias("piece_ids"))
-    return rows.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (decoded(spark, F.col("piece_ids"), pieces) == F.col("text")).alias("restored"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), encoded(docs.sparkSession, F.col(text_col), read_pieces(model_file)).alias("e"))
+    return rows.select("doc_id", F.size("e.piece_ids").alias("n_pieces"), "e.piece_ids", "e.restored")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

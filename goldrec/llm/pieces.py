@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 # Remembered decisions about pairs of pieces; older ones are dropped beyond it.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 @dataclass
