@@ -25,7 +25,7 @@ MODEL = "piece_bpe_32k.model"
 # Characters indexed together, unless one word is longer.
 INDEXED = 100_000
 # Characters of text whose distinct words are encoded together: bounds the memory of a task.
-TOGETHER = 12_000_000
+TOGETHER = 40_000_000
 # Character codes packed into one number, of BITS each.
 PACKED, BITS = 4, 16
 
