@@ -27,8 +27,9 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-# The model is fitted on about this many labelled URLs at most, chosen by a hash.
+# The trees are fitted on about this many labelled URLs at most, chosen by a hash.
 TRAINING_ROWS = 20_000
+FOLDS = 10
 # Parts of host names that mark a site as spam, gambling, adult or advertising.
 SEED_TERMS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra", "xxx")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -65,6 +66,11 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda acc, p: acc - p * F.log2(p))
 
 
+def _suffix(host: Column) -> Column:
+    """The last three parts of a host."""
+    return F.substring_index(host, ".", -3)
+
+
 def lexical(urls: DataFrame) -> DataFrame:
     """Add the features that need no labels, and ``suffix`` (the last three parts of the host), to ``url``, ``host`` and ``path``."""
     url = F.coalesce("url", F.lit(""))
@@ -82,42 +88,57 @@ def lexical(urls: DataFrame) -> DataFrame:
         "query_length": number(F.length(query)),
         "hyphens": number(F.regexp_count("host", F.lit("-"))),
         "secure": number(url.startswith("https:").cast("int")),
-        "suffix": F.substring_index("host", ".", -3),
+        "suffix": _suffix(F.col("host")),
     })
 
 
+def _rates(urls: DataFrame, overall: float) -> DataFrame:
+    """Add ``suffix_blocked`` and ``suffix_seen`` from ``blocked`` and ``seen``, null where a suffix has no labelled URL."""
+    seen = F.coalesce("seen", F.lit(0.0))
+    # The overall rate weighs as much as one URL, so a single URL says little.
+    return urls.withColumns({"suffix_blocked": (F.coalesce("blocked", F.lit(0.0)) + overall) / (seen + 1), "suffix_seen": seen})
+
+
+def _assembled(urls: DataFrame) -> DataFrame:
+    """Add ``features``."""
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(urls)
+
+
 class UrlModel:
-    """Fitted trees with the table of suffix statistics that they were trained with."""
+    """Fitted trees with the labelled URLs of each suffix: ``blocked`` and ``seen``."""
 
-    def __init__(self, trees: GBTClassificationModel | None, suffixes: DataFrame, overall: float):
+    def __init__(self, trees: GBTClassificationModel, suffixes: DataFrame, overall: float):
         self.trees, self.suffixes, self.overall = trees, suffixes, overall
 
-    def features(self, urls: DataFrame) -> DataFrame:
-        """Add ``features`` to :func:`lexical` rows."""
-        # At most one row per training row, so the table is safe to broadcast.
-        known = urls.join(F.broadcast(self.suffixes), "suffix", "left").fillna(self.overall, ["suffix_blocked"]).fillna(0.0, ["suffix_seen"])
-        return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
-
     def score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_probability`` to :func:`lexical` rows."""
-        scored = self.trees.transform(self.features(urls))
+        known = _rates(urls.join(self.suffixes, "suffix", "left"), self.overall)
+        scored = self.trees.transform(_assembled(known))
         return scored.withColumn("block_probability", vector_to_array("probability")[1])
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 10, depth: int = 4) -> UrlModel:
-    """Fit on ``url``, ``host``, ``path`` and ``label`` (1.0: block), a hash sample of about ``rows`` at most."""
-    total = labelled.count()
-    share = min(1.0, rows / max(total, 1))
+    """Fit on ``url``, ``host``, ``path`` and ``label`` (1.0: block).
+
+    All rows count towards the suffixes; the trees are fitted on a hash sample
+    of about ``rows`` at most.  A URL that is fitted has the rate of its suffix
+    without its own label: URLs are dealt into folds, and its fold is left out.
+    """
+    fold = F.pmod(F.xxhash64(F.lit("fold"), "url"), F.lit(FOLDS)).alias("fold")
+    count = F.count(F.lit(1)).cast("double")
+    folds = saved(labelled.groupBy(_suffix(F.col("host")).alias("suffix"), fold).agg(F.sum("label").alias("blocked"), count.alias("seen")), "folds")
+    suffixes = saved(folds.groupBy("suffix").agg(F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")), "suffixes")
+    blocked, total = suffixes.agg(F.coalesce(F.sum("blocked"), F.lit(0.0)), F.coalesce(F.sum("seen"), F.lit(0.0))).first()
+    overall = blocked / max(total, 1.0)
+    share = min(1.0, rows / max(total, 1.0))
     picked = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = saved(lexical(picked), "urls")
-    overall = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-    # The overall rate weighs as much as one URL, so a single URL says little.
-    seen = F.count(F.lit(1)).cast("double")
-    suffixes = saved(
-        sample.groupBy("suffix").agg(((F.sum("label") + overall) / (seen + 1)).alias("suffix_blocked"), seen.alias("suffix_seen")), "suffixes"
-    )
-    model = UrlModel(None, suffixes, overall)
-    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, seed=42).fit(model.features(sample).select("features", "label"))
+    sample = saved(lexical(picked).withColumn("fold", fold), "urls")
+    own = folds.select("suffix", "fold", F.col("blocked").alias("own_blocked"), F.col("seen").alias("own_seen"))
+    others = sample.join(suffixes, "suffix").join(own, ["suffix", "fold"]).withColumns({
+        "blocked": F.col("blocked") - F.col("own_blocked"), "seen": F.col("seen") - F.col("own_seen"),
+    })
+    known = _assembled(_rates(others, overall))
+    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, seed=42).fit(known.select("features", "label"))
     return UrlModel(fitted, suffixes, overall)
 
 

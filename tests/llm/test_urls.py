@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from goldrec.llm.urls import RULES, host, judge_urls, labelled_by_terms, path
+from goldrec.llm.urls import RULES, host, judge_urls, labelled_by_terms, lexical, path, train
 
 URLS = {
     "https://WWW.Example.com/en/a?x=/b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -37,6 +37,18 @@ def test_held_out_accuracy(spark):
     assert len(rows) == 1000 and right >= 980
 
 
+def test_labels_outside_the_sample_count(spark):
+    """Two pages a site, all URLs of one shape: only the labels of a site tell it from others."""
+    n = F.col("id")
+    site = F.substring(F.sha2(F.floor(n / 2).cast("string"), 256), 1, 12)
+    urls = spark.range(4000).select(
+        F.concat(F.lit("https://"), site, F.lit(".example.org/"), F.substring(F.sha2(n.cast("string"), 256), 1, 8)).alias("url"),
+        (F.floor(n / 2) % 2).cast("double").alias("label"),
+    ).withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
+    scored = train(urls, rows=400).score(lexical(urls))
+    assert scored.where((F.col("block_probability") > 0.5) == (F.col("label") == 1)).count() >= 3900
+
+
 def test_no_rows(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(pages, RULES, labelled_by_terms(pages)).count() == 0
