@@ -28,25 +28,40 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return rows.select(*columns, text.alias("text"), F.length(text).cast("long").alias("n_chars")).select(docs.columns)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, saved with ``row``: a number of its own, as ids may be null or repeated."""
+    return saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents of :func:`_numbered` rows whose number is not in ``dropped``."""
+    return rows.join(dropped.select("doc_id.row"), "row", "left_anti").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    rows = _numbered(docs)
+    # The largest id stays, and null is the smallest.
+    keyed = rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text")
+    return _without(rows, exact_duplicates(keyed).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    rows = _numbered(docs)
+    # The smallest id stays, so documents without one come last.
+    keyed = rows.select(F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", "row").alias("doc_id"), "doc.text")
+    return _without(rows, near_duplicates(keyed).where("doc_id.row <> component_id.row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source has its target share of words."""
-    copies = mix(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    rows = _numbered(docs)
+    # Drawn by id and text: reruns number rows differently, and one id may stand for many texts.
+    drawn = F.concat_ws(" ", F.col("doc.doc_id").cast("string"), F.xxhash64("doc.text").cast("string"))
+    decided = mix(rows.select("row", "doc.text", "doc.source", drawn.alias("drawn")), "row", draw_col="drawn")
+    copies = decided.where("copies > 0").select(F.col("doc_id").alias("row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(copies, "row").select("doc.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

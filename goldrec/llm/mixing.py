@@ -72,20 +72,22 @@ def source_targets(
 
 def mix(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 42,
-    weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST,
+    weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, draw_col: str | None = None,
 ) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` of each row.
 
     ``copies`` is how often the mix repeats the document, ``taken`` the words
     that makes.  Documents without words have size 0, and a source without words
-    has target 0 and leaves the mix.  Rows with equal ids are decided alike.
+    has target 0 and leaves the mix.  Rows with equal ids are decided alike, or
+    those with equal ``draw_col`` if that is given.
     """
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                        *([F.col(draw_col).alias("drawn")] if draw_col else []))
     sized = saved(sized, "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     # 53 bits of the hash, as a fraction from 0 to below 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")), 11) * F.lit(2.0**-53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("drawn" if draw_col else "doc_id").cast("string")), 11) * F.lit(2.0**-53)
     copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
     # A hot source is split: rows meet the targets in a join without grouping.
     t = targets.select(F.col("source").alias("s"), "source_size", "target")
