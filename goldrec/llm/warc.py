@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldrec.sinks.work import new_path, saved
+from goldrec.sinks.work import discard, new_path, saved
 
 # Payloads below this many bytes are always stored.
 REVISIT_BYTES = 100
@@ -48,20 +48,27 @@ def _named(name: str, value: Column) -> Column:
 
 
 def captures(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """Rows to write: text payload, its digest, and the capture that already holds it, if any."""
+    """Rows to write, saved with the record id of each: page id, text payload and its digest."""
     payload = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.select(
-        F.col(id_col).cast("string").alias("capture"), F.col(id_col).alias("id"),
+    return saved(pages.select(
+        # Page ids may be null or repeated, so they can't name records.
+        F.concat(F.lit("urn:uuid:"), F.expr("uuid()")).alias("name"), F.col(id_col).alias("id"),
         # White space and control characters can't stand in a header.
         F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("uri"),
         payload.alias("payload"), F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("digest"),
-    )
+    ), "captures")
+
+
+def with_first(rows: DataFrame) -> DataFrame:
+    """Add ``refers``, the ``name`` and ``id`` of the capture that already holds the payload, if any, to :func:`captures` rows."""
+    order = F.struct(F.col("id").isNull().alias("nameless"), "id", "name")
     repeated = (
         rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
-        .agg(F.min("id").cast("string").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
+        .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
     )
-    first = F.when(F.col("first") != F.col("capture"), F.col("first"))
-    return rows.join(repeated, "digest", "left").withColumn("refers", first).drop("first", "id")
+    # Saved for its real size: payloads are only shuffled if many of them repeat.
+    known = rows.join(saved(repeated, "repeated"), "digest", "left")
+    return known.withColumn("refers", F.when(F.col("first.name") != F.col("name"), F.col("first"))).drop("first")
 
 
 def write_archives(pages: DataFrame, target: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -69,27 +76,34 @@ def write_archives(pages: DataFrame, target: str, id_col: str = "page_id", url_c
     """Write every row of ``pages`` as one capture into gzipped WARC files below ``target``.
 
     A null URL or page counts as empty.  Of equal payloads of at least
-    REVISIT_BYTES bytes, the one with the smallest id is the response.
+    REVISIT_BYTES bytes, the one with the smallest id is the response.  Each
+    capture has a record id of its own; the page's id is a field of the
+    metadata, left out if it is null, and may be repeated.
     """
-    rows = captures(pages, id_col, url_col, html_col).withColumn("date", F.lit(date))
+    numbered = captures(pages, id_col, url_col, html_col)
+    rows = with_first(numbered).withColumn("date", F.lit(date))
     stored = F.col("refers").isNull()
-    name = F.concat(F.lit("urn:capture:"), F.col("capture"))
+    name = F.col("name")
     http = F.lit("HTTP/1.1 200 OK" + BREAK + "Content-Type: text/html; charset=utf-8" + BREAK * 2)
     body = F.when(stored, F.concat(http, F.col("payload"))).otherwise(http)
     ask = F.concat(F.lit("GET "), F.col("uri"), F.lit(" HTTP/1.1" + BREAK * 2))
-    facts = F.concat(F.lit("capture: "), F.col("capture"), F.lit(f"{BREAK}payload-bytes: "), F.col("size").cast("string"), F.lit(BREAK))
+    facts = F.concat(F.concat_ws(
+        BREAK, _named("capture", F.col("id").cast("string")), _named("payload-bytes", F.col("size").cast("string")),
+        _named("first-capture", F.col("refers.id").cast("string")),
+    ), F.lit(BREAK))
     partner = _named("WARC-Concurrent-To", F.concat(F.lit("<"), name, F.lit(">")))
     records = F.array(
         F.concat(_header(F.lit("request"), F.concat(name, F.lit(":request")), F.octet_length(ask), partner), ask),
         F.concat(_header(
             F.when(stored, "response").otherwise("revisit"), name, F.octet_length(body),
             _named("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-            _named("WARC-Refers-To", F.concat(F.lit("<urn:capture:"), F.col("refers"), F.lit(">"))),
+            _named("WARC-Refers-To", F.concat(F.lit("<"), F.col("refers.name"), F.lit(">"))),
         ), body),
         F.concat(_header(F.lit("metadata"), F.concat(name, F.lit(":metadata")), F.octet_length(facts), partner), facts),
     )
     out = rows.select(F.explode(records).alias("value"))
     out.write.option("lineSep", BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(target)
+    discard(numbered)
 
 
 def parse(archive: bytes, payloads: bool = True) -> Iterator[tuple]:
@@ -162,17 +176,25 @@ def assemble(records: DataFrame) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pages table written to WARC archives and read back: one row per page."""
+    """The pages table written to WARC archives and read back: one row per page.
+
+    ``refers_to`` is the page id of the capture that holds a revisit's payload.
+    """
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
     target = new_path(spark, "warc")
     write_archives(pages, target)
     # Read once: the three kinds of records are taken from one pass over the archives.
     records = saved(read_records(spark, target, payloads=False), "warc-records")
-    fact = lambda name: F.regexp_extract("metadata.fields", rf"(?m)^{name}: (.*?)\r?$", 1)
     kind = pages.schema["page_id"].dataType
+
+    def fact(name: str) -> Column:
+        """A field of the metadata, null if it is not there."""
+        fields = F.col("metadata.fields")
+        return F.when(fields.rlike(rf"(?m)^{name}: "), F.regexp_extract(fields, rf"(?m)^{name}: (.*?)\r?$", 1))
+
     return assemble(records).select(
         fact("capture").cast(kind).alias("page_id"),
         F.coalesce("response.payload_bytes", fact("payload-bytes").cast("long")).alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.record_type").alias("record_type"),
-        F.regexp_extract("response.refers_to", r"urn:capture:(.*)", 1).try_cast(kind).alias("refers_to"),
+        fact("first-capture").cast(kind).alias("refers_to"),
     )

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+from collections import Counter
 
 from goldrec.llm import warc
 
@@ -19,13 +20,24 @@ def test_round_trip(spark, scratch):
         r, payload = rows[f"capture: {page_id}"], (html or "").encode()
         assert r.response.payload_digest == hashlib.sha256(payload).hexdigest()
         if page_id in (2, 3):
-            assert (r.response.record_type, r.response.refers_to, r.response.payload) == ("revisit", "urn:capture:1", None)
+            assert (r.response.record_type, r.response.refers_to, r.response.payload) == ("revisit", rows["capture: 1"].capture_id, None)
         else:
             assert (r.response.record_type, bytes(r.response.payload)) == ("response", payload)
         assert r.request.fields.startswith("GET ") and "\n" not in r.response.target_uri
         assert f"payload-bytes: {len(payload)}\r\n" in r.metadata.fields
 
 
+def test_null_and_repeated_page_ids(spark, scratch):
+    pages = [(1, "http://a/", LONG), (1, "http://a/", LONG), (1, "http://b/", "short"), (None, "http://c/", LONG), (None, "http://d/", "other"), (None, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2).write.parquet(f"{scratch}/pages.parquet")
+    rows = warc.page_archive(spark, scratch).collect()
+    size = len(LONG)
+    assert Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in rows) == Counter([
+        (1, size, "response", None), (1, size, "revisit", 1), (1, 5, "response", None),
+        (None, size, "revisit", 1), (None, 5, "response", None), (None, 0, "response", None),
+    ])
+
+
 def test_archives_of_others():
     record = b"WARC/1.0\r\nWARC-Type: metadata\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: 3\r\n\r\na:b\r\n\r\n"
     for archive in (record * 2, gzip.compress(record * 2), gzip.compress(record) + gzip.compress(record)):
