@@ -5,11 +5,14 @@ A line fails if it is
 * navigation: many separators such as ``|`` or ``>`` between its words;
 * markup or noise: symbols make up much of it;
 * shouting: nearly all its letters are capitals, over several words;
-* repetition: a few words over and over;
-* boilerplate: it holds a phrase of cookie notices, licences and the like;
-* unpunctuated: several words, but no sentence punctuation at its end.
+* repetition: a few words over and over.
 
-What is left is the cleaned text.  A document is rejected if the lines removed
+Other lines only lose the sentences that are
+
+* boilerplate: with a phrase of cookie notices, licences and the like;
+* unpunctuated: several words, but no sentence punctuation at the end.
+
+What is left is the cleaned text.  A document is rejected if what was removed
 held more than a given share of its words, or if basic counts already rule it
 out: too few words, or too many in three-word runs that repeat.
 """
@@ -27,7 +30,21 @@ from pyspark.sql import functions as F
 
 SYMBOLS = b"#*$%&|<>"
 SEPARATORS = frozenset("| > < » « › ‹ • · / \\ ::".split())
-ENDS = re.compile(r"[.!?…。！？:;][\"'”’»)\]*_]*$")
+# Marks that end a sentence before a space: general, Armenian and right-to-left; Indic and Tibetan; Burmese, Ethiopic, Khmer and others.
+STOPS = (
+    r".!?…‼‽\u2047-\u2049\u0589\u061d-\u061f\u06d4\u0700-\u0702\u07f9"
+    r"\u0964\u0965\u0f0d\u0f0e"
+    r"\u104a\u104b\u1362\u1367\u1368\u17d4\u17d5\u1803\u1809\u1b5a\u1b5b\u1b5e\u1b5f\u1c3b\u1c3c\u1c7e\u1c7f\ua9c8\ua9c9\uabeb"
+)
+# Chinese and Japanese marks, which no space follows.
+WIDE_STOPS = "。！？．｡"
+CLOSERS = r"""["'”’»)\]*_」』）】》]*+"""
+# Thai and Lao end sentences without a mark, so a line may end in their letters.
+ENDS = re.compile(rf"[{STOPS}{WIDE_STOPS}:;：；؛฀-໿]{CLOSERS}$")
+# Initials, "e.g." and titles don't end a sentence.
+SENTENCE = re.compile(
+    rf".+?(?:(?<!\b[A-Za-z])(?<!\b[DM]r)(?<!\bMs)(?<!\bSt)(?<!\bMrs)[{STOPS}]{CLOSERS}\s+|[{WIDE_STOPS}]{CLOSERS}\s*|\Z)", re.S
+)
 BOILERPLATE = re.compile(
     r"all rights reserved|accept (all )?cookies|uses? cookies|privacy policy|terms of (use|service)|"
     r"enable javascript|sign up for our newsletter|click here|licen[cs]ed under|copyright \(c\)|©",
@@ -49,8 +66,8 @@ class LineRules:
     lost: float = 0.3
 
 
-def line_fails(line: str, rules: LineRules = LineRules()) -> bool:
-    """Whether a line with at least one word breaks a rule."""
+def _noise(line: str, rules: LineRules) -> bool:
+    """Whether a line breaks a rule that holds for all of it."""
     words = line.split()
     n = len(words)
     if sum(map(SEPARATORS.__contains__, words)) > rules.separators * n:
@@ -62,11 +79,25 @@ def line_fails(line: str, rules: LineRules = LineRules()) -> bool:
         upper, lower = sum(map(str.isupper, line)), sum(map(str.islower, line))
         if upper > rules.capitals * (upper + lower):
             return True
-    if n >= rules.repeated_words and len(set(words)) < rules.distinct * min(n, 100):
-        return True
-    if n >= rules.unpunctuated_words and not ENDS.search(line.rstrip()):
-        return True
-    return bool(BOILERPLATE.search(line))
+    return n >= rules.repeated_words and len(set(words)) < rules.distinct * min(n, 100)
+
+
+def _sentence_fails(text: str, rules: LineRules) -> bool:
+    return bool(not ENDS.search(text.rstrip()) and len(text.split()) >= rules.unpunctuated_words or BOILERPLATE.search(text))
+
+
+def passing(line: str, rules: LineRules = LineRules()) -> str:
+    """What the rules leave of a line with at least one word: all, some sentences or nothing."""
+    if _noise(line, rules):
+        return ""
+    if not _sentence_fails(line, rules):
+        return line
+    return "".join(s for s in SENTENCE.findall(line) if not _sentence_fails(s, rules)).rstrip()
+
+
+def line_fails(line: str, rules: LineRules = LineRules()) -> bool:
+    """Whether nothing is left of a line with at least one word."""
+    return not passing(line, rules)
 
 
 def repeated_run_words(words: list, run: int = 3) -> int:
@@ -107,9 +138,13 @@ def judge(text: bytes | None, rules: LineRules = LineRules()) -> tuple:
         if size:
             copies += line in seen
             seen.add(line)
-            if line_fails(line.decode("utf-8", "replace"), rules):
-                lost += size
-                continue
+            text = line.decode("utf-8", "replace")
+            rest = passing(text, rules)
+            if rest != text:
+                line = rest.encode()
+                lost += size - len(line.split())
+                if not rest:
+                    continue
         left.append(line)
     repeats = repeated_run_words(words)
     failed = n < 50 or 100 * repeats > 50 * n

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from goldrec.llm.quality import judge, judged, line_fails
+from goldrec.llm.quality import judge, judged, line_fails, passing
 
 
 def base(text):
@@ -47,5 +47,22 @@ def test_document_loses_lines_and_stays_or_goes(write):
     assert not kept
 
 
+def test_only_the_bad_sentence_of_a_long_line_goes(write):
+    prose = write("harbour", 20).replace("\n", " ")
+    for bad in ("Mr. Smith has read our privacy policy with care.", "click here!", "this last sentence has no full stop"):
+        *_, lost, kept, cleaned = judge(f"{prose} {bad}".encode())
+        assert (lost, kept, cleaned.decode()) == (len(bad.split()), True, prose)
+    *_, lost, kept, cleaned = judge(f"We use cookies. {prose}".encode())
+    assert (lost, kept, cleaned.decode()) == (3, True, prose)
+    assert passing("天気がいい。© 会社。「散歩する。」") == "天気がいい。「散歩する。」"
+
+
+def test_end_marks_of_other_scripts():
+    words = "one two three four five six"
+    for end in ("।", "॥", "؟", "۔", "։", "።", "။", "។", "。」", "ครับ"):
+        assert not line_fails(words + end)
+    assert line_fails(words)
+
+
 def test_no_rows(nothing):
     assert nothing.select(judged(F.col("text")).alias("q")).where("q.kept").count() == 0
