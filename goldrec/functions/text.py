@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 NO_DATE = "2999-01-01"
 
 # Characters U+0000 to U+0020, the set a line is stripped of at both ends.
-_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def decode_utf8(value: Column) -> Column:

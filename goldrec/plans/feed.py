@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from goldrec.plans.tables import table
 from goldrec.sinks.files import counted, write_parquet
-from goldrec.sinks.work import new_path, saved
+from goldrec.sinks.work import new_path, released, saved
 from goldrec.sources.delimited import first_width, malformed_rows, parse_lines, read_delimited, well_formed_rows
 
 FEED = "opportunity_feed"
@@ -75,7 +75,7 @@ def typed_opportunities(lines: DataFrame, column: str = "line", sep: str = SEP)
         text = F.col(f"_c{i}")
         if pattern:
             text = F.nullif(F.trim(text), F.lit(""))
-            value = F.when(text.rlike(f"^({pattern})$"), text).try_cast(kind)
+            value = F.when(text.rlike(rf"\A({pattern})\z"), text).try_cast(kind)
             bad = bad | (text.isNotNull() & value.isNull())
             text = value
         values.append(text.alias(name))
@@ -95,14 +95,15 @@ def typed_opportunities(lines: DataFrame, column: str = "line", sep: str = SEP)
 
 def run_feed_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict:
     """Write one typed row per opportunity to ``<out_dir>/opportunities`` and the
-    rejected lines with their reasons to ``<out_dir>/quarantine``; fails if
-    either exists.  Returns counts of lines and rows."""
+    rejected lines with their reasons to ``<out_dir>/quarantine``, which
+    appear together; fails if ``out_dir`` exists.  Returns counts of lines and rows."""
     rows = saved(typed_opportunities(lines), "feed")
     good = rows.where("reason IS NULL").select(*OPPORTUNITY)
     loaded, obs = counted(good.dropDuplicates(["opportunity_id"]), "loaded")
-    write_parquet(loaded, f"{out_dir}/opportunities")
     rejected, qobs = counted(rows.where("reason IS NOT NULL").select("line", "reason"), "rejected")
-    write_parquet(rejected, f"{out_dir}/quarantine")
+    with released(spark, out_dir) as folder:
+        write_parquet(loaded, f"{folder}/opportunities")
+        write_parquet(rejected, f"{folder}/quarantine")
     read = rows.count()
     loaded, rejected = obs.get["rows"], qobs.get["rows"]
     return {"read": read, "loaded": loaded, "rejected": rejected, "repeated": read - loaded - rejected}

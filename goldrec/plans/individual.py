@@ -20,7 +20,7 @@ from goldrec.operators.cells import ordered_versions
 from goldrec.operators.payload import quarantine, record_payloads, usable
 from goldrec.plans.tables import PARTY, cells
 from goldrec.sinks.files import counted, read_quoted_csv, write_lines, write_parquet, write_quoted_csv
-from goldrec.sinks.work import new_path, saved
+from goldrec.sinks.work import new_path, released, saved
 from goldrec.sources.cells import scan_cells
 
 PAYLOAD = "rawXml"
@@ -241,8 +241,6 @@ def individual_snapshot_csv(spark: SparkSession, tables_dir: str, out_dir: str |
     Writes to ``out_dir`` (failing if it exists), or to a new folder under the
     session's checkpoint folder.
     """
-    from goldrec.sinks.work import new_path
-
     out_dir = out_dir or new_path(spark, "individual_snapshot_csv")
     df = core_records(spark, tables_dir).drop("status")
     write_quoted_csv(df, out_dir)
@@ -331,8 +329,8 @@ def run_snapshot_lines(
 
     Scans family ``ri``, qualifiers ``status`` and ``rawXml`` within the key
     bounds; writes ``<out_dir>/lines`` (text) and ``<out_dir>/quarantine``
-    (row key and reason, no payload); fails if either exists.  Returns the
-    number of records scanned, written and quarantined.  The payloads are
+    (row key and reason, no payload), which appear together; fails if
+    ``out_dir`` exists.  Returns the number of records scanned, written and quarantined.  The payloads are
     kept on executor disks while both outputs are written, so the cells are
     scanned and shuffled once; a lost block is recomputed from the scan.
     """
@@ -343,9 +341,10 @@ def run_snapshot_lines(
         lines = full_lines(good) if full else ind.with_fields(good, ind.CORE).select(
             "row_key", to_line(list(ind.CORE)).alias("line"))
         lines, obs = counted(lines, "lines")
-        write_lines(lines, f"{out_dir}/lines")
         bad, qobs = counted(quarantine(p), "quarantine")
-        write_parquet(bad, f"{out_dir}/quarantine")
+        with released(spark, out_dir) as folder:
+            write_lines(lines, f"{folder}/lines")
+            write_parquet(bad, f"{folder}/quarantine")
         scanned = p.count()
     finally:
         p.unpersist()

@@ -18,7 +18,7 @@ from goldrec.operators import provider as prov
 from goldrec.operators.payload import quarantine, record_payloads, usable
 from goldrec.plans.tables import PROVIDER, cells, table
 from goldrec.sinks.files import counted, write_lines, write_parquet
-from goldrec.sinks.work import new_path
+from goldrec.sinks.work import new_path, released
 
 PAYLOAD = "rawMsg"
 LINES = "provider_lines"
@@ -269,13 +269,15 @@ def provider_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_snapshot_lines(spark: SparkSession, tables_dir: str, out_dir: str, start=None, stop=None) -> dict:
     """Write fourteen-field lines to ``<out_dir>/lines`` and the quarantine to
-    ``<out_dir>/quarantine``; fails if either exists.  Returns counts."""
+    ``<out_dir>/quarantine``, which appear
+    together; fails if ``out_dir`` exists.  Returns counts."""
     p = payloads(spark, tables_dir, start=start, stop=stop).persist(StorageLevel.DISK_ONLY)
     try:
         lines, obs = counted(snapshot_lines(usable(p).select("row_key", "payload")), "lines")
-        write_lines(lines, f"{out_dir}/lines")
         bad, qobs = counted(quarantine(p), "quarantine")
-        write_parquet(bad, f"{out_dir}/quarantine")
+        with released(spark, out_dir) as folder:
+            write_lines(lines, f"{folder}/lines")
+            write_parquet(bad, f"{folder}/quarantine")
         scanned = p.count()
     finally:
         p.unpersist()
@@ -285,15 +287,17 @@ def run_snapshot_lines(spark: SparkSession, tables_dir: str, out_dir: str, start
 def run_current_keys(spark: SparkSession, tables_dir: str, out_dir: str, golden: bool = False,
                      carry_forward: bool = True) -> dict:
     """Write nested provider records (without row key) as Parquet to
-    ``<out_dir>/records`` and the quarantine to ``<out_dir>/quarantine``."""
+    ``<out_dir>/records`` and the quarantine to ``<out_dir>/quarantine``, which
+    appear together; fails if ``out_dir`` exists."""
     p = payloads(spark, tables_dir, cuts=GOLDEN_CUTS if golden else CURRENT_KEYS_CUTS).persist(StorageLevel.DISK_ONLY)
     try:
         good = usable(p).drop("status")
         recs = golden_records(good, carry_forward) if golden else current_keys(good)
         recs, obs = counted(recs.drop("row_key"), "records")
-        write_parquet(recs, f"{out_dir}/records")
         bad, qobs = counted(quarantine(p), "quarantine")
-        write_parquet(bad, f"{out_dir}/quarantine")
+        with released(spark, out_dir) as folder:
+            write_parquet(recs, f"{folder}/records")
+            write_parquet(bad, f"{folder}/quarantine")
         scanned = p.count()
     finally:
         p.unpersist()
@@ -302,15 +306,17 @@ def run_current_keys(spark: SparkSession, tables_dir: str, out_dir: str, golden:
 
 def run_file_lines(spark: SparkSession, lines: DataFrame, out_dir: str, column: str = "line") -> dict:
     """Write six-field lines to ``<out_dir>/lines`` and ill-formed lines to
-    ``<out_dir>/quarantine``; fails if either exists."""
+    ``<out_dir>/quarantine``, which appear
+    together; fails if ``out_dir`` exists."""
     flagged = line_payloads(lines, column).persist(StorageLevel.DISK_ONLY)
     try:
         good = flagged.where("well_formed").select(prepared(F.col("payload"), F.col("well_formed")).alias("payload"))
         out = prov.with_fields(good, prov.file_line_exprs()).select(to_line(list(prov.IDENTITY)).alias("line"))
         out, obs = counted(out, "lines")
-        write_lines(out, f"{out_dir}/lines")
         bad, qobs = counted(flagged.where(~F.col("well_formed")).select("payload"), "quarantine")
-        write_parquet(bad, f"{out_dir}/quarantine")
+        with released(spark, out_dir) as folder:
+            write_lines(out, f"{folder}/lines")
+            write_parquet(bad, f"{folder}/quarantine")
     finally:
         flagged.unpersist()
     return {"written": obs.get["rows"], "quarantined": qobs.get["rows"]}
@@ -318,13 +324,15 @@ def run_file_lines(spark: SparkSession, lines: DataFrame, out_dir: str, column:
 
 def run_file_records(spark: SparkSession, lines: DataFrame, out_dir: str, column: str = "line") -> dict:
     """Write the six fields of each line as typed columns to ``<out_dir>/records``
-    and ill-formed lines to ``<out_dir>/quarantine``; fails if either exists."""
+    and ill-formed lines to ``<out_dir>/quarantine``, which appear
+    together; fails if ``out_dir`` exists."""
     flagged = line_payloads(lines, column).persist(StorageLevel.DISK_ONLY)
     try:
         records, obs = counted(flagged_records(flagged), "records")
-        write_parquet(records, f"{out_dir}/records")
         bad, qobs = counted(flagged.where(~F.col("well_formed")).select("payload"), "quarantine")
-        write_parquet(bad, f"{out_dir}/quarantine")
+        with released(spark, out_dir) as folder:
+            write_parquet(records, f"{folder}/records")
+            write_parquet(bad, f"{folder}/quarantine")
     finally:
         flagged.unpersist()
     return {"written": obs.get["rows"], "quarantined": qobs.get["rows"]}

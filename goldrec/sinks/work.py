@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +72,30 @@ def discard(df: DataFrame) -> None:
         _SAVED.remove(path)
         files, target = _file_system(df.sparkSession, path)
         files.delete(target, True)
+
+
+@contextmanager
+def released(spark: SparkSession, out_dir: str) -> Iterator[str]:
+    """A folder for all outputs of a job, which becomes ``out_dir`` once the block ends.
+
+    Fails if ``out_dir`` exists.  The outputs are written beside it and renamed
+    together, so a job that dies half way leaves nothing that looks complete,
+    and a rerun starts afresh.  Readers skip what a killed job leaves behind,
+    since its folder's name starts with an underscore.
+    """
+    files, target = _file_system(spark, out_dir.rstrip("/"))
+    if files.exists(target):
+        raise FileExistsError(out_dir)
+    parent = target.getParent() or target
+    staged = f"{parent}/_unfinished-{target.getName()}-{uuid.uuid4().hex[:12]}"
+    _, made = _file_system(spark, staged)
+    try:
+        yield staged
+        jvm = spark._jvm.org.apache.hadoop.fs
+        # Unlike a plain file system rename, this one never moves a folder into an existing target.
+        options = spark.sparkContext._gateway.new_array(jvm.Options.Rename, 0)
+        context = jvm.FileContext.getFileContext(files.makeQualified(target).toUri(), spark._jsc.hadoopConfiguration())
+        context.rename(files.makeQualified(made), files.makeQualified(target), options)
+    except BaseException:
+        files.delete(made, True)
+        raise

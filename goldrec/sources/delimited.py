@@ -22,12 +22,12 @@ def columns(n: int) -> list[str]:
 
 def _unended(line: Column) -> Column:
     """The line without one carriage return ending it."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _blank(line: Column) -> Column:
     """Blank: nothing left after removing U+0000..U+0020 at both ends."""
-    return F.regexp_replace(line, r"^[\x00-\x20]+|[\x00-\x20]+$", "") == ""
+    return F.regexp_replace(line, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "") == ""
 
 
 def fields(line: Column, sep: str = "|") -> Column:

@@ -33,6 +33,14 @@ def test_fields(spark):
     assert bad == {x: len(f) for x, f in LINES.items() if len(f) != 2} and good + len(bad) == len(LINES)
 
 
+def test_only_one_carriage_return_at_the_end_goes(spark):
+    # Made-up lines with several line ends; U+2028 and U+0085 are ordinary characters here.
+    lines = ["a|b\r", "a|b\r\r", "a|b\r\u2028", "a|b \u0085", "a|\rb", "\r", " \r\r", "\u2028|"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [tuple(r) for r in delimited.well_formed_rows(rows, 2).collect()]
+    assert got == [("a", "b"), ("a", "b\r"), ("a", "b\r\u2028"), ("a", "b \u0085"), ("a", "\rb"), ("\u2028", None)]
+
+
 def test_first_file_by_name_decides(spark, scratch):
     # Made-up files: the largest one starts with a short line.
     for name, lines in (("a.txt", ["", "1|2|3", "4|5|6"]), ("b.txt", ["7|8", *["x|y|z"] * 500])):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from goldrec.operators import individual as ind
 from goldrec.plans import cells, feed, individual, opportunity, provider
 from goldrec.sinks.files import read_quoted_csv, write_quoted_csv
+from goldrec.sinks.work import released
 
 
 def test_snapshot_lines_job(spark, small_dir, scratch):
@@ -40,6 +41,49 @@ def test_provider_jobs(spark, small_dir, scratch):
     assert spark.read.text(f"{scratch}/file/lines").count() == c["written"]
 
 
+def _stopped(*args, **kw):
+    raise KeyboardInterrupt
+
+
+@pytest.mark.parametrize("module, job, parts", [
+    (individual, "run_snapshot_lines", ["lines", "quarantine"]),
+    (provider, "run_current_keys", ["quarantine", "records"]),
+    (provider, "run_file_records", ["quarantine", "records"]),
+    (feed, "run_feed_load", ["opportunities", "quarantine"]),
+])
+def test_a_stop_between_two_outputs_leaves_neither(spark, small_dir, scratch, monkeypatch, module, job, parts):
+    tables = {"run_file_records": "provider_lines", "run_feed_load": "opportunity_feed"}
+    source = spark.read.parquet(f"{small_dir}/{tables[job]}.parquet") if job in tables else small_dir
+    write = module.write_parquet
+
+    def only_first(df, path, **kw):
+        return _stopped() if path.endswith("/quarantine") else write(df, path, **kw)
+
+    monkeypatch.setattr(module, "write_parquet", only_first)
+    with pytest.raises(KeyboardInterrupt):
+        getattr(module, job)(spark, source, f"{scratch}/out")
+    assert os.listdir(scratch) == []
+    monkeypatch.setattr(module, "write_parquet", write)
+    getattr(module, job)(spark, source, f"{scratch}/out")
+    assert sorted(os.listdir(f"{scratch}/out")) == parts
+    with pytest.raises(FileExistsError):
+        getattr(module, job)(spark, source, f"{scratch}/out")
+
+
+def test_outputs_of_a_killed_job_are_not_in_the_way(spark, scratch):
+    rows = spark.range(3)
+    # What a killed job leaves: its context manager never ends.
+    killed = released(spark, f"{scratch}/out")
+    rows.write.parquet(f"{killed.__enter__()}/records")
+    with released(spark, f"{scratch}/out") as folder:
+        rows.write.parquet(f"{folder}/records")
+    assert spark.read.parquet(f"{scratch}/out/records").count() == 3
+    # Another run was faster: nothing of this one gets into its folder.
+    with pytest.raises(Exception):
+        killed.__exit__(None, None, None)
+    assert os.listdir(f"{scratch}/out") == ["records"] and os.listdir(scratch) == ["out"]
+
+
 def test_quoted_csv_round_trip(spark, scratch):
     # Made-up values that break unquoted lines.
     vals = [("k1", "a|b", "c,d", 'say "hi"', "two\nlines", " pad ", "")]
