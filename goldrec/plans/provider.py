@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldrec.functions.text import strip_edges, to_line
-from goldrec.functions.xml import prepared, well_formed
+from goldrec.functions.xml import parse_xml, prepared, scanned, well_formed
 from goldrec.operators import provider as prov
+from goldrec.operators import provider_layout as layout
 from goldrec.operators.payload import quarantine, record_payloads, usable
 from goldrec.plans.tables import PROVIDER, cells, table
 from goldrec.sinks.files import counted, write_lines, write_parquet
@@ -176,21 +177,33 @@ def provider_current_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def golden_records(df: DataFrame, carry_forward: bool = True) -> DataFrame:
     """Full nested provider records: identity with NPI, one address per role
     with organisation and tax ids, and the identifier history, both lists
-    last item first.  ``df`` holds usable payloads with the
-    :data:`GOLDEN_CUTS` fragments.  Without ``carry_forward``, what a role or
-    identifier lacks is '' instead of the value of an earlier one."""
-    nested = df.select(
-        "row_key", "payload",
-        F.reverse(prov.role_structs(F.col("cut_roles"), True, carry_forward)).alias("address"),
-        F.reverse(prov.identifier_history(F.col("cut_ids"), carry_forward)).alias("key_chain"),
+    last item first.  ``df`` holds ``row_key`` and usable payloads.  Without
+    ``carry_forward``, what a role or identifier lacks is '' instead of the
+    value of an earlier one.
+
+    Documents of the usual layout are read in one parse; only the others are
+    cut into fragments and read with XPath.
+    """
+    # Behind explode, the parse is not copied into each expression that uses it.
+    parsed = df.select("row_key", "payload", F.explode(F.array(parse_xml(F.col("payload"), layout.LAYOUT))).alias("x"))
+    checked = parsed.select("row_key", "payload", "x", layout.fits("payload", "x").alias("fits"))
+    read = checked.select(
+        "row_key", F.when(F.col("fits"), layout.golden_record("x", carry_forward)).alias("record"), F.when(~F.col("fits"), F.col("payload")).alias("payload")
+    )
+    cut = read.withColumn("cut", scanned(F.col("payload"), {c: prov.CUTS[c] for c in GOLDEN_CUTS}))
+    nested = cut.select(
+        "row_key", "record", "payload",
+        F.reverse(prov.role_structs(F.col("cut.roles"), True, carry_forward)).alias("address"),
+        F.reverse(prov.identifier_history(F.col("cut.ids"), carry_forward)).alias("key_chain"),
     )
-    ident = prov.with_fields(nested, prov.identity_exprs(npi=True))
-    return ident.select("row_key", *prov.IDENTITY, "npi_id", "address", "key_chain")
+    found = prov.with_fields(nested, prov.identity_exprs(npi=True))
+    fields = [*prov.IDENTITY, "npi_id", "address", "key_chain"]
+    return found.select("row_key", *[F.when(F.col("record").isNotNull(), F.col("record")[f]).otherwise(F.col(f)).alias(f) for f in fields])
 
 
 def provider_golden_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers as full nested records (identity, NPI, roles, identifier history)."""
-    return golden_records(records(spark, tables_dir, cuts=GOLDEN_CUTS).drop("status"))
+    return golden_records(records(spark, tables_dir))
 
 
 def provider_inherited_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +302,7 @@ def run_current_keys(spark: SparkSession, tables_dir: str, out_dir: str, golden:
     """Write nested provider records (without row key) as Parquet to
     ``<out_dir>/records`` and the quarantine to ``<out_dir>/quarantine``, which
     appear together; fails if ``out_dir`` exists."""
-    p = payloads(spark, tables_dir, cuts=GOLDEN_CUTS if golden else CURRENT_KEYS_CUTS).persist(StorageLevel.DISK_ONLY)
+    p = payloads(spark, tables_dir, cuts=() if golden else CURRENT_KEYS_CUTS).persist(StorageLevel.DISK_ONLY)
     try:
         good = usable(p).drop("status")
         recs = golden_records(good, carry_forward) if golden else current_keys(good)

@@ -29,7 +29,6 @@ def test_key_range_reaches_the_scan(spark, small_dir, capsys):
     individual.individual_source_keys,
     provider.provider_snapshot_lines,
     provider.provider_current_keys,
-    provider.provider_golden_records,
     provider.provider_role_source_ids,
 ], ids=lambda f: f.__name__)
 def test_one_shuffle_and_one_python_pass(spark, small_dir, capsys, job):
@@ -39,6 +38,13 @@ def test_one_shuffle_and_one_python_pass(spark, small_dir, capsys, job):
     assert out.count("ArrowEvalPython") == 1
 
 
+def test_nested_records_parse_once(spark, small_dir, capsys):
+    out = plan(provider.provider_golden_records(spark, small_dir), capsys)
+    assert out.count("Exchange") == 1 and out.count("from_xml(") == 1
+    # The second pass only gets the documents of an unusual layout.
+    assert out.count("ArrowEvalPython") == 2
+
+
 def test_payload_columns_pruned(spark, small_dir, capsys):
     out = plan(cells.cell_scan_count(spark, small_dir), capsys)
     assert "ReadSchema: struct<row_key:string,family:string,qualifier:string>" in out
