@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ MODEL = "piece_bpe_32k.model"
 INDEXED = 100_000
 # Characters of text whose distinct words are encoded together: bounds the memory of a task.
 TOGETHER = 40_000_000
+# Words of at most SHORT characters whose ids a Python worker remembers between batches and tasks.
+REMEMBERED, SHORT = 500_000, 40
 # Character codes packed into one number, of BITS each.
 PACKED, BITS = 4, 16
 
@@ -34,6 +36,7 @@ class Matcher:
     """Finds every occurrence of every piece in a text."""
 
     def __init__(self, pieces: Pieces):
+        self.remembered: dict[str, bytes] = {}
         texts = sorted(pieces.ids, key=pieces.ids.get)
         alphabet = sorted(set("".join(texts)))
         # 0 stands for characters that occur in no piece, and for what is past the end.
@@ -166,10 +169,20 @@ def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np
 
 
 def _encode_together(pieces: Pieces, matcher: Matcher, texts: list[str]) -> list[np.ndarray]:
-    """Ids of each text; a word that several of them hold is encoded once."""
+    """Ids of each text; a word that several of them hold, or that the matcher remembers, is encoded once."""
     numbers: dict[str, int] = defaultdict(count().__next__)
     used = [np.fromiter(map(numbers.__getitem__, pieces.words(t)), np.int32) for t in texts]
-    flat, counts = encode_words(pieces, matcher, list(numbers))
+    held = list(map(matcher.remembered.get, numbers))
+    new = [word for word, ids in zip(numbers, held) if ids is None]
+    flat, counts = encode_words(pieces, matcher, new)
+    ends, raw = (4 * np.cumsum(counts)).tolist(), flat.tobytes()
+    cut = [raw[a:b] for a, b in zip([0, *ends], ends)]
+    if len(matcher.remembered) + len(new) > REMEMBERED:
+        matcher.remembered.clear()
+    matcher.remembered.update((w, ids) for w, ids in islice(zip(new, cut), REMEMBERED) if len(w) <= SHORT)
+    rest = iter(cut)
+    held = [next(rest) if ids is None else ids for ids in held]
+    flat, counts = np.frombuffer(b"".join(held), np.int32), np.fromiter(map(len, held), np.int64, len(held)) // 4
     first = np.cumsum(counts) - counts
     out = []
     for words in used:

@@ -11,20 +11,16 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from goldrec.llm.sieve import bitmap, bits_for, marked, slot
 from goldrec.sinks.work import saved
 
-# Bits of the filter: 16 MB to broadcast, whatever the size of the input.
-# Sized for about 10^7 distinct texts; with many more, more rows shuffle.
-FILTER_BITS = 1 << 27
+# Slots that a digest falls into.
 PROBES = 2
-# Bytes of the bitmaps that Spark builds.
-PAGE = 4096
 
 
 @F.arrow_udf(BinaryType())
@@ -33,24 +29,6 @@ def text_digest(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256((t.as_py() or b"").lower()).digest() for t in texts], pa.binary())
 
 
-def _slots(digest: str) -> list:
-    return [F.pmod(F.xxhash64(F.col(digest), F.lit(i)), F.lit(FILTER_BITS)) for i in range(PROBES)]
-
-
-def repeated_slots(digests: DataFrame, digest: str) -> np.ndarray:
-    """The filter as bytes: bit s % 8 of byte s // 8 is set if slot s was hit twice or more."""
-    hits = digests.select(F.explode(F.array(*_slots(digest))).alias("slot")).groupBy("slot").count().where("count > 1")
-    # Spark's bitmap functions count positions and pages from 1.
-    place = F.col("slot") + 1
-    pages = hits.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    out = np.zeros((FILTER_BITS // 8 // PAGE, PAGE), np.uint8)
-    for page, bits in pages.toLocalIterator():
-        out[page - 1] = np.frombuffer(bits, np.uint8)
-    return out.reshape(-1)
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which row of each group of equal texts stays: the one with the largest id.
 
@@ -63,15 +41,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = saved(
         docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col).cast("binary")).alias("digest")), "digests"
     )
-    bits = spark.sparkContext.broadcast(repeated_slots(rows, "digest"))
-
-    @F.arrow_udf("boolean")
-    def hit_again(slots: pa.Array) -> pa.Array:
-        s = slots.to_numpy(zero_copy_only=False)
-        return pa.array((bits.value[s >> 3] >> (s & 7).astype(np.uint8) & 1).astype(bool))
-
-    again = [hit_again(s) for s in _slots("digest")]
-    rows = rows.select("doc_id", "digest", F.forall(F.array(*again), lambda x: x).alias("again"))
+    bits = bits_for(rows.count() * PROBES)
+    slots = [slot(F.col("digest"), bits, i) for i in range(PROBES)]
+    hit = rows.select(F.explode(F.array(*slots)).alias("slot")).groupBy("slot").count().where("count > 1")
+    hit_again = marked(spark, bitmap(hit, bits))
+    rows = rows.select("doc_id", "digest", F.forall(F.array(*map(hit_again, slots)), lambda x: x).alias("again"))
     alone = rows.where(~F.col("again")).select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     maybe = rows.where("again").select("doc_id", "digest")
     groups = maybe.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))

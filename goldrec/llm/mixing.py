@@ -3,7 +3,8 @@
 Words are summed per source, each source gets a target, and target over size
 is the rate at which its documents repeat.  A document appears floor(rate)
 times, plus once more with the probability left over, decided by a hash of its
-id, so reruns agree and no document needs to know about another.
+id and its source's seed, so reruns agree and no document needs to know about
+another.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from goldrec.sinks.work import saved
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE, MOST = 1.5, 2.0
+# Seeds tried for each source.
+SEEDS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -70,30 +73,56 @@ def source_targets(
     return rows.select("source", "source_size", F.least(limit, F.col("weight") * level).cast("double").alias("target"))
 
 
+def _draw(seed: Column, drawn: Column) -> Column:
+    """53 bits of a hash, as a fraction from 0 to below 1."""
+    return F.shiftrightunsigned(F.xxhash64(seed, drawn.cast("string")), 11) * F.lit(2.0**-53)
+
+
+def copies(seed: Column, drawn: Column) -> Column:
+    """How often the mix repeats a document whose source has the columns ``rate`` and ``seed`` of :func:`mixing_plan`."""
+    rest = F.col("rate") - F.floor("rate")
+    return F.floor("rate") + F.when(_draw(seed, drawn) < rest, 1).otherwise(0)
+
+
+def mixing_plan(
+    sized: DataFrame, seed: int = 42, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST
+) -> DataFrame:
+    """``source``, ``source_size``, ``target``, ``rate`` and ``seed`` of every source.
+
+    ``sized`` has ``source``, ``size`` and ``drawn`` for each document, and is
+    saved.  The words that each of SEEDS seeds would take are added up in one
+    pass, and the seed that comes nearest to the source's target is used: a few
+    long documents would otherwise leave it far off.
+    """
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    rates = saved(targets.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))), "rates")
+    rows = with_plan(sized, rates)
+    taken = [F.sum(copies(F.lit(seed + i), F.col("drawn")) * F.col("size")).alias(f"t{i}") for i in range(SEEDS)]
+    tried = rows.groupBy("source", "source_size", "target", "rate").agg(*taken)
+    off = F.array(*[F.abs(F.col(f"t{i}") - F.col("target")) for i in range(SEEDS)])
+    return saved(tried.select("source", "source_size", "target", "rate", (F.array_position(off, F.array_min(off)) - 1 + seed).cast("int").alias("seed")), "plan")
+
+
+def with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Documents with the columns of their ``source`` in the plan; a hot source is split, as nothing is grouped."""
+    own = plan.withColumnRenamed("source", "planned")
+    return docs.join(own, docs["source"].eqNullSafe(own["planned"])).drop("planned")
+
+
 def mix(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 42,
-    weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, draw_col: str | None = None,
+    weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST,
 ) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` of each row.
 
     ``copies`` is how often the mix repeats the document, ``taken`` the words
     that makes.  Documents without words have size 0, and a source without words
-    has target 0 and leaves the mix.  Rows with equal ids are decided alike, or
-    those with equal ``draw_col`` if that is given.
+    has target 0 and leaves the mix.  Rows with equal ids are decided alike.
     """
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-                        *([F.col(draw_col).alias("drawn")] if draw_col else []))
-    sized = saved(sized, "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    # 53 bits of the hash, as a fraction from 0 to below 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("drawn" if draw_col else "doc_id").cast("string")), 11) * F.lit(2.0**-53)
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    # A hot source is split: rows meet the targets in a join without grouping.
-    t = targets.select(F.col("source").alias("s"), "source_size", "target")
-    return sized.join(t, sized.source.eqNullSafe(t.s)).select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
-    )
+    sized = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(id_col).cast("string").alias("drawn"), F.col(source_col).alias("source"),
+                              word_count(F.col(text_col)).alias("size")), "sizes")
+    rows = with_plan(sized, mixing_plan(sized, seed, weights, share, most)).withColumn("copies", copies(F.col("seed"), F.col("drawn")))
+    return rows.select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from goldrec.llm import mixing
 from goldrec.llm.mixing import mix, source_targets
 
 
@@ -46,3 +47,23 @@ def test_odd_rows(documents, nothing, nameless):
     assert rows[5].size == 0 and rows[5].taken == 0 and rows[9].size == 2
     assert mix(nothing).count() == 0
     assert mix(nameless.selectExpr("*", "cast(NULL AS string) AS source")).count() == 4
+
+
+def test_few_documents_use_the_best_seed(spark, monkeypatch):
+    """Ten documents a source, one of them very long: every source is as near its target as its best seed."""
+    sizes = [(i, f"s{i % 4}", 900 if i < 4 else 20 + i) for i in range(40)]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, s, n in sizes], "doc_id long, text string, source string")
+
+    def apart(rows):
+        off = {s: 0 for _, s, _ in sizes}
+        for r in rows:
+            off[sizes[r.doc_id][1]] += r.taken - r.target / 10
+        return {s: round(abs(x), 6) for s, x in off.items()}
+
+    rows = mix(docs).collect()
+    assert sorted(rows) == sorted(mix(docs.repartition(7)).collect())
+    best = apart(rows)
+    monkeypatch.setattr(mixing, "SEEDS", 1)
+    single = [apart(mix(docs, seed=seed).collect()) for seed in range(42, 46)]
+    assert all(best[s] <= one[s] for one in single for s in best)
+    assert sum(best.values()) < 0.5 * min(sum(one.values()) for one in single)
