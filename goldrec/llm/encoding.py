@@ -27,7 +27,7 @@ INDEXED = 100_000
 # Characters of text whose distinct words are encoded together: bounds the memory of a task.
 TOGETHER = 40_000_000
 # Words of at most SHORT characters whose ids a Python worker remembers between batches and tasks.
-REMEMBERED, SHORT = 500_000, 40
+REMEMBERED, SHORT = 250_000, 40
 # Character codes packed into one number, of BITS each.
 PACKED, BITS = 4, 16
 
@@ -177,9 +177,9 @@ def _encode_together(pieces: Pieces, matcher: Matcher, texts: list[str]) -> list
     flat, counts = encode_words(pieces, matcher, new)
     ends, raw = (4 * np.cumsum(counts)).tolist(), flat.tobytes()
     cut = [raw[a:b] for a, b in zip([0, *ends], ends)]
-    if len(matcher.remembered) + len(new) > REMEMBERED:
-        matcher.remembered.clear()
-    matcher.remembered.update((w, ids) for w, ids in islice(zip(new, cut), REMEMBERED) if len(w) <= SHORT)
+    # The first words to come are mostly the frequent ones, so they stay once there is no more room.
+    room = REMEMBERED - len(matcher.remembered)
+    matcher.remembered.update((w, ids) for w, ids in islice(zip(new, cut), room) if len(w) <= SHORT)
     rest = iter(cut)
     held = [next(rest) if ids is None else ids for ids in held]
     flat, counts = np.frombuffer(b"".join(held), np.int32), np.fromiter(map(len, held), np.int64, len(held)) // 4
