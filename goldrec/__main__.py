@@ -48,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     j.add_argument("--fields", type=int, help="column count (default: that of the first line)")
     j = job("extract", "opportunity table copied to Parquet with counts")
     j.add_argument("--jdbc-url", help="read the table from this database; the input is then the table's name there")
-    j.add_argument("--partition-column", help="numeric column that splits the read from the database")
+    j.add_argument("--partition-column", help="integer column that splits the read from the database")
     j.add_argument("--partitions", type=int, default=10, help="number of parallel reads")
     j.add_argument("--properties", help="JSON file with further JDBC properties, such as the user and password")
     job("validity", "quarantine rows of both cell tables")
@@ -57,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def jdbc_source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The table that the extract job's options name in a database."""
-    from goldrec.sources.jdbc import id_bounds, read_jdbc
+    from goldrec.sources.jdbc import read_balanced, read_jdbc
 
     properties = {}
     if args.properties:
@@ -65,8 +65,7 @@ def jdbc_source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             properties = json.load(f)
     if not args.partition_column:
         return read_jdbc(spark, args.jdbc_url, args.tables, properties)
-    low, high = id_bounds(spark, args.jdbc_url, args.tables, args.partition_column, properties)
-    return read_jdbc(spark, args.jdbc_url, args.tables, properties, args.partition_column, low, high, args.partitions)
+    return read_balanced(spark, args.jdbc_url, args.tables, args.partition_column, properties, args.partitions)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:

@@ -39,8 +39,37 @@ def read_jdbc(
     return reader.load()
 
 
-def id_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None) -> tuple[int, int]:
-    """Smallest and greatest value of a numeric column, read with one pushed-down query."""
-    q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = read_jdbc(spark, url, q, properties).first()
-    return int(row["lo"] or 0), int(row["hi"] or 0)
+# The greatest value of each of n groups of equally many rows, in SQL that databases share.
+GROUP_ENDS_SQL = """
+SELECT MAX({column}) AS group_end
+FROM (SELECT {column}, NTILE({n}) OVER (ORDER BY {column}) AS part FROM {table} WHERE {column} IS NOT NULL) ranked
+GROUP BY part
+"""
+
+
+def range_predicates(column: str, ends: list[int]) -> list[str]:
+    """Conditions that cut a table at the given values; every row, also one without a value, meets exactly one.
+
+    Values in more than one group, such as a key that holds a third of all rows,
+    give one range of their own.
+    """
+    cuts = sorted(set(ends))[:-1]
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]
+
+
+def read_balanced(
+    spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None, num_partitions: int = 10, fetch_size: int = 1000
+) -> DataFrame:
+    """Read a table over JDBC in ranges of an integer column that hold about equally many rows.
+
+    The database ranks the column once to find where the ranges end.  Equal
+    ranges of the values, as :func:`read_jdbc` makes them, leave most rows to
+    one task if keys are skewed or have gaps.
+    """
+    query = GROUP_ENDS_SQL.format(column=column, n=num_partitions, table=table)
+    ends = [int(r[0]) for r in read_jdbc(spark, url, f"({query}) group_ends", properties).collect()]
+    options = {k: str(v) for k, v in (properties or {}).items()} | {"fetchsize": str(fetch_size)}
+    return spark.read.jdbc(url, table, predicates=range_predicates(column, ends), properties=options)
