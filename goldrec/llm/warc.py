@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,9 +29,11 @@ REVISIT_BYTES = 100
 RECORDS_PER_FILE = 15_000
 BREAK = "\r\n"
 RECORD = (
-    "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
+    "record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string, "
     "payload_digest string, payload_bytes long, fields string, payload binary"
 )
+UNREADABLE = "unreadable"
+BROKEN = (None, UNREADABLE, [], *[None] * 6)
 
 
 def _header(kind: Column, record_id: Column, length: Column, *more: Column) -> Column:
@@ -110,37 +113,50 @@ def parse(archive: bytes, payloads: bool = True) -> Iterator[tuple]:
     """Records of a WARC file, gzipped whole, by record or not at all, in the order of RECORD.
 
     Lengths come from the headers, so a payload may hold anything.  The digest
-    and size of stored payloads are computed from what was read.
+    and size of stored payloads are computed from what was read.  A response
+    that isn't HTTP is all payload.  A record that is cut off, damaged or
+    without id, type or length gives a row of type UNREADABLE.
     """
     parts = []
     while archive[:2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(archive))
+        try:
+            parts.append(member.decompress(archive))
+        except zlib.error:
+            yield BROKEN
+            break
         archive = member.unused_data
     data = memoryview(b"".join(parts) if parts else archive)
     whole, at = data.obj, 0
     while (at := whole.find(b"WARC/1.", at)) >= 0:
-        end = whole.index(b"\r\n\r\n", at)
-        lines = whole[at:end].decode("utf-8", "replace").split(BREAK)[1:]
-        head = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-        start = end + 4
-        at = start + int(head["content-length"])
-        kind, payload, digest, size, fields = head["warc-type"], None, head.get("warc-payload-digest"), None, None
+        end = whole.find(b"\r\n\r\n", at)
+        head: dict[str, list[str]] = defaultdict(list)
+        for name, _, value in (x.partition(":") for x in whole[at:end].decode("utf-8", "replace").split(BREAK)[1:]):
+            head[name.strip().lower()].append(value.strip().strip("<>"))
+        one = {k: v[0] for k, v in head.items()}
+        length, start = one.get("content-length", ""), end + 4
+        if end < 0 or not length.isdecimal() or start + int(length) > len(whole) or not {"warc-record-id", "warc-type"} <= one.keys():
+            yield BROKEN
+            at += 7
+            continue
+        at = start + int(length)
+        kind, payload, digest, size, fields = one["warc-type"], None, one.get("warc-payload-digest"), None, None
         if kind == "response":
-            body = data[whole.index(b"\r\n\r\n", start, at) + 4 : at]
+            http = whole.find(b"\r\n\r\n", start, at) if whole.startswith(b"HTTP/", start) else -1
+            body = data[http + 4 if http >= 0 else start : at]
             size, digest = len(body), "sha256:" + hashlib.sha256(body).hexdigest()
             payload = bytes(body) if payloads else None
         elif kind != "revisit":
             fields = whole[start:at].decode("utf-8", "replace")
         yield (
-            head["warc-record-id"].strip("<>"), kind, *(head[k].strip("<>") if k in head else None for k in ("warc-concurrent-to", "warc-refers-to")),
-            head.get("warc-target-uri"), digest and digest.removeprefix("sha256:"), size, fields, payload,
+            one["warc-record-id"], kind, head.get("warc-concurrent-to", []), one.get("warc-refers-to"), one.get("warc-target-uri"),
+            digest and digest.removeprefix("sha256:"), size, fields, payload,
         )
 
 
 def read_records(spark: SparkSession, source: str, payloads: bool = True) -> DataFrame:
     """One row per record of all WARC files below ``source``; without ``payloads`` that column is null."""
-    kinds = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "array<string>": pa.list_(pa.string())}
     schema = pa.schema([(n, kinds[t]) for n, t in (c.split() for c in RECORD.split(", "))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,19 +176,30 @@ def read_records(spark: SparkSession, source: str, payloads: bool = True) -> Dat
 
 
 def assemble(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``capture_id``, ``request``, ``response`` and ``metadata``.
+    """One nested row per capture: ``capture_id``, ``response``, ``request`` and ``metadata``.
 
-    A capture is a response or revisit record; ``request`` and ``metadata`` are
-    the records concurrent to it, null if there are none.
+    A capture is a response or revisit record.  ``request`` and ``metadata`` are
+    the records that name it in ``WARC-Concurrent-To`` or that it names there,
+    null if there are none; the fields of several follow each other by record id.
     """
-    def side(kind: str, *fields: str) -> DataFrame:
-        return records.where(F.col("record_type") == kind).select(F.col("concurrent_to").alias("capture_id"), F.struct("record_id", *fields).alias(kind))
-
-    main = records.where(F.col("record_type").isin("response", "revisit")).select(
+    captures = records.where(F.col("record_type").isin("response", "revisit"))
+    others = records.where(F.col("record_type").isin("request", "metadata"))
+    part = F.struct("record_id", "fields").alias("part")
+    naming = others.select(F.explode("concurrent_to").alias("capture_id"), "record_type", part)
+    named = captures.select(F.col("record_id").alias("capture_id"), F.explode("concurrent_to").alias("other"))
+    named = named.join(others.select(F.col("record_id").alias("other"), "record_type", part), "other").select(naming.columns)
+
+    def side(kind: str) -> Column:
+        parts = F.array_sort(F.collect_set(F.when(F.col("record_type") == kind, F.col("part"))))
+        whole = F.struct(F.get(parts, F.lit(0))["record_id"].alias("record_id"), F.array_join(parts["fields"], "").alias("fields"))
+        return F.when(F.size(parts) > 0, whole).alias(kind)
+
+    partners = naming.unionByName(named).groupBy("capture_id").agg(side("request"), side("metadata"))
+    main = captures.select(
         F.col("record_id").alias("capture_id"),
         F.struct("record_type", "target_uri", "refers_to", "payload_digest", "payload_bytes", "payload").alias("response"),
     )
-    return main.join(side("request", "fields"), "capture_id", "left").join(side("metadata", "fields"), "capture_id", "left")
+    return main.join(partners, "capture_id", "left")
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

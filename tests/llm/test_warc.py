@@ -44,6 +44,31 @@ def test_archives_of_others():
         assert [r[:2] for r in warc.parse(archive)] == [("urn:x", "metadata")] * 2
 
 
+def _record(kind, name, body, *more):
+    lines = [b"WARC/1.0", b"WARC-Type: " + kind, b"WARC-Record-ID: <" + name + b">", *more, b"Content-Length: %d" % len(body)]
+    return b"\r\n".join(lines) + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+
+def test_transactions_of_others(spark, scratch):
+    """Made-up archive: links in both directions, two metadata records, a response that isn't HTTP, and broken records."""
+    archive = b"".join([
+        _record(b"request", b"q1", b"GET /"), _record(b"response", b"r1", b"HTTP/1.1 200 OK\r\n\r\npage", b"WARC-Concurrent-To: <q1>", b"WARC-Concurrent-To: <m1>"),
+        _record(b"metadata", b"m1", b"a: 1\r\n"), _record(b"metadata", b"m2", b"b: 2\r\n", b"WARC-Concurrent-To: <r1>"),
+        _record(b"response", b"r2", b"example. IN A 192.0.2.1\r\n\r\n"), b"WARC/1.0\r\nWARC-Type: response\r\n\r\n",
+        _record(b"response", b"r3", b"HTTP/1.1 200 OK\r\n\r\ncut off")[:-9],
+    ])
+    with open(f"{scratch}/a.warc", "wb") as f:
+        f.write(archive)
+    with open(f"{scratch}/b.warc.gz", "wb") as f:
+        f.write(gzip.compress(_record(b"response", b"r4", b"x"))[:30] + b"broken")
+    records = warc.read_records(spark, scratch)
+    assert records.where(f"record_type = '{warc.UNREADABLE}'").count() >= 2
+    rows = {r.capture_id: r for r in warc.assemble(records).collect()}
+    assert set(rows) == {"r1", "r2"} and warc.assemble(records).count() == 2
+    assert (rows["r1"].request.fields, rows["r1"].metadata.fields, bytes(rows["r1"].response.payload)) == ("GET /", "a: 1\r\nb: 2\r\n", b"page")
+    assert (rows["r2"].request, bytes(rows["r2"].response.payload)) == (None, b"example. IN A 192.0.2.1\r\n\r\n")
+
+
 def test_no_rows(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/warc")
     assert warc.assemble(warc.read_records(spark, f"{scratch}/warc")).count() == 0
