@@ -27,7 +27,7 @@ def latest_cells(
     cannot change the pick.
 
     Plan: the family and qualifier filters reach the Parquet scan, then one
-    hash aggregate on ``row_key``.  ``max_by`` is combined map-side, so a
+    sort aggregate on ``row_key``.  ``max_by`` is combined map-side, so a
     record rewritten millions of times sends one row per task to the shuffle.
     """
     if not isinstance(qualifiers, Mapping):
