@@ -31,6 +31,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType
 
 WINDOW, PHRASE = 35, 5
@@ -222,8 +223,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # At most one row per shard and window.
     times = F.sum("n").over(Window.partitionBy("window"))
     repeated = near.withColumn("times", times).where("times > 1").select("shard", "window").mapInArrow(_pack_windows, "shard int, given binary")
-    arrow = pa.int64() if kind.typeName() == "long" else pa.int32() if kind.typeName() == "integer" else pa.string()
-    return meet(repeated).mapInArrow(_by_shard(_remove(arrow)), f"doc_id {kind.simpleString()}, n_words long, n_removed long, kept_text binary").withColumn(
+    return meet(repeated).mapInArrow(_by_shard(_remove(to_arrow_type(kind))), f"doc_id {kind.simpleString()}, n_words long, n_removed long, kept_text binary").withColumn(
         "kept_text", F.col("kept_text").cast("string")
     )
 

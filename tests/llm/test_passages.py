@@ -42,3 +42,11 @@ def test_odd_rows(documents, nothing, nameless):
     assert {r.doc_id: tuple(r)[1:] for r in rows} == dict(zip(texts, left_over(texts.values())))
     assert passages.remove_repeated(nothing).count() == 0
     assert passages.remove_repeated(nameless).count() == 4
+
+
+@pytest.mark.parametrize("kind", ["smallint", "decimal(10,2)", "date", "binary", "string"])
+def test_ids_of_any_type(spark, kind):
+    value = "date_add(date'2020-01-01', cast(id AS int))" if kind == "date" else f"cast(cast(id AS string) AS {kind})"
+    docs = spark.range(3).selectExpr(f"{value} AS doc_id", "if(id < 2, concat_ws(' ', transform(sequence(1, 40), x -> concat('w', x))), 'other') AS text")
+    rows = passages.remove_repeated(docs).collect()
+    assert {str(r.doc_id): r.n_removed for r in rows} == {str(r.doc_id): 0 if r.text == "other" else 40 for r in docs.collect()}
