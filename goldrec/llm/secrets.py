@@ -45,6 +45,8 @@ MORE_RULES = (
 )
 # More alternative strings than this are not told apart in a query.
 ALTERNATIVES = 64
+# Matches of one text whose positions are summed up together.
+BLOCK = 128
 
 
 def _literals(items) -> tuple[set[str] | None, set[str] | None]:
@@ -109,24 +111,48 @@ def candidates(index: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Array of (start, order, end, kind) of the rule's matches, in code points."""
+    """Array of (start, order, end, kind) of the rule's matches, in code points.
+
+    Positions are running sums.  Each step of a fold copies the list it adds to,
+    so matches are summed in blocks, and a text with very many stays cheap.
+    """
     pattern = F.lit(rule.pattern)
     gaps = F.split(text, rule.pattern, -1)
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>").alias("found"))
     parts = F.arrays_zip(
         F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
     )
+    sizes = F.transform(parts, lambda x: F.struct(
+        F.length(x["gap"]).alias("gap"), F.length(x["hit"]).alias("hit"), (F.length(x["part"]) >= rule.least).alias("counts")
+    ))
+
+    def block(sizes: Column, first: Column) -> Column:
+        items = F.slice(sizes, first + 1, BLOCK)
+        return F.struct(F.aggregate(items, F.lit(0), lambda n, x: n + x["gap"] + x["hit"]).alias("length"), items.alias("items"))
+
+    def place(acc: Column, b: Column) -> Column:
+        one = F.struct(acc["at"].alias("at"), b["items"].alias("items"))
+        return F.struct((acc["at"] + b["length"]).alias("at"), F.array_append(acc["found"], one).alias("found"))
 
     def step(acc: Column, x: Column) -> Column:
-        first = acc["at"] + F.length(x["gap"])
-        last = first + F.length(x["hit"])
+        first = acc["at"] + x["gap"]
+        last = first + x["hit"]
         one = F.struct(first.alias("start"), F.lit(order).alias("rank"), last.alias("end"), F.lit(rule.kind).alias("kind"))
-        grown = F.when(F.length(x["part"]) >= rule.least, F.array_append(acc["found"], one)).otherwise(acc["found"])
-        return F.struct(last.alias("at"), grown.alias("found"))
+        return F.struct(last.alias("at"), F.when(x["counts"], F.array_append(acc["found"], one)).otherwise(acc["found"]).alias("found"))
+
+    def start(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(f"array<struct<{kind}>>").alias("found"))
+
+    def spans(sizes: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(sizes) - 1, F.lit(0)), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda i: block(sizes, i))
+        placed = F.aggregate(blocks, start(F.lit(0), "at:int,items:array<struct<gap:int,hit:int,counts:boolean>>"), place, lambda acc: acc["found"])
+        none = "start:int,rank:int,end:int,kind:string"
+        return F.flatten(F.transform(placed, lambda b: F.aggregate(b["items"], start(b["at"], none), step, lambda acc: acc["found"])))
 
-    return F.aggregate(parts, start, step, lambda acc: acc["found"])
+    # Named by a function of one item, the sizes are found once and not for each block.
+    return F.flatten(F.transform(F.array(sizes), spans))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 
@@ -50,3 +51,10 @@ def test_ids_of_any_type(spark, kind):
     docs = spark.range(3).selectExpr(f"{value} AS doc_id", "if(id < 2, concat_ws(' ', transform(sequence(1, 40), x -> concat('w', x))), 'other') AS text")
     rows = passages.remove_repeated(docs).collect()
     assert {str(r.doc_id): r.n_removed for r in rows} == {str(r.doc_id): 0 if r.text == "other" else 40 for r in docs.collect()}
+
+
+def test_digests_of_a_table(spark, scratch):
+    texts = made_up(5) + [None, "", "é"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    want = {i: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, (n, gone, kept) in enumerate(left_over(texts))}
+    assert {r.doc_id: tuple(r)[1:] for r in passages.document_passages(spark, scratch).collect()} == want
