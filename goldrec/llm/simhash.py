@@ -3,9 +3,10 @@
 A fingerprint has 64 bits, each set by a majority vote over the hashes of the
 text's word shingles.  Equal fingerprints are merged first, so a group of
 copies of any size costs one entry.  The distinct fingerprints are dealt into
-shards: with bits cut into ``max_bits + 2`` bands, two fingerprints within
-``max_bits`` agree on at least two whole bands, so for every pair of bands
-there are shards of fingerprints that agree on both.  Each shard is a BK-tree,
+shards: with bits cut into ``max_bits + 1`` bands, two fingerprints within
+``max_bits`` agree on at least one whole band, so for every band there are
+shards of fingerprints that agree on it.  Where those would be large, the bits
+are cut into more bands, and shards agree on two or more.  Each shard is a BK-tree,
 whose children are keyed by their Hamming distance to the parent, and a search
 follows only the edges within the radius.  A shard reports a spanning set of
 its links, never all pairs, and connected components merge them.
@@ -31,6 +32,8 @@ BITS = 64
 VOTES, VISITS = 1 << 16, 1 << 21
 # Fingerprints gathered before their shards are searched.
 GATHER = 200_000
+# A shard of evenly spread fingerprints holds no more than this on average.
+SHARD_CODES = 4096
 
 
 def fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -131,11 +134,16 @@ def near_roots(codes: np.ndarray, shard: np.ndarray, radius: int) -> np.ndarray:
     return parent
 
 
-def _bands(radius: int) -> list[int]:
-    """Masks of every pair of bands."""
-    edges = [round(i * BITS / (radius + 2)) for i in range(radius + 3)]
+def _bands(radius: int, codes: int) -> list[int]:
+    """Masks of the bits that shards agree on, so many that shards of ``codes`` fingerprints stay small.
+
+    Cut into ``radius + n`` bands, fingerprints within the radius agree on at least n.
+    """
+    most = BITS - radius
+    shared = next((n for n in range(1, most) if codes >> (BITS * n // (radius + n)) <= SHARD_CODES), most)
+    edges = [round(i * BITS / (radius + shared)) for i in range(radius + shared + 1)]
     bands = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(bands, 2)]
+    return [sum(some) for some in combinations(bands, shared)]
 
 
 def _search(radius: int):
@@ -175,7 +183,7 @@ def linked_fingerprints(codes: DataFrame, radius: int) -> DataFrame:
     """
     shards = F.explode(F.array(*[
         F.struct(F.lit(i).alias("mask"), F.col("code").bitwiseAND(F.lit(m - (m >> 63 << 64))).alias("part"))
-        for i, m in enumerate(_bands(radius))
+        for i, m in enumerate(_bands(radius, codes.count()))
     ]))
     dealt = codes.select("code", shards.alias("s")).select("s.mask", "s.part", "code")
     return dealt.repartition("mask", "part").sortWithinPartitions("mask", "part").mapInArrow(_search(radius), "a long, b long")

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from goldrec.llm import simhash
@@ -38,7 +39,20 @@ def test_documents_match_all_pairs(documents):
     assert codes[4] == codes[5] == codes[6] == 0 and want[6] == 4
 
 
-def test_trees_find_links_of_chains_and_clusters(spark):
+@pytest.mark.parametrize("codes", [0, 10**6, 10**9, 10**12])
+def test_fingerprints_within_the_radius_share_a_shard(codes):
+    rng = random.Random(codes)
+    for radius in (0, 1, 3, 6):
+        masks = simhash._bands(radius, codes)
+        for _ in range(300):
+            apart = sum(1 << b for b in rng.sample(range(64), radius))
+            assert any(not apart & m for m in masks)
+
+
+@pytest.mark.parametrize("expected", [400, 10**9])
+def test_trees_find_links_of_chains_and_clusters(spark, monkeypatch, expected):
+    bands = simhash._bands
+    monkeypatch.setattr(simhash, "_bands", lambda radius, codes: bands(radius, expected))
     rng = random.Random(5)
     codes = []
     for _ in range(30):
