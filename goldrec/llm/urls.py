@@ -4,8 +4,8 @@ A rule is a host suffix with a path prefix, such as ``example.com/en/``.  URLs
 that no rule covers are judged by gradient-boosted trees on lexical features:
 length, depth, digit ratio, entropy, parameter counts, and how often labelled
 URLs of the same site were blocked.  The model is trained on labelled URLs;
-:func:`labelled_by_terms` makes labels from a list of host-name terms where no
-reviewed ones exist.
+where no reviewed ones exist, :func:`labelled_by_content` makes labels from what
+captured pages say, so that URLs can be judged before they are fetched.
 """
 
 from __future__ import annotations
@@ -30,8 +30,12 @@ RULES = {
 # The trees are fitted on about this many labelled URLs at most, chosen by a hash.
 TRAINING_ROWS = 20_000
 FOLDS = 10
-# Parts of host names that mark a site as spam, gambling, adult or advertising.
+# Words of a page that mark it as spam, gambling, adult or advertising.
 SEED_TERMS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra", "xxx")
+# A page with fewer words outside its menus and footers isn't worth fetching.
+LEAST_WORDS = 50
+HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
+FRAME = r"(?is)<(nav|header|footer|aside|form)\b.*?</\1\s*>"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = (
     "length", "host_length", "path_length", "depth", "labels", "digit_ratio", "entropy", "parameters",
@@ -142,10 +146,17 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 10, depth
     return UrlModel(fitted, suffixes, overall)
 
 
-def labelled_by_terms(urls: DataFrame, terms: tuple[str, ...] = SEED_TERMS) -> DataFrame:
-    """``url`` and ``label`` of every non-null URL: 1.0 if a part of its host name is one of the terms."""
-    parts = F.split(host(F.col("url")), "[.-]")
-    return urls.where("url IS NOT NULL").select("url", F.arrays_overlap(parts, F.array(*map(F.lit, terms))).cast("double").alias("label"))
+def labelled_by_content(pages: DataFrame, terms: tuple[str, ...] = SEED_TERMS, least: int = LEAST_WORDS) -> DataFrame:
+    """``url`` and ``label`` of every page with ``url`` and ``html``.
+
+    The label is 1.0 if the page's text has one of the terms as a word, or fewer
+    than ``least`` words outside menus, headers, footers, asides and forms.
+    """
+    shown = F.regexp_replace("html", HIDDEN, " ")
+    named = F.regexp_like(F.regexp_replace(shown, "<[^>]*>", " "), F.lit(rf"(?i)\b({'|'.join(terms)})\b"))
+    prose = F.regexp_replace(F.regexp_replace(shown, FRAME, " "), "<[^>]*>", " ")
+    thin = F.regexp_count(prose, F.lit(r"\S+")) < least
+    return pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", (named | thin).cast("double").alias("label"))
 
 
 def judge_urls(
@@ -161,7 +172,8 @@ def judge_urls(
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = reduce(lambda e, r: e.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), ""))
     ruled = ruled.withColumn("verdict", verdict)
-    known = labelled.select("url", "label").withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
+    # Labels may cost a look at every page, so they are made once.
+    known = saved(labelled.select("url", "label"), "labels").withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
     kinds = known.agg(F.min("label"), F.max("label")).first()
     if kinds[0] == kinds[1]:
         scored = ruled.withColumn("block_probability", F.lit(kinds[0] or 0.0))
@@ -178,4 +190,4 @@ def judge_urls(
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every URL of the pages table."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
-    return judge_urls(pages, RULES, labelled_by_terms(pages))
+    return judge_urls(pages, RULES, labelled_by_content(pages))
