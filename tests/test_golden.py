@@ -3,9 +3,12 @@
 All values below are made up for the tests.
 """
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from goldrec.functions.xml import prepared, prepared_fragments, scanned
+from goldrec.functions.xml import prepared, prepared_fragments, scanned, scanner
 from goldrec.functions.xmlscan import cut_elements, is_well_formed
 from goldrec.operators import individual as ind
 from goldrec.operators import provider as prov
@@ -215,6 +218,27 @@ def test_element_cutting():
     assert not is_well_formed('<!DOCTYPE a SYSTEM "http://example.invalid/a.dtd"><a/>')
 
 
+def test_fragments_of_a_batch_are_not_held_together():
+    docs = [f"<a><b>{i:01000}</b></a>" for i in range(4000)]
+    batch, rows = pa.array(docs), 0
+    tracemalloc.start()
+    try:
+        for part in scanner({"b": ("//b", None)})(iter([batch])):
+            assert part.field("b")[0].as_py() == [f"<b>{rows:01000}</b>"]
+            rows += len(part)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(docs) and peak < sum(map(len, docs)) / 5
+
+
+def test_fragments_stay_with_their_rows(spark):
+    ids = spark.range(0, 1050, 1, 1)
+    text = F.when(F.col("id") % 7 > 0, F.format_string("<a><b>%d</b></a>", "id"))
+    got = ids.select("id", scanned(text, {"b": ("//b", None)}).alias("s")).collect()
+    assert [(r.id, r.s.ok, r.s.b) for r in got] == [(i, i % 7 > 0, [f"<b>{i}</b>"] if i % 7 else None) for i in range(1050)]
+
+
 def test_one_python_pass_per_record(spark, small_dir, capsys):
     iplan.individual_snapshot_lines(spark, small_dir).explain()
     plan = capsys.readouterr().out
