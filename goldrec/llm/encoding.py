@@ -4,18 +4,18 @@ The distinct words of a batch are put one after another, and a suffix array
 indexes that text to the depth of the longest piece.  A binary search finds the
 range of suffixes that start with each piece, so all occurrences of all pieces
 are known at once.  They are the edges of a lattice; sorted by where they end,
-they are relaxed in one pass that leaves one last piece for each position.
+they are relaxed in one pass that leaves one last piece for each position.  The
+words don't depend on each other, so the pass goes through all of them side by side.
 """
 
 from __future__ import annotations
 
 import os
-from collections import defaultdict
-from collections.abc import Iterable
-from itertools import count, islice
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +24,27 @@ from goldrec.llm.pieces import Pieces, read_pieces
 MODEL = "piece_bpe_32k.model"
 # Characters indexed together, unless one word is longer.
 INDEXED = 100_000
-# Characters of text whose distinct words are encoded together: bounds the memory of a task.
-TOGETHER = 40_000_000
-# Words of at most SHORT characters whose ids a Python worker remembers between batches and tasks.
-REMEMBERED, SHORT = 250_000, 40
+# Bytes of text that are encoded, checked and answered together, unless one text is longer: bounds the memory of a task.
+TOGETHER = 4_000_000
+# Words of at most SHORT bytes whose ids a Python worker remembers between batches and tasks.
+REMEMBERED, SHORT = 500_000, 40
+# Words are relaxed side by side as long as so many of them have characters left.
+ABREAST = 64
+# Decisions about pairs of pieces at hand: 2 to the power of JUDGED.
+JUDGED = 20
 # Character codes packed into one number, of BITS each.
 PACKED, BITS = 4, 16
 
 
 class Matcher:
-    """Finds every occurrence of every piece in a text."""
+    """Finds every occurrence of every piece in a text, and remembers the ids of frequent words."""
 
     def __init__(self, pieces: Pieces):
-        self.remembered: dict[str, bytes] = {}
+        self.pieces = pieces
+        # Remembered words, all their ids in a row, and the number of ids of each.
+        self.words, self.flat, self.counts = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        # Pairs of pieces, each at a place that follows from the pair, with the decision as the last bit.
+        self.judged = np.full(1 << JUDGED, -1)
         texts = sorted(pieces.ids, key=pieces.ids.get)
         alphabet = sorted(set("".join(texts)))
         # 0 stands for characters that occur in no piece, and for what is past the end.
@@ -52,6 +60,38 @@ class Matcher:
         padded[np.arange(padded.shape[1]) >= self.sizes[:, None]] = (1 << BITS) - 1
         self.high = self._pack(padded)
 
+    def __reduce__(self):
+        """Python workers get the vocabulary and build their own matcher, which starts without memories."""
+        return Matcher, (self.pieces,)
+
+    def remember(self, words: pa.StringArray, flat: np.ndarray, counts: np.ndarray) -> None:
+        """Keep the ids of new words while there is room: the first words to come are mostly the frequent ones."""
+        room = REMEMBERED - len(self.words)
+        if room > 0:
+            kept = pc.binary_length(words).to_numpy() <= SHORT
+            kept &= np.cumsum(kept) <= room
+            self.words = pa.concat_arrays([self.words, words.filter(pa.array(kept))])
+            self.flat = np.concatenate([self.flat, flat[np.repeat(kept, counts)]])
+            self.counts = np.concatenate([self.counts, counts[kept]])
+
+    def follow(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """:meth:`Pieces.follows` for many pairs."""
+        size = len(self.pieces.texts)
+        keys = (before + 1) * size + ids
+        held = self.judged[self._places(keys)]
+        new = np.flatnonzero(held >> 1 != keys)
+        if len(new):
+            pairs, where = np.unique(keys[new], return_inverse=True)
+            fits = [self.pieces.follows(k // size - 1, k % size) for k in pairs.tolist()]
+            pairs = pairs << 1 | np.array(fits)
+            self.judged[self._places(pairs >> 1)] = pairs
+            held[new] = pairs[where]
+        return (held & 1).astype(bool)
+
+    @staticmethod
+    def _places(keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - JUDGED)).astype(np.int64)
+
     def _pack(self, codes: np.ndarray) -> np.ndarray:
         """Columns of PACKED characters each, the first one leading."""
         parts = codes.reshape(len(codes), self.width, PACKED)
@@ -109,102 +149,152 @@ class Matcher:
         return order
 
 
-def relax(pieces: Pieces, n: int, edges: np.ndarray) -> tuple[list[int], list[int]]:
+def relax(matcher: Matcher, starts: np.ndarray, sizes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position the last piece of the encoding up to it (-1: an unknown character) and where that starts.
 
-    ``n`` is the length of the text.  An unknown character joins no piece, so
-    whatever follows it is encoded as at the start.  Exactly one of the edges
-    that end at a position is the last piece there, so the shortest needs no
-    test once the longer ones have failed.
+    ``starts`` and ``sizes`` say where the words are.  An unknown character
+    joins no piece, so whatever follows it is encoded as at the start.  Exactly
+    one of the edges that end at a position is the last piece there, so the
+    shortest needs no test once the longer ones have failed.
     """
-    last, back = [-1] * (n + 1), list(range(-1, n))
-    known, size = pieces.known, len(pieces.texts)
-    ends = edges >> 26
-    upto = np.searchsorted(ends, np.arange(1, n + 1), "right").tolist()
-    starts = (ends - 63 + (edges >> 20 & 63)).tolist()
-    ids = (edges & 0xFFFFF).tolist()
-    i = 0
-    for end, after in enumerate(upto, 1):
-        if i < after:
-            shortest = after - 1
-            while i < shortest:
-                before = last[starts[i]]
+    n = int((starts + sizes).max(initial=0))
+    last, back = np.full(n + 1, -1), np.arange(-1, n)
+    ends, ids = edges >> 26, edges & 0xFFFFF
+    begins = ends - 63 + (edges >> 20 & 63)
+    upto = np.cumsum(np.bincount(ends, minlength=n + 1))
+    longest_first = np.argsort(-sizes)
+    starts, sizes = starts[longest_first], sizes[longest_first]
+    # Number of words with more characters than each depth.
+    left = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes.max(initial=0)), "right")
+    depth = 0
+    while depth < len(left) and left[depth] >= ABREAST:
+        at = starts[: left[depth]] + depth + 1
+        edge, shortest = upto[at - 1], upto[at] - 1
+        found = edge <= shortest
+        open_ = np.flatnonzero(edge < shortest)
+        while len(open_):
+            tried = edge[open_]
+            open_ = open_[~matcher.follow(last[begins[tried]], ids[tried])]
+            edge[open_] += 1
+            open_ = open_[edge[open_] < shortest[open_]]
+        at, edge = at[found], edge[found]
+        last[at], back[at] = ids[edge], begins[edge]
+        depth += 1
+    if depth < len(left):
+        for start, size in zip(starts[: left[depth]].tolist(), sizes.tolist()):
+            _relax_rest(matcher.pieces, last[start : start + size + 1], back[start : start + size + 1], start, depth, upto, begins, ids)
+    return last, back
+
+
+def _relax_rest(pieces: Pieces, last: np.ndarray, back: np.ndarray, start: int, depth: int, upto: np.ndarray, begins: np.ndarray, ids: np.ndarray) -> None:
+    """The rest of one long word, from ``depth`` on."""
+    first = upto[start + depth]
+    after = (upto[start + depth + 1 : start + len(last)] - first).tolist()
+    begins, ids = (begins[first : first + after[-1]] - start).tolist(), ids[first : first + after[-1]].tolist()
+    done, known, size, i = last.tolist(), pieces.known, len(pieces.texts), 0
+    for end, stop in enumerate(after, depth + 1):
+        if i < stop:
+            while i < stop - 1:
+                before = done[begins[i]]
                 fits = known.get((before + 1) * size + ids[i])
                 if fits or fits is None and pieces.follows(before, ids[i]):
                     break
                 i += 1
-            last[end], back[end] = ids[i], starts[i]
-            i = after
-    return last, back
+            done[end], back[end] = ids[i], start + begins[i]
+            i = stop
+    last[:] = done
 
 
 def encode_words(pieces: Pieces, matcher: Matcher, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in a row, and the number of ids of each word."""
-    parts, counts, at = [np.zeros(0, np.int32)], [], 0
+    parts, counts, at = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
     while at < len(words):
         size, upto = 0, at
         while upto < len(words) and (upto == at or size + len(words[upto]) <= INDEXED):
             size += len(words[upto]) + 1
             upto += 1
         # NUL is in no piece, so no match crosses from one word into the next.
-        text = "\0".join(words[at:upto])
-        edges = matcher.edges(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32))
-        last, back = relax(pieces, len(text), edges)
-        flat, start = [], 0
-        for word in words[at:upto]:
-            ids, i = [], start + len(word)
-            while i > start:
-                if last[i] < 0:
-                    ids += reversed(pieces.spell(text[i - 1]))
-                else:
-                    ids.append(last[i])
-                i = back[i]
-            ids.reverse()
-            flat += ids
-            counts.append(len(ids))
-            start += len(word) + 1
-        parts.append(np.array(flat, np.int32))
+        text = np.frombuffer("\0".join(words[at:upto]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        sizes = np.fromiter(map(len, words[at:upto]), np.int64, upto - at)
+        ends = np.cumsum(sizes + 1) - 1
+        last, back = relax(matcher, ends - sizes, sizes, matcher.edges(text))
+        # From the end of each word back to its start, piece by piece.
+        is_start, passed = np.zeros(len(last), bool), np.zeros(len(last), bool)
+        is_start[ends - sizes] = True
+        here = ends
+        while len(here := here[~is_start[here]]):
+            passed[here] = True
+            here = back[here]
+        passed = np.flatnonzero(passed)
+        ids, n = last[passed], np.ones(len(passed), np.int64)
+        unknown = np.flatnonzero(ids < 0)
+        if len(unknown):
+            spelled = [pieces.spell(chr(c)) for c in text[passed[unknown] - 1].tolist()]
+            n[unknown] = list(map(len, spelled))
+            is_unknown = np.repeat(ids < 0, n)
+            ids = np.repeat(ids, n)
+            ids[is_unknown] = [i for s in spelled for i in s]
+        total = np.r_[0, np.cumsum(n)][np.searchsorted(passed, ends, "right")]
+        parts.append(ids.astype(np.int32))
+        counts.append(np.diff(total, prepend=0))
         at = upto
-    return np.concatenate(parts), np.array(counts, np.int64)
-
-
-def _encode_together(pieces: Pieces, matcher: Matcher, texts: list[str]) -> list[np.ndarray]:
-    """Ids of each text; a word that several of them hold, or that the matcher remembers, is encoded once."""
-    numbers: dict[str, int] = defaultdict(count().__next__)
-    used = [np.fromiter(map(numbers.__getitem__, pieces.words(t)), np.int32) for t in texts]
-    held = list(map(matcher.remembered.get, numbers))
-    new = [word for word, ids in zip(numbers, held) if ids is None]
-    flat, counts = encode_words(pieces, matcher, new)
-    ends, raw = (4 * np.cumsum(counts)).tolist(), flat.tobytes()
-    cut = [raw[a:b] for a, b in zip([0, *ends], ends)]
-    # The first words to come are mostly the frequent ones, so they stay once there is no more room.
-    room = REMEMBERED - len(matcher.remembered)
-    matcher.remembered.update((w, ids) for w, ids in islice(zip(new, cut), room) if len(w) <= SHORT)
-    rest = iter(cut)
-    held = [next(rest) if ids is None else ids for ids in held]
-    flat, counts = np.frombuffer(b"".join(held), np.int32), np.fromiter(map(len, held), np.int64, len(held)) // 4
-    first = np.cumsum(counts) - counts
-    out = []
-    for words in used:
-        n = counts[words]
-        out.append(flat[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[words], n)])
-    return out
-
-
-def encode_batch(pieces: Pieces, matcher: Matcher, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and where each text's ids start, with the end added."""
-    parts, held, size = [np.zeros(0, np.int32)], [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size > TOGETHER:
-            parts += _encode_together(pieces, matcher, held)
-            held, size = [], 0
-    parts += _encode_together(pieces, matcher, held)
-    return np.concatenate(parts), np.cumsum([len(p) for p in parts])
-
-
-_MATCHERS: dict[int, Matcher] = {}
+    return np.concatenate(parts), np.concatenate(counts)
+
+
+def split_words(texts: pa.StringArray, prefix: bool) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts in a row, cut as :meth:`Pieces.words` does, and where each text's words start, with the end added."""
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "▁", " ")
+    if prefix:
+        texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    space, line = data == ord(" "), data == ord("\n")
+    begins = line.copy()
+    begins[1:] |= line[:-1] | space[1:] & ~space[:-1]
+    begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    at = np.flatnonzero(begins)
+    words = pa.StringArray.from_buffers(len(at), pa.py_buffer(np.r_[at, len(data)].astype(np.int32)), pa.py_buffer(data))
+    return words, np.searchsorted(at, offsets)
+
+
+def encode_batch(pieces: Pieces, matcher: Matcher, texts: pa.StringArray | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and where each text's ids start, with the end added.
+
+    A word that several texts hold, or that the matcher remembers, is encoded once.
+    """
+    words, firsts = split_words(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), pieces.prefix)
+    words = words.dictionary_encode()
+    held = pc.index_in(words.dictionary, value_set=matcher.words)
+    new = words.dictionary.filter(held.is_null())
+    flat, counts = encode_words(pieces, matcher, new.to_pylist())
+    # Where each distinct word stands among the remembered ones with the new ones after them.
+    place = pc.fill_null(held, -1).to_numpy().copy()
+    place[place < 0] = np.arange(len(new)) + len(matcher.words)
+    all_flat, all_counts = np.concatenate([matcher.flat, flat]), np.concatenate([matcher.counts, counts])
+    matcher.remember(new, flat, counts)
+    used = place[words.indices.to_numpy()]
+    n = all_counts[used]
+    upto = np.r_[0, np.cumsum(n)]
+    shift = (np.cumsum(all_counts) - all_counts)[used] - upto[:-1]
+    return all_flat[np.arange(upto[-1]) + np.repeat(shift, n)], upto[firsts]
+
+
+def answers(matcher: Matcher, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """``piece_ids`` and ``restored`` for Arrow batches of texts, in parts of a batch.
+
+    So a worker never holds the words and ids of a whole batch, which take much more room than its texts.
+    """
+    pieces = matcher.pieces
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(), dtype=np.int64) // TOGETHER
+        cuts = (np.flatnonzero(np.diff(part)) + 1).tolist()
+        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            texts = batch.slice(a, b - a).cast(pa.string())
+            flat, offsets = encode_batch(pieces, matcher, texts)
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+            restored = pc.equal(pieces.decode_lists(ids), pc.fill_null(texts, "").cast(pa.binary()))
+            yield pa.StructArray.from_arrays([ids, restored], ["piece_ids", "restored"])
 
 
 def encoded(spark: SparkSession, text: Column, pieces: Pieces) -> Column:
@@ -212,17 +302,12 @@ def encoded(spark: SparkSession, text: Column, pieces: Pieces) -> Column:
 
     Null and empty texts have no pieces.
     """
-    shared = spark.sparkContext.broadcast(pieces)
+    # What the matcher remembers lasts as long as a worker holds this broadcast, over all tasks of a job.
+    shared = spark.sparkContext.broadcast(Matcher(pieces))
 
     @F.arrow_udf("piece_ids array<int>, restored boolean")
-    def of(texts: pa.Array) -> pa.Array:
-        own = shared.value
-        matcher = _MATCHERS.get(id(own)) or _MATCHERS.setdefault(id(own), Matcher(own))
-        flat, offsets = encode_batch(own, matcher, (t.as_py() for t in texts))
-        spans = zip(texts, offsets, offsets[1:])
-        restored = pa.array(((t.as_py() or "") == own.decode(flat[a:b].tolist()) for t, a, b in spans), pa.bool_())
-        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
-        return pa.StructArray.from_arrays([ids, restored], ["piece_ids", "restored"])
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return answers(shared.value, batches)
 
     # One evaluation per row, however many of its fields are used.
     return of.asNondeterministic()(text)

@@ -13,9 +13,14 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 # Remembered decisions about pairs of pieces; older ones are dropped beyond it.
 REMEMBERED = 1_000_000
+# Rank of neighbours that make no piece.
+NEVER = float("inf")
 
 
 @dataclass
@@ -28,25 +33,52 @@ class Pieces:
     byte_ids: list[int]
     prefix: bool
     known: dict[int, bool] = field(default_factory=dict)
+    steps: dict[int, list] = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
         self.by_id = {i: t for t, i in self.ids.items()}
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}}
-
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text: the neighbours with the best piece merge first, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, float("inf")) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == float("inf"):
-                break
-            i = ranks.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return self.__dict__ | {"known": {}, "steps": {}}
+
+    def merging(self, piece: int) -> list[tuple[float, str, str]]:
+        """How a piece's own text merges: before each merge its rank, the first part and the last one.
+
+        The neighbours with the best piece merge first, the leftmost of equals.
+        Empty if they don't end as this one piece.
+        """
+        steps = self.steps.get(piece)
+        if steps is None:
+            parts, steps = list(self.by_id[piece]), []
+            while True:
+                ranks = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+                best = min(ranks, default=NEVER)
+                steps.append((best, parts[0], parts[-1]))
+                if best == NEVER:
+                    break
+                i = ranks.index(best)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            self.steps[piece] = steps = steps if len(parts) == 1 else []
+        return steps
+
+    def _apart(self, before: int, piece: int) -> bool:
+        """Whether no merge crosses from one piece into the next while both of their texts merge."""
+        left, right = self.merging(before), self.merging(piece)
+        if not left or not right:
+            return False
+        i = j = 0
+        while True:
+            (a, _, last), (b, first, _) = left[i], right[j]
+            across = self.ranks.get(last + first, NEVER)
+            if across < a and across <= b:
+                return False
+            if a == b == NEVER:
+                return True
+            if a <= b:
+                i += 1
+            else:
+                j += 1
 
     def follows(self, before: int, piece: int) -> bool:
         """Whether ``piece`` stays whole right after ``before`` (-1: the start or an unknown character)."""
@@ -55,9 +87,7 @@ class Pieces:
         if fits is None:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            own = self.by_id[piece]
-            parts = [own] if before < 0 else [self.by_id[before], own]
-            fits = self.known[key] = self.merged("".join(parts)) == parts
+            fits = self.known[key] = bool(self.merging(piece)) if before < 0 else self._apart(before, piece)
         return fits
 
     def spell(self, char: str) -> list[int]:
@@ -76,6 +106,17 @@ class Pieces:
         text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.prefix and text[:1] == " " else text
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """UTF-8 texts of many lists of ids, none of them null."""
+        parts = pa.array(self.texts, pa.binary()).take(lists.values)
+        starts = np.frombuffer(parts.buffers()[1], np.int32)[lists.offsets.to_numpy()]
+        data = np.frombuffer(parts.buffers()[2] or b"", np.uint8)
+        if self.prefix:
+            first = starts[:-1][starts[:-1] < starts[1:]]
+            added = first[data[first] == ord(" ")]
+            data, starts = np.delete(data, added), starts - np.searchsorted(added, starts).astype(np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts), pa.py_buffer(data)])
+
 
 def read_pieces(model_file: str) -> Pieces:
     """Vocabulary of a model of the merging kind, without text normalisation and with byte pieces."""

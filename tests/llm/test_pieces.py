@@ -2,11 +2,14 @@
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from goldrec.llm.encoding import MODEL, Matcher, encode, encode_batch
+from goldrec.llm import encoding
+from goldrec.llm.encoding import MODEL, Matcher, answers, encode, encode_batch
 from goldrec.llm.pieces import read_pieces
 from goldrec.llm.token_counts import CountingTrie, count_batch, count_tokens
 
@@ -44,3 +47,30 @@ def test_documents(library, documents, nothing):
     counts = {r.doc_id: r.n_tokens for r in count_tokens(documents, MODEL_FILE).collect()}
     assert counts == {r.doc_id: r.n_pieces for r in rows}
     assert encode(nothing, MODEL_FILE).count() == count_tokens(nothing, MODEL_FILE).count() == 0
+
+
+def test_long_words_and_unknown_characters(library, pieces):
+    """Made-up words of very different lengths: many are encoded side by side, the rest of the longest on their own."""
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("aeinrst日é😀\x00", k=2 ** rng.randint(0, 12))) for _ in range(300)]
+    parts = answers(Matcher(pieces), [pa.array(texts), pa.array([None, *texts]), pa.array([], pa.string())])
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [r["piece_ids"] for r in rows] == [library.encode(t) for t in [*texts, "", *texts]]
+    assert all(r["restored"] for r in rows)
+
+
+def test_memory_of_a_batch(pieces, write, monkeypatch):
+    """A batch of many texts takes hardly more memory than a share of it, as it is answered in parts."""
+    monkeypatch.setattr(encoding, "TOGETHER", 100_000)
+    batch, matcher = pa.array([write(i % 50) for i in range(3000)]), Matcher(pieces)
+
+    def peak(texts):
+        tracemalloc.start()
+        rows = sum(map(len, answers(matcher, [texts])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == len(texts)
+        return most
+
+    peak(batch.slice(0, 50))
+    assert peak(batch) < 2 * peak(batch.slice(0, 100))
