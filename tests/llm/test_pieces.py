@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import tracemalloc
 
 import pyarrow as pa
@@ -74,3 +75,24 @@ def test_memory_of_a_batch(pieces, write, monkeypatch):
 
     peak(batch.slice(0, 50))
     assert peak(batch) < 2 * peak(batch.slice(0, 100))
+
+
+def test_new_words_are_encoded_side_by_side(pieces, monkeypatch):
+    """Python runs fewer lines than the words have characters, once it is known which pieces follow each other."""
+    monkeypatch.setattr(encoding, "REMEMBERED", 0)
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("aeinrst", k=8)) for _ in range(100)) for _ in range(50)]
+    matcher, lines, tracing = Matcher(pieces), 0, sys.gettrace()
+    encode_batch(pieces, matcher, texts)
+
+    def count(frame, event, arg):
+        nonlocal lines
+        lines += event == "line"
+        return count
+
+    sys.settrace(count)
+    try:
+        encode_batch(pieces, matcher, texts)
+    finally:
+        sys.settrace(tracing)
+    assert lines < sum(map(len, texts))
